@@ -62,7 +62,7 @@ def parse_archive_time(text: Column | str) -> Column:
     Text of any other shape fails the job; null stays null.
     """
     t = _col(text)
-    parsed = F.to_timestamp(F.concat(t, F.lit("Z")), "yyyy-MM-dd'T'HH:mm:ssXXX")
+    parsed = F.concat(t, F.lit("Z")).cast("timestamp")
     return (
         F.when(t.isNull(), F.lit(None).cast("timestamp"))
         .when(t.rlike(ARCHIVE_TIME_TEXT), parsed)

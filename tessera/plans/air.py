@@ -136,3 +136,86 @@ def request_url(spark: SparkSession, data_dir: str, begin: str = "2024-01-01", e
 
 def as_day(value: str | dt.date) -> dt.date:
     return fn.as_date(value)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the job of the same name returns, over
+# views named after the input tables. Tests compare the jobs with them.
+
+_CITY_RESULTS_TYPE = '{"results": [{"country": "VARCHAR", "city": "VARCHAR", "count": "BIGINT", "locations": "BIGINT"}]}'
+_MEASUREMENT_RESULTS_TYPE = (
+    '{"results": [{"locationId": "BIGINT", "location": "VARCHAR", "parameter": "VARCHAR", "value": "DOUBLE", '
+    '"date": {"utc": "VARCHAR", "local": "VARCHAR"}, "unit": "VARCHAR", '
+    '"coordinates": {"latitude": "DOUBLE", "longitude": "DOUBLE"}, "country": "VARCHAR"}]}')
+
+READ_CITIES_SQL = f"""
+SELECT request_id, r.country, r.city, r.count, r.locations FROM (
+  SELECT request_id, unnest(json_transform(body, '{_CITY_RESULTS_TYPE}').results) AS r
+  FROM api_responses WHERE endpoint = 'cities' AND status = 200)"""
+RANK_CITIES_SQL = f"""
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY count DESC, city) AS INTEGER) AS rank,
+       city, count
+FROM ({READ_CITIES_SQL}) ORDER BY request_id, rank"""
+_MEASUREMENTS_SQL = f"""
+SELECT request_id, unnest(json_transform(body, '{_MEASUREMENT_RESULTS_TYPE}').results) AS m
+FROM api_responses WHERE endpoint = 'measurements' AND status = 200"""
+FLATTEN_MEASUREMENTS_SQL = f"""
+SELECT m.location, m.parameter, m.value, m.date.local AS datetime, m.coordinates.latitude AS gps_latitude,
+       m.coordinates.longitude AS gps_longitude, split_part(m.location, ',', 1) AS city
+FROM ({_MEASUREMENTS_SQL})"""
+CALENDAR_PARTS_SQL = f"""
+SELECT city, parameter, value, local_time, strftime(local_time, '%Y-%m-%d') AS date,
+       strftime(local_time, '%Y') AS date_year, strftime(local_time, '%m') AS date_month,
+       strftime(local_time, '%d') AS date_day, strftime(local_time, '%Y-%m') AS date_year_month
+FROM (SELECT *, strptime(substr(datetime, 1, 19), '%Y-%m-%dT%H:%M:%S') AS local_time FROM ({FLATTEN_MEASUREMENTS_SQL}))"""
+CITY_FROM_LOCATION_SQL = f"""
+SELECT location, split_part(location, ',', 1) AS city FROM (SELECT DISTINCT m.location FROM ({_MEASUREMENTS_SQL}))"""
+PARSE_LOCAL_TIME_SQL = f"""
+SELECT text, strptime(substr(text, 1, 19), '%Y-%m-%dT%H:%M:%S') AS local_time
+FROM (SELECT DISTINCT m.date.local AS text FROM ({_MEASUREMENTS_SQL}))"""
+
+
+def _mean_sql(period: str) -> str:
+    return f"""
+SELECT parameter, {period}, city, round(avg(value) + 1e-9, 6) AS value FROM ({CALENDAR_PARTS_SQL})
+WHERE parameter IS NOT NULL AND {period} IS NOT NULL AND city IS NOT NULL
+GROUP BY parameter, {period}, city"""
+
+
+def _pivot_sql(period: str, parameters: Sequence[str]) -> str:
+    cols = ", ".join(f"round(avg(value) FILTER (WHERE parameter = '{p}') + 1e-9, 6) AS {p}" for p in parameters)
+    listed = ", ".join(f"'{p}'" for p in parameters)
+    return f"""
+SELECT {period}, city, {cols} FROM ({CALENDAR_PARTS_SQL})
+WHERE parameter IN ({listed}) AND value IS NOT NULL AND {period} IS NOT NULL AND city IS NOT NULL
+GROUP BY {period}, city"""
+
+
+_FOUND_PARAMETERS = ("co", "no2", "o3", "pm10", "pm25", "so2")
+MONTHLY_MEAN_SQL = _mean_sql("date_year_month")
+DAILY_MEAN_SQL = _mean_sql("date")
+MONTHLY_PIVOT_SQL = _pivot_sql("date_year_month", _FOUND_PARAMETERS)
+DAILY_PIVOT_SQL = _pivot_sql("date", _FOUND_PARAMETERS)
+ALL_CITIES_DAILY_REPORT_SQL = _pivot_sql("date", REPORT_PARAMETERS)
+
+
+def _series_sql(city: str, parameter: str) -> str:
+    return f"SELECT date, {parameter} AS value, pm10 FROM ({DAILY_PIVOT_SQL}) WHERE city = '{city}' ORDER BY date"
+
+
+CITY_SERIES_SQL = _series_sql("Warszawa", "no2")
+CITY_AIR_REPORT_SQL = _series_sql("Krakow", "pm25")
+READ_CITY_FEED_SQL = """
+SELECT request_id, coalesce(json_valid(body), false) AS valid,
+  CASE WHEN json_valid(body) AND json_type(body, '$.status') = 'VARCHAR' THEN json_extract_string(body, '$.status') END
+    AS feed_status,
+  CASE WHEN json_valid(body) AND json_type(body, '$.data.aqi') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(body, '$.data.aqi') AS DOUBLE) END AS aqi
+FROM api_responses WHERE endpoint = 'feed'"""
+FAILED_REQUESTS_SQL = "SELECT request_id, endpoint, url, status FROM api_responses WHERE status <> 200"
+REQUEST_URL_SQL = """
+SELECT country_id, city, CAST(w AS DATE) AS date_from, CAST(w + INTERVAL 7 DAY AS DATE) AS date_to,
+  'https://api.airquality.example/v2/measurements?country=' || replace(url_encode(country_id), '%20', '+')
+  || '&city=' || replace(url_encode(city), '%20', '+') || '&date_from=' || strftime(w, '%Y-%m-%d')
+  || '&date_to=' || strftime(w + INTERVAL 7 DAY, '%Y-%m-%d') || '&limit=100000' AS url
+FROM city_areas, unnest(generate_series(DATE '2024-01-01', DATE '2024-02-29', INTERVAL 7 DAY)) AS g(w)"""

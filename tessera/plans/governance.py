@@ -148,3 +148,80 @@ def owner_plans_agree(spark: SparkSession, data_dir: str, approved: Sequence[str
         plan_owner_fix_from_grants(spark, data_dir, approved, new_owner),
         plan_owner_fix_from_metadata(spark, data_dir, approved, new_owner),
         "grants", "metadata")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the job of the same name returns, over
+# views named after the input tables. Tests compare the jobs with them.
+
+_QUOTED_SQL = "'`' || replace(table_schema, '`', '``') || '`.`' || replace(table_name, '`', '``') || '`'"
+_LISTED_SQL = f"SELECT *, {_QUOTED_SQL} AS object_key FROM catalog_tables WHERE NOT is_temporary"
+_APPROVED_SQL = "('data_platform', 'data_stewards')"
+
+LIST_SCHEMAS_SQL = "SELECT DISTINCT table_schema FROM catalog_tables WHERE NOT is_temporary"
+LIST_TABLES_SQL = ("SELECT table_schema, table_name FROM catalog_tables "
+                   "WHERE NOT is_temporary AND table_schema IN ('sandbox')")
+SCAN_TABLE_METADATA_SQL = "SELECT table_schema, table_name, table_owner FROM catalog_tables WHERE NOT is_temporary"
+QUALIFIED_NAME_SQL = (f"SELECT table_id, table_schema || '.' || table_name AS plain, {_QUOTED_SQL} AS quoted "
+                      "FROM catalog_tables WHERE NOT is_temporary")
+GRANTS_FOR_TABLES_SQL = f"""
+WITH t AS ({_LISTED_SQL})
+SELECT Principal, ActionType, ObjectType, ObjectKey FROM access_grants
+WHERE (ObjectType = 'TABLE' AND ObjectKey IN (SELECT object_key FROM t))
+   OR (ObjectType = 'DATABASE' AND ObjectKey IN (SELECT table_schema FROM t))
+   OR ObjectType NOT IN ('TABLE', 'DATABASE')"""
+DEDUPE_GRANTS_SQL = "SELECT DISTINCT Principal, ActionType, ObjectType, ObjectKey FROM access_grants"
+GRANTS_OF_SQL = "SELECT Principal, ActionType, ObjectType, ObjectKey FROM access_grants WHERE Principal = 'analysts'"
+OWNED_TABLES_SQL = ("SELECT DISTINCT Principal, ActionType, ObjectType, ObjectKey FROM access_grants "
+                    "WHERE ActionType = 'OWN' AND ObjectType = 'TABLE'")
+SCHEMA_GRANTS_SQL = ("SELECT DISTINCT Principal, ActionType, ObjectType, ObjectKey FROM access_grants "
+                     "WHERE ObjectType = 'DATABASE' AND ActionType <> 'DENIED_SELECT'")
+TABLE_GRANTS_SQL = ("SELECT DISTINCT Principal, ActionType, ObjectType, ObjectKey FROM access_grants "
+                    "WHERE ActionType <> 'OWN' AND ObjectType <> 'DATABASE'")
+APPROVED_OWNERSHIPS_SQL = f"{OWNED_TABLES_SQL} AND Principal IN {_APPROVED_SQL}"
+UNAPPROVED_OWNERS_SQL = ("SELECT table_schema, table_name, table_owner FROM catalog_tables WHERE NOT is_temporary "
+                         f"AND (table_owner IS NULL OR table_owner = '' OR table_owner NOT IN {_APPROVED_SQL})")
+TABLES_WITHOUT_APPROVED_OWNER_SQL = f"""
+SELECT table_schema, table_name, object_key FROM ({_LISTED_SQL})
+WHERE object_key NOT IN (SELECT ObjectKey FROM ({APPROVED_OWNERSHIPS_SQL}))"""
+
+
+def _grant_plan_sql(grants: str, object_clause: str, where: str) -> str:
+    return f"""
+SELECT DISTINCT ObjectType AS object_type, ObjectKey AS object_key, ActionType AS action, 'analysts' AS principal,
+  CASE WHEN ActionType = 'OWN' OR starts_with(ActionType, 'DENIED_') THEN NULL
+       ELSE 'GRANT ' || ActionType || {object_clause} || ' TO `analysts`' END AS statement
+FROM ({grants}) g WHERE Principal = 'data_stewards' AND {where}"""
+
+
+def _owner_plan_sql(keys: str) -> str:
+    return (f"SELECT DISTINCT 'TABLE' AS object_type, object_key, 'OWN' AS action, 'data_platform' AS principal, "
+            f"'ALTER TABLE ' || object_key || ' SET OWNER TO `data_platform`' AS statement FROM ({keys}) k")
+
+
+_SCHEMA_CLAUSE = "' ON DATABASE `' || replace(ObjectKey, '`', '``') || '`'"
+_TABLE_CLAUSE = "' ON ' || ObjectType || ' ' || ObjectKey"
+_SCHEMA_WHERE = "ObjectType = 'DATABASE' AND ActionType <> 'DENIED_SELECT'"
+_TABLE_WHERE = "ActionType <> 'OWN' AND ObjectType <> 'DATABASE'"
+_TRANSFER_KEYS = ("SELECT ObjectKey AS object_key FROM {grants} g WHERE Principal = 'data_stewards' "
+                  "AND ActionType = 'OWN' AND ObjectType = 'TABLE'")
+
+PLAN_SCHEMA_GRANTS_SQL = _grant_plan_sql("SELECT * FROM access_grants", _SCHEMA_CLAUSE, _SCHEMA_WHERE)
+PLAN_TABLE_GRANTS_SQL = _grant_plan_sql("SELECT * FROM access_grants", _TABLE_CLAUSE, _TABLE_WHERE)
+PLAN_OWNER_TRANSFER_SQL = _owner_plan_sql(_TRANSFER_KEYS.format(grants="access_grants"))
+PLAN_OWNER_FIX_FROM_GRANTS_SQL = _owner_plan_sql(f"SELECT object_key FROM ({TABLES_WITHOUT_APPROVED_OWNER_SQL})")
+PLAN_OWNER_FIX_FROM_METADATA_SQL = _owner_plan_sql(
+    f"SELECT {_QUOTED_SQL} AS object_key FROM ({UNAPPROVED_OWNERS_SQL})")
+OWNER_REPAIR_FROM_GRANTS_SQL = PLAN_OWNER_FIX_FROM_GRANTS_SQL
+OWNER_REPAIR_FROM_METADATA_SQL = PLAN_OWNER_FIX_FROM_METADATA_SQL
+OWNER_PLANS_AGREE_SQL = f"""
+SELECT coalesce(a.object_key, b.object_key) AS object_key, CASE WHEN a.object_key IS NULL THEN 'metadata'
+       ELSE 'grants' END AS plan
+FROM (SELECT DISTINCT object_key FROM ({PLAN_OWNER_FIX_FROM_GRANTS_SQL})) a
+FULL OUTER JOIN (SELECT DISTINCT object_key FROM ({PLAN_OWNER_FIX_FROM_METADATA_SQL})) b ON a.object_key = b.object_key
+WHERE a.object_key IS NULL OR b.object_key IS NULL"""
+COPY_GROUP_ACCESS_SQL = (
+    _grant_plan_sql(GRANTS_FOR_TABLES_SQL, _SCHEMA_CLAUSE, _SCHEMA_WHERE) + "\nUNION ALL\n"
+    + _grant_plan_sql(GRANTS_FOR_TABLES_SQL, _TABLE_CLAUSE, _TABLE_WHERE) + "\nUNION ALL\n"
+    + _owner_plan_sql(_TRANSFER_KEYS.format(grants=f"({GRANTS_FOR_TABLES_SQL})"))
+)

@@ -381,3 +381,165 @@ def sensor_day_summary(spark: SparkSession, data_dir: str, day: str = "2024-01-1
     hourly = s.sensor_hourly_mean(readings, cols=("p1", "p2"))
     level = s.network_mean(s.sensor_period_mean(hourly)).select("p1", "p2")
     return report_means(level, ["p1", "p2"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the job of the same name returns, over
+# views named after the input tables. Tests compare the jobs with them.
+
+_DECIMAL_SQL = r"'^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
+
+FLATTEN_SNAPSHOT_SQL = """
+SELECT id AS report_id, sampling_rate, timestamp, location.id AS location_id, location.latitude AS latitude,
+  location.longitude AS longitude, location.altitude AS altitude, location.country AS country,
+  location.exact_location AS exact_location, location.indoor AS indoor, sensor.id AS sensor_id, sensor.pin AS pin,
+  sensor.sensor_type.name AS sensor_type_name, sensor.sensor_type.manufacturer AS sensor_type_manufacturer,
+  v.id AS value_id, v.value AS value, v.value_type AS value_type
+FROM (SELECT *, unnest(sensordatavalues) AS v FROM sensor_reports)"""
+
+
+def _number_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN NULL WHEN regexp_matches({c}, {_DECIMAL_SQL}) THEN CAST(trim({c}) AS DOUBLE) " \
+           f"ELSE error('not a number: ' || {c}) END"
+
+
+CAST_NUMERIC_SQL = f"""
+SELECT value_id, report_id, sensor_id, {_number_sql('latitude')} AS latitude, {_number_sql('longitude')} AS longitude,
+       {_number_sql('value')} AS value
+FROM ({FLATTEN_SNAPSHOT_SQL})"""
+FILTER_BBOX_SQL = f"SELECT * FROM ({CAST_NUMERIC_SQL}) WHERE latitude BETWEEN 50 AND 50.12 AND longitude BETWEEN 19.8 AND 20.1"
+FILTER_SENSORS_SQL = f"""
+SELECT report_id, timestamp, location_id, latitude, longitude, country, exact_location, indoor, sensor_id,
+       sensor_type_name, value_id, value, value_type
+FROM ({FLATTEN_SNAPSHOT_SQL})
+WHERE country = 'PL' AND value_type = 'P1' AND exact_location = 0 AND indoor = 0 AND report_id > 0"""
+_KEY_SQL = "coalesce(lower({t}), 'none') || '_sensor_' || CAST({i} AS VARCHAR)"
+DISTINCT_SENSOR_KEYS_SQL = (f"SELECT DISTINCT {_KEY_SQL.format(t='sensor.sensor_type.name', i='sensor.id')} "
+                            "AS sensor_key FROM sensor_reports")
+
+
+def _discover_sql(value_type: str, positive: bool, country: str = "'PL'", box: str = "50 AND 50.12",
+                  lon_box: str = "19.8 AND 20.1") -> str:
+    ids = "AND report_id > 0" if positive else ""
+    return f"""
+SELECT DISTINCT {_KEY_SQL.format(t='sensor_type_name', i='sensor_id')} AS sensor_key FROM (
+  SELECT *, {_number_sql('latitude')} AS lat_n, {_number_sql('longitude')} AS lon_n FROM ({FLATTEN_SNAPSHOT_SQL}))
+WHERE country = {country} AND value_type = '{value_type}' AND exact_location = 0 AND indoor = 0 {ids}
+  AND lat_n BETWEEN {box} AND lon_n BETWEEN {lon_box}"""
+
+
+DISCOVER_SENSORS_SQL = _discover_sql("P1", True)
+
+
+def _manifest_sql(keys: str, begin: str, end: str) -> str:
+    return f"""
+SELECT CAST(d AS DATE) AS day, sensor_key,
+  'https://archive.airdata.example/' || strftime(d, '%Y-%m-%d') || '/' || strftime(d, '%Y-%m-%d') || '_'
+  || sensor_key || '.csv' AS url
+FROM ({keys}) k, unnest(generate_series(DATE '{begin}', DATE '{end}', INTERVAL 1 DAY)) AS g(d)"""
+
+
+ARCHIVE_MANIFEST_SQL = _manifest_sql(DISCOVER_SENSORS_SQL, "2024-01-01", "2024-01-02")
+_LATEST_SQL = ("SELECT * FROM archive_files QUALIFY row_number() OVER "
+               "(PARTITION BY url ORDER BY fetched_at DESC, file_id DESC) = 1")
+FAILED_FETCHES_SQL = f"SELECT url, status, error, fetched_at FROM ({_LATEST_SQL}) WHERE error IS NOT NULL"
+
+
+def _field_sql(name: str) -> str:
+    return f"nullif(fields[list_position(header, '{name}')], '')"
+
+
+def _lines_sql(files: str, keep: str = "") -> str:
+    return f"""
+SELECT url{keep}, header, string_split(line, ';') AS fields FROM (
+  SELECT url{keep}, string_split(lines[1], ';') AS header, unnest(lines[2:]) AS line FROM (
+    SELECT url{keep}, string_split_regex(body, '\\r?\\n') AS lines FROM ({files}) WHERE status = 200 AND body IS NOT NULL))
+WHERE line <> ''"""
+
+
+def _readings_sql(files: str, keep: str = "") -> str:
+    return f"""
+SELECT url{keep}, CAST({_field_sql('sensor_id')} AS INTEGER) AS sensor_id, {_field_sql('sensor_type')} AS sensor_type,
+  CAST({_field_sql('location')} AS INTEGER) AS location, CAST({_field_sql('lat')} AS DOUBLE) AS lat,
+  CAST({_field_sql('lon')} AS DOUBLE) AS lon, {_field_sql('timestamp')} AS timestamp_text,
+  strptime({_field_sql('timestamp')} || '+00:00', '%Y-%m-%dT%H:%M:%S%z') AS timestamp,
+  CAST({_field_sql('P1')} AS DOUBLE) AS p1, CAST({_field_sql('P2')} AS DOUBLE) AS p2
+FROM ({_lines_sql(files, keep)})"""
+
+
+_ARCHIVE_READINGS_SQL = _readings_sql(_LATEST_SQL)
+READ_SENSOR_ARCHIVE_SQL = (f"SELECT url, sensor_id, sensor_type, location, lat, lon, timestamp, p1, p2 "
+                           f"FROM ({_ARCHIVE_READINGS_SQL})")
+PARSE_TIMESTAMP_SQL = f"SELECT url, timestamp_text AS text, timestamp AS ts FROM ({_ARCHIVE_READINGS_SQL})"
+UNION_BY_NAME_SQL = f"""
+SELECT url, {_field_sql('sensor_id')} AS sensor_id, {_field_sql('timestamp')} AS timestamp, {_field_sql('P1')} AS P1,
+  {_field_sql('P2')} AS P2, {_field_sql('temperature')} AS temperature
+FROM ({_lines_sql(_LATEST_SQL)})"""
+TAG_REGION_SQL = (f"SELECT url, sensor_id, timestamp, p1, p2, 'PL' AS country_id, 'Krakow' AS city "
+                  f"FROM ({_ARCHIVE_READINGS_SQL})")
+_RAW_COLUMNS_SQL = ("country_id, city, sensor_id, sensor_type, location, CAST(lat AS FLOAT) AS lat, "
+                    "CAST(lon AS FLOAT) AS lon, timestamp, CAST(p1 AS FLOAT) AS p1, CAST(p2 AS FLOAT) AS p2")
+CONFORM_TO_SCHEMA_SQL = (f"SELECT {_RAW_COLUMNS_SQL} FROM (SELECT *, 'PL' AS country_id, 'Krakow' AS city "
+                         f"FROM ({_ARCHIVE_READINGS_SQL}))")
+
+_SLICE_SQL = ("country_id = 'PL' AND city = 'Krakow' AND timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00' "
+              "AND timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00'")
+SCAN_SLICE_SQL = f"SELECT * FROM raw_readings WHERE {_SLICE_SQL}"
+HOUR_BUCKET_SQL = "SELECT sensor_id, timestamp, date_trunc('hour', timestamp) AS hour FROM raw_readings"
+
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+def _hourly_sql(source: str, keys: str) -> str:
+    return f"""
+SELECT {keys}, date_trunc('hour', timestamp) AS datetime, avg(CAST(location AS DOUBLE)) AS location,
+  avg({_clean('lat')}) AS lat, avg({_clean('lon')}) AS lon, avg({_clean('p1')}) AS p1, avg({_clean('p2')}) AS p2
+FROM ({source}) GROUP BY ALL"""
+
+
+def _city_hourly_sql(source: str) -> str:
+    return f"""
+SELECT country_id, city, datetime, sensor_id, CAST(trunc(location) AS INTEGER) AS location, CAST(lat AS FLOAT) AS lat,
+  CAST(lon AS FLOAT) AS lon, CAST(p1 AS FLOAT) AS p1, CAST(p2 AS FLOAT) AS p2
+FROM ({_hourly_sql(source, 'country_id, city, sensor_id')})"""
+
+
+SENSOR_HOURLY_MEAN_SQL = f"""
+SELECT sensor_id, datetime, round(location + 1e-9, 6) AS location, round(lat + 1e-9, 6) AS lat,
+  round(lon + 1e-9, 6) AS lon, round(p1 + 1e-9, 6) AS p1, round(p2 + 1e-9, 6) AS p2
+FROM ({_hourly_sql('SELECT * FROM raw_readings', 'sensor_id')})"""
+CITY_HOURLY_MEAN_SQL = _city_hourly_sql("SELECT * FROM raw_readings")
+_PERIOD_SQL = f"""
+SELECT sensor_id, count(*) AS hours, avg(p1) AS p1, avg(p2) AS p2
+FROM ({_hourly_sql('SELECT * FROM raw_readings', 'sensor_id')}) GROUP BY sensor_id"""
+SENSOR_PERIOD_MEAN_SQL = (f"SELECT sensor_id, hours, round(p1 + 1e-9, 6) AS p1, round(p2 + 1e-9, 6) AS p2 "
+                          f"FROM ({_PERIOD_SQL})")
+NETWORK_MEAN_SQL = (f"SELECT count(*) AS sensors, round(avg(p1) + 1e-9, 6) AS p1, round(avg(p2) + 1e-9, 6) AS p2 "
+                    f"FROM ({_PERIOD_SQL})")
+
+
+def _loaded_sql(keys: str, begin: str, end: str, country: str, city: str) -> str:
+    """Readings of the latest fetch of each manifest url, tagged with the region."""
+    files = f"SELECT f.* FROM ({_LATEST_SQL}) f WHERE url IN (SELECT url FROM ({_manifest_sql(keys, begin, end)}))"
+    return f"SELECT *, '{country}' AS country_id, '{city}' AS city FROM ({_readings_sql(files)})"
+
+
+_LOADED_SQL = _loaded_sql(DISCOVER_SENSORS_SQL, "2024-01-01", "2024-01-02", "PL", "Krakow")
+LOAD_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM raw_readings WHERE {_SLICE_SQL}) AS deleted,
+       (SELECT count(*) FROM ({_LOADED_SQL}) WHERE {_SLICE_SQL}) AS added,
+       (SELECT count(*) FROM ({_LOADED_SQL}) WHERE NOT ({_SLICE_SQL})) AS rejected"""
+DELETE_RAW_SLICE_SQL = f"SELECT * FROM raw_readings WHERE NOT ({_SLICE_SQL})"
+LOAD_RAW_ARCHIVE_SQL = f"""
+SELECT * FROM raw_readings WHERE NOT ({_SLICE_SQL})
+UNION ALL
+SELECT {_RAW_COLUMNS_SQL} FROM ({_LOADED_SQL}) WHERE {_SLICE_SQL}"""
+LOAD_HOURLY_SQL = _city_hourly_sql(SCAN_SLICE_SQL)
+SENSOR_REGION_RUN_SQL = _city_hourly_sql(f"SELECT {_RAW_COLUMNS_SQL} FROM ({_LOADED_SQL}) WHERE {_SLICE_SQL}")
+_DAY_LOADED_SQL = _loaded_sql(_discover_sql("P2", False), "2024-01-10", "2024-01-10", "PL", "Krakow")
+SENSOR_DAY_SUMMARY_SQL = f"""
+SELECT round(avg(p1) + 1e-9, 6) AS p1, round(avg(p2) + 1e-9, 6) AS p2 FROM (
+  SELECT sensor_id, avg(p1) AS p1, avg(p2) AS p2 FROM ({_hourly_sql(_DAY_LOADED_SQL, 'sensor_id')})
+  GROUP BY sensor_id)"""

@@ -61,21 +61,35 @@ def failed_fetches(files: DataFrame) -> DataFrame:
     )
 
 
-def header_fields(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Split files into ``url``, ``header`` and ``fields`` arrays, one row per non-empty data line."""
+def header_fields(files: DataFrame, keep: tuple[str, ...] = (), names: tuple[str, ...] = ()) -> DataFrame:
+    """Split files into one row per non-empty data line with its ``fields`` array.
+
+    The header is split once per file, and for each of ``names`` its field
+    position is looked up once per file (``_pos_<name>``, 0 when absent);
+    only the data lines are exploded, so a line row never carries its whole
+    file.
+    """
     lines = F.split(F.col("body"), LINE_BREAK, -1)
+    per_file = files.select("url", *keep, lines.alias("lines")).select(
+        "url", *keep, F.split(F.element_at("lines", 1), FIELD_SEPARATOR, -1).alias("header"),
+        F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))).alias("data"))
+    per_file = per_file.select(
+        "url", *keep, "header", "data",
+        *[F.array_position("header", F.lit(n)).cast("int").alias(f"_pos_{n}") for n in names])
+    pos_cols = [f"_pos_{n}" for n in names]
     return (
-        files.select("url", *keep, lines.alias("lines"))
-        .select("url", *keep, F.split(F.col("lines")[0], FIELD_SEPARATOR, -1).alias("header"),
-                F.posexplode("lines").alias("line_no", "line"))
-        .where((F.col("line_no") > 0) & (F.col("line") != ""))
-        .select("url", *keep, "header", F.split("line", FIELD_SEPARATOR, -1).alias("fields"))
+        per_file.select("url", *keep, "header", *pos_cols, F.explode("data").alias("line"))
+        .where(F.col("line") != "")
+        .select("url", *keep, "header", *pos_cols, F.split("line", FIELD_SEPARATOR, -1).alias("fields"))
     )
 
 
 def field_by_name(name: str) -> Column:
-    """The line's field under header ``name``; null when absent or empty."""
-    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
+    """The line's field under header ``name``; null when absent or empty.
+
+    Uses the per-file position column when :func:`header_fields` made one.
+    """
+    pos = F.col(f"_pos_{name}")
     value = F.when(pos > 0, F.get(F.col("fields"), pos - 1))
     return F.when(value != "", value)
 
@@ -93,7 +107,7 @@ def parse_archive_files(loaded: DataFrame, keep_time_text: bool = False, keep: t
     and '\\n' both work; empty lines are skipped; repeated lines stay.
     ``keep`` names extra file columns carried to every reading.
     """
-    rows = header_fields(loaded, keep)
+    rows = header_fields(loaded, keep, tuple(n for n, _ in ARCHIVE_FIELDS))
     cols = [F.col("url"), *[F.col(k) for k in keep]]
     for name, dtype in ARCHIVE_FIELDS:
         raw = field_by_name(name)
@@ -128,5 +142,5 @@ def union_by_name(files: DataFrame) -> DataFrame:
         for name in row["header"]:
             if name not in names:
                 names.append(name)
-    rows = header_fields(loaded)
+    rows = header_fields(loaded, (), tuple(names))
     return rows.select("url", *[field_by_name(n).alias(n) for n in names])
