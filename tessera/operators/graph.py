@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
@@ -54,38 +54,45 @@ def _small(df: DataFrame, limit: int = 100_000) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def _checkpoint_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` and count its rows meeting ``condition`` in the same job."""
+    obs = Observation()
+    out = _checkpoint(df.observe(obs, F.count(F.when(condition, 1)).alias("n")))
+    return out, int(obs.get["n"])
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "tgt").where(F.col("src").isNotNull() & F.col("tgt").isNotNull()).distinct()
+
+
 def topological_generations(edges: DataFrame) -> DataFrame:
     """``(node, generation)``: the longest path length from a node with no inputs.
 
-    Roots are peeled one layer per round: nodes with no remaining incoming
-    edge get the round number, then their edges are removed. If nodes remain
-    and none is a root, the graph has a cycle and :class:`CycleError` is raised.
+    Roots are peeled one layer per round: a node none of whose sources is
+    still unplaced gets the round number. Each round is one job: the new
+    node state is checkpointed and the round's count observed on the way. If nodes remain and none can be placed, the graph has a
+    cycle and :class:`CycleError` is raised.
     """
-    e = _checkpoint(edges.select("src", "tgt").where(F.col("src") != F.col("tgt")).distinct())
-    has_self = edges.where(F.col("src") == F.col("tgt")).limit(1).count() > 0
-    if has_self:
-        raise CycleError("the graph has a self-loop")
-    nodes = _checkpoint(edges.select(F.explode(F.array("src", "tgt")).alias("node")).distinct())
-    remaining = nodes.count()
-    layers: list[DataFrame] = []
+    e, loops = _checkpoint_counting(_distinct_edges(edges), F.col("src") == F.col("tgt"))
+    if loops:
+        raise CycleError(f"{loops} nodes have an edge to themselves")
+    nodes = e.select(F.explode(F.array("src", "tgt")).alias("node")).distinct()
+    state, remaining = _checkpoint_counting(
+        nodes.select("node", F.lit(None).cast("int").alias("generation")), F.lit(True))
     generation = 0
     while remaining > 0:
-        roots = nodes.join(e.select(F.col("tgt").alias("node")), "node", "left_anti")
-        roots = _checkpoint(roots)
-        n_roots = roots.count()
-        if n_roots == 0:
+        alive = state.where(F.col("generation").isNull()).select(F.col("node").alias("src"))
+        blocked = e.join(alive, "src", "left_semi").select(F.col("tgt").alias("node")).distinct() \
+            .withColumn("_blocked", F.lit(True))
+        placed = F.col("generation").isNull() & F.col("_blocked").isNull()
+        step = state.join(blocked, "node", "left").select(
+            "node", F.when(placed, F.lit(generation)).otherwise(F.col("generation")).alias("generation"))
+        state, placed_now = _checkpoint_counting(step, F.col("generation") == generation)
+        if placed_now == 0:
             raise CycleError(f"{remaining} nodes lie on or behind a directed cycle")
-        layers.append(roots.withColumn("generation", F.lit(generation)))
-        nodes = _checkpoint(nodes.join(roots, "node", "left_anti"))
-        e = _checkpoint(e.join(roots.select(F.col("node").alias("src")), "src", "left_anti"))
-        remaining -= n_roots
+        remaining -= placed_now
         generation += 1
-    if not layers:
-        return edges.sparkSession.createDataFrame([], "node string, generation int")
-    out = layers[0]
-    for layer in layers[1:]:
-        out = out.unionByName(layer)
-    return out.select("node", F.col("generation").cast("int"))
+    return state.select("node", F.col("generation").cast("int"))
 
 
 def layer_positions(generations: DataFrame) -> DataFrame:
@@ -94,72 +101,72 @@ def layer_positions(generations: DataFrame) -> DataFrame:
     return ranked.select("node", (F.col("_rank") - 1).cast("int").alias("x"), (-F.col("generation")).cast("int").alias("y"))
 
 
-def _converge(step, state: DataFrame, key: str, value: str) -> DataFrame:
-    """Apply ``step`` until ``value`` stops changing for every ``key``."""
-    while True:
-        new = _checkpoint(step(state))
-        changed = new.join(state.select(key, F.col(value).alias("_old")), key).where(
-            F.col(value) != F.col("_old")).limit(1).count()
-        state = new
-        if changed == 0:
-            return state
-
-
-def dependency_cycles(edges: DataFrame) -> DataFrame:
-    """Nodes on a directed cycle, with ``component`` = smallest name of their strongly connected set.
+def _trim_acyclic(e: DataFrame) -> DataFrame:
+    """Drop, repeatedly, edges touching a node without inputs or without outputs.
 
-    First nodes without inputs or without outputs are trimmed repeatedly
-    (they cannot lie on a cycle). Then, per round, the smallest name that
-    reaches each node is propagated forward; a node whose own name is that
-    label is its component's root and the smallest name in it. Walking
-    backward from the roots within the same label finds each component.
-    Found components are removed and the rest is processed again.
+    Such nodes cannot lie on a cycle; what remains is usually a small core.
     """
-    e = _checkpoint(edges.select("src", "tgt").where(F.col("src") != F.col("tgt")).distinct())
-    # trim nodes that cannot be on a cycle
+    count = e.count()
     while True:
         srcs = e.select(F.col("src").alias("n")).distinct()
         tgts = e.select(F.col("tgt").alias("n")).distinct()
         core = srcs.join(tgts, "n", "left_semi")
-        trimmed = e.join(core.select(F.col("n").alias("src")), "src", "left_semi").join(
+        kept = e.join(core.select(F.col("n").alias("src")), "src", "left_semi").join(
             core.select(F.col("n").alias("tgt")), "tgt", "left_semi").select("src", "tgt")
-        trimmed = _checkpoint(trimmed)
-        if trimmed.count() == e.count():
-            e = trimmed
-            break
-        e = trimmed
-    spark = edges.sparkSession
-    found: list[DataFrame] = []
-    nodes = _checkpoint(e.select(F.col("src").alias("node")).distinct())
-    while nodes.limit(1).count() > 0:
-        label = nodes.select("node", F.col("node").alias("label"))
+        e, kept_count = _checkpoint_counting(kept, F.lit(True))
+        if kept_count == count:
+            return e
+        count = kept_count
 
-        def forward(state: DataFrame) -> DataFrame:
-            pushed = e.join(state.select(F.col("node").alias("src"), "label"), "src").select(
-                F.col("tgt").alias("node"), "label")
-            return state.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
 
-        label = _converge(forward, label, "node", "label")
-        member = label.select("node", "label", (F.col("node") == F.col("label")).alias("in_scc"))
+def dependency_cycles(edges: DataFrame) -> DataFrame:
+    """Nodes on a directed cycle, with ``component`` = smallest name of their strongly connected set.
 
-        def backward(state: DataFrame) -> DataFrame:
-            marked = state.where("in_scc").select(F.col("node").alias("tgt"), F.col("label").alias("l"))
+    After trimming nodes that cannot be on a cycle, each round propagates
+    forward the smallest name reaching every node. A node whose label is its
+    own name is the smallest name of its component (nothing smaller reaches
+    it); walking backward from it, within the same label, finds the
+    component. Found components are removed and the rest is labelled again.
+    A node with an edge to itself is a component on its own.
+    """
+    spark = edges.sparkSession
+    all_edges = _distinct_edges(edges)
+    loops = all_edges.where(F.col("src") == F.col("tgt")).select(
+        F.col("src").alias("node"), F.col("src").alias("component"))
+    e = _trim_acyclic(_checkpoint(all_edges.where(F.col("src") != F.col("tgt"))))
+    nodes, left = _checkpoint_counting(e.select(F.col("src").alias("node")).distinct(), F.lit(True))
+    found: list[DataFrame] = [loops]
+    while left > 0:
+        label, _ = _checkpoint_counting(nodes.select("node", F.col("node").alias("label")), F.lit(True))
+        changed = 1
+        while changed:
+            pushed = e.join(label.select(F.col("node").alias("src"), F.col("label").alias("_in")), "src") \
+                .groupBy(F.col("tgt").alias("node")).agg(F.min("_in").alias("_in"))
+            step = label.join(pushed, "node", "left").select(
+                "node", F.least("label", F.coalesce("_in", "label")).alias("label"),
+                (F.col("_in") < F.col("label")).alias("_changed"))
+            label, changed = _checkpoint_counting(step, F.col("_changed"))
+            label = label.drop("_changed")
+        member, _ = _checkpoint_counting(
+            label.select("node", "label", (F.col("node") == F.col("label")).alias("in_scc")), F.lit(True))
+        changed = 1
+        while changed:
+            marked = member.where("in_scc").select(F.col("node").alias("tgt"), F.col("label").alias("_l"))
             reach = e.join(marked, "tgt").join(
-                state.select(F.col("node").alias("src"), F.col("label").alias("l2")), "src").where(
-                F.col("l") == F.col("l2")).select(F.col("src").alias("node"), F.lit(True).alias("hit")).distinct()
-            return state.join(reach, "node", "left").select(
-                "node", "label", (F.col("in_scc") | F.coalesce(F.col("hit"), F.lit(False))).alias("in_scc"))
-
-        member = _converge(backward, member, "node", "in_scc")
-        scc = _checkpoint(member.where("in_scc").select("node", F.col("label").alias("component")))
-        sizes = scc.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-        found.append(scc.join(sizes.where(F.col("size") > 1), "component").select("node", "component"))
-        nodes = _checkpoint(nodes.join(scc, "node", "left_anti"))
+                member.select(F.col("node").alias("src"), F.col("label").alias("_l")), ["src", "_l"]) \
+                .select(F.col("src").alias("node")).distinct().withColumn("_hit", F.lit(True))
+            step = member.join(reach, "node", "left").select(
+                "node", "label", (F.col("in_scc") | F.coalesce("_hit", F.lit(False))).alias("in_scc"),
+                (~F.col("in_scc") & F.coalesce("_hit", F.lit(False))).alias("_changed"))
+            member, changed = _checkpoint_counting(step, F.col("_changed"))
+            member = member.drop("_changed")
+        scc = member.where("in_scc").select("node", F.col("label").alias("component"))
+        sizes = scc.groupBy("component").agg(F.count(F.lit(1)).alias("_size"))
+        found.append(_checkpoint(scc.join(sizes.where(F.col("_size") > 1), "component").select("node", "component")))
+        nodes, left = _checkpoint_counting(nodes.join(scc, "node", "left_anti"), F.lit(True))
         e = _checkpoint(e.join(scc.select(F.col("node").alias("src")), "src", "left_anti").join(
             scc.select(F.col("node").alias("tgt")), "tgt", "left_anti"))
-    if not found:
-        return spark.createDataFrame([], "node string, component string")
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
-    return out
+    return out.distinct()

@@ -130,3 +130,98 @@ def table_dependency_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes.write.mode("overwrite").parquet(f"{folder}/nodes")
     edges.write.mode("overwrite").parquet(f"{folder}/edges")
     return spark.read.parquet(f"{folder}/nodes")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the job of the same name returns, over
+# views named after the input tables. Tests compare the jobs with them.
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _matches(block: str, pattern: str) -> str:
+    return f"regexp_extract_all({block}, {_text('(?i)' + pattern)}, 1)"
+
+
+SPLIT_BLOCKS_SQL = f"""
+SELECT script_id, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS block_no, unnest(parts) AS block
+FROM (SELECT script_id, string_split_regex(text, {_text(ln.BLOCK_SPLIT)}) AS parts FROM scripts)"""
+READ_SCRIPTS_SQL = "SELECT script_id, text FROM scripts"
+_WRITES_SQL = f"""
+SELECT script_id, block_no, unnest(list_concat(
+  list_transform({_matches('block', ln.SAVE_AS_TABLE)}, lambda t: {{'target': t, 'kind': 'table'}}),
+  list_transform({_matches('block', ln.CREATE_TEMP_VIEW)}, lambda t: {{'target': t, 'kind': 'view'}})), recursive := true)
+FROM ({SPLIT_BLOCKS_SQL})"""
+EXTRACT_WRITES_SQL = f"SELECT script_id, block_no, target FROM ({_WRITES_SQL})"
+_UNION_READS = (f"list_distinct(flatten(list_transform({_matches('block', ln.UNION_ARGUMENT)}, "
+                f"lambda a: {_matches('a', ln.TABLE_CALL)})))")
+EXTRACT_UNION_READS_SQL = (f"SELECT DISTINCT script_id, block_no, unnest({_UNION_READS}) AS source "
+                           f"FROM ({SPLIT_BLOCKS_SQL})")
+EXTRACT_READS_SQL = f"""
+SELECT DISTINCT script_id, block_no, unnest(list_concat(list_filter(list_concat(
+  {_matches('block', ln.FROM_TOKEN)}, {_matches('block', ln.JOIN_TOKEN)}, {_matches('block', ln.TABLE_CALL)}),
+  lambda x: NOT contains(x, '(')), {_UNION_READS})) AS source
+FROM ({SPLIT_BLOCKS_SQL})"""
+EXTRACT_CACHED_SQL = (f"SELECT script_id, block_no, unnest({_matches('block', ln.CACHE_WITH_OPTIONS)}) AS name "
+                      f"FROM ({SPLIT_BLOCKS_SQL})")
+DEPENDENCY_EDGES_SQL = f"""
+SELECT r.script_id, r.block_no, r.source AS src, w.target AS tgt
+FROM ({EXTRACT_READS_SQL}) r JOIN ({EXTRACT_WRITES_SQL}) w ON r.script_id = w.script_id AND r.block_no = w.block_no"""
+DROP_SELF_EDGES_SQL = f"SELECT * FROM ({DEPENDENCY_EDGES_SQL}) WHERE src <> tgt"
+SOURCE_FANOUT_SQL = f"SELECT script_id, src, count(*) AS count FROM ({DROP_SELF_EDGES_SQL}) GROUP BY script_id, src"
+FLAG_CACHED_SQL = f"""
+SELECT f.script_id, f.src, f.count, CASE WHEN c.name IS NULL THEN '' ELSE 'CACHED' END AS cached_status
+FROM ({SOURCE_FANOUT_SQL}) f
+LEFT JOIN (SELECT DISTINCT script_id, name FROM ({EXTRACT_CACHED_SQL})) c ON f.script_id = c.script_id AND f.src = c.name"""
+CACHE_CANDIDATES_SQL = (f"SELECT * FROM ({FLAG_CACHED_SQL}) "
+                        "WHERE (NOT starts_with(src, '{') AND count > 1) OR cached_status = 'CACHED'")
+LINEAGE_CACHE_REPORT_SQL = (f"SELECT script_id, src AS source, count, cached_status FROM ({CACHE_CANDIDATES_SQL}) "
+                            "ORDER BY script_id, count DESC, source")
+RANK_SOURCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, src) AS INTEGER) AS rank, src, count
+FROM (SELECT src, sum(count)::BIGINT AS count FROM ({SOURCE_FANOUT_SQL}) GROUP BY src) ORDER BY rank"""
+_VIEWS_SQL = f"SELECT DISTINCT script_id, target AS name FROM ({_WRITES_SQL}) WHERE kind = 'view'"
+
+
+def _local(col: str, alias: str) -> str:
+    return f"CASE WHEN {alias}.name IS NULL THEN {col} ELSE e.script_id || ':' || {col} END"
+
+
+CORPUS_DEPENDENCY_EDGES_SQL = f"""
+SELECT DISTINCT src, tgt FROM (
+  SELECT {_local('e.src', 'vs')} AS src, {_local('e.tgt', 'vt')} AS tgt FROM ({DROP_SELF_EDGES_SQL}) e
+  LEFT JOIN ({_VIEWS_SQL}) vs ON vs.script_id = e.script_id AND vs.name = e.src
+  LEFT JOIN ({_VIEWS_SQL}) vt ON vt.script_id = e.script_id AND vt.name = e.tgt)
+WHERE src <> tgt"""
+GRAPH_NODES_SQL = (f"SELECT DISTINCT node FROM (SELECT src AS node FROM ({CORPUS_DEPENDENCY_EDGES_SQL}) "
+                   f"UNION ALL SELECT tgt FROM ({CORPUS_DEPENDENCY_EDGES_SQL}))")
+_CACHED_NAMES_SQL = f"""
+SELECT DISTINCT CASE WHEN v.name IS NULL THEN e.name ELSE e.script_id || ':' || e.name END AS name
+FROM ({EXTRACT_CACHED_SQL}) e LEFT JOIN ({_VIEWS_SQL}) v ON v.script_id = e.script_id AND v.name = e.name"""
+NODE_CLASS_SQL = f"""
+SELECT node, CASE WHEN node IN (SELECT name FROM ({_CACHED_NAMES_SQL})) THEN 'cached'
+  WHEN contains(node, '.{{') THEN 'templated' WHEN contains(node, '.') THEN 'table' ELSE 'view' END AS class
+FROM ({GRAPH_NODES_SQL})"""
+_REACH_SQL = f"""
+WITH RECURSIVE e AS ({CORPUS_DEPENDENCY_EDGES_SQL}),
+reach(a, b) AS (SELECT src, tgt FROM e UNION SELECT r.a, e.tgt FROM reach r JOIN e ON r.b = e.src)"""
+DEPENDENCY_CYCLES_SQL = f"""
+{_REACH_SQL}
+SELECT r.a AS node, least(r.a, min(r2.b)) AS component
+FROM reach r JOIN reach r2 ON r2.a = r.a JOIN reach r3 ON r3.a = r2.b AND r3.b = r.a
+WHERE r.a = r.b GROUP BY r.a"""
+TOPOLOGICAL_GENERATIONS_SQL = f"""
+WITH RECURSIVE e AS ({CORPUS_DEPENDENCY_EDGES_SQL}), n AS ({GRAPH_NODES_SQL}),
+walk(node, depth) AS (
+  SELECT node, 0 FROM n WHERE node NOT IN (SELECT tgt FROM e)
+  UNION SELECT e.tgt, w.depth + 1 FROM walk w JOIN e ON e.src = w.node WHERE w.depth < (SELECT count(*) FROM n))
+SELECT node, CAST(max(depth) AS INTEGER) AS generation FROM walk GROUP BY node"""
+LAYER_POSITIONS_SQL = f"""
+SELECT node, CAST(row_number() OVER (PARTITION BY generation ORDER BY node) - 1 AS INTEGER) AS x,
+       CAST(-generation AS INTEGER) AS y
+FROM ({TOPOLOGICAL_GENERATIONS_SQL})"""
+TABLE_DEPENDENCY_GRAPH_SQL = f"""
+SELECT g.node, g.generation, p.x, p.y, c.class
+FROM ({TOPOLOGICAL_GENERATIONS_SQL}) g JOIN ({LAYER_POSITIONS_SQL}) p ON p.node = g.node
+JOIN ({NODE_CLASS_SQL}) c ON c.node = g.node"""
