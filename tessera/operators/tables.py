@@ -17,7 +17,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,6 +130,12 @@ def append_rows(spark: SparkSession, df: DataFrame, table: str, schema: T.Struct
     import_rows(spark, df, table, schema, time_col)
 
 
+def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, schema: T.StructType) -> None:
+    """Replace exactly the partitions the rows of ``df`` (which carry ``day``) fall in."""
+    rows = _ordered_for_insert(spark, df, table, schema)
+    rows.hint("rebalance", *PARTITION_COLUMNS).write.insertInto(table, overwrite=True)
+
+
 def scan_slice(df: DataFrame, sl: Slice, time_col: str = "timestamp") -> DataFrame:
     """Rows of one slice; on a partitioned table only the slice's partitions are read."""
     return df.where(sl.condition(time_col, df.columns))
@@ -176,8 +182,7 @@ def replace_slices(spark: SparkSession, incoming: DataFrame, table: str, schema:
         rejected.write.mode("overwrite").parquet(f"{staging}/rejected")
     accepted = staged.where(F.col("_inside")).drop("_inside")
 
-    ordered = _ordered_for_insert(spark, accepted, table, schema)
-    ordered.hint("rebalance", *PARTITION_COLUMNS).write.insertInto(table, overwrite=True)
+    overwrite_partitions(spark, accepted, table, schema)
 
     filled = {(r["country_id"], r["city"], r["day"])
               for r in accepted.select("country_id", "city", "day").distinct().collect()}
@@ -214,9 +219,3 @@ def load_counts(existing: DataFrame, incoming: DataFrame, sl: Slice, time_col: s
     both = old.unionByName(new)
     return both.agg(*[F.count(F.when(F.col("k") == k, 1)).cast("bigint").alias(k)
                       for k in ("deleted", "added", "rejected")])
-
-
-def observe_counts(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Count rows while another action runs over ``df``."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
