@@ -543,3 +543,32 @@ SENSOR_DAY_SUMMARY_SQL = f"""
 SELECT round(avg(p1) + 1e-9, 6) AS p1, round(avg(p2) + 1e-9, 6) AS p2 FROM (
   SELECT sensor_id, avg(p1) AS p1, avg(p2) AS p2 FROM ({_hourly_sql(_DAY_LOADED_SQL, 'sensor_id')})
   GROUP BY sensor_id)"""
+
+_ALL_AREAS_SQL = f"""
+WITH entries AS (SELECT *, {_number_sql('latitude')} AS lat_n, {_number_sql('longitude')} AS lon_n
+                 FROM ({FLATTEN_SNAPSHOT_SQL})),
+keys AS (
+  SELECT DISTINCT a.area_id, a.country_id, a.city, {_KEY_SQL.format(t='e.sensor_type_name', i='e.sensor_id')} AS sensor_key
+  FROM entries e JOIN city_areas a ON e.country = a.country_id AND e.lat_n BETWEEN a.lat_min AND a.lat_max
+    AND e.lon_n BETWEEN a.lon_min AND a.lon_max
+  WHERE e.value_type = 'P1' AND e.exact_location = 0 AND e.indoor = 0 AND e.report_id > 0),
+manifest AS (
+  SELECT k.area_id, k.country_id, k.city, 'https://archive.airdata.example/' || strftime(d, '%Y-%m-%d') || '/'
+    || strftime(d, '%Y-%m-%d') || '_' || k.sensor_key || '.csv' AS url
+  FROM keys k, unnest(generate_series(DATE '2024-01-01', DATE '2024-01-02', INTERVAL 1 DAY)) AS g(d)),
+fetched AS (
+  SELECT m.area_id, m.country_id, m.city, f.url, f.status, f.body FROM manifest m JOIN ({_LATEST_SQL}) f
+  ON f.url = m.url WHERE f.status = 200 AND f.body IS NOT NULL),
+loaded AS (SELECT DISTINCT country_id, city FROM fetched),
+readings AS ({_readings_sql('SELECT * FROM fetched', ', country_id, city')}),
+raw_after AS (
+  SELECT * FROM raw_readings r WHERE NOT (r.timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+    AND r.timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00'
+    AND EXISTS (SELECT 1 FROM loaded l WHERE l.country_id = r.country_id AND l.city = r.city))
+  UNION ALL
+  SELECT {_RAW_COLUMNS_SQL} FROM readings r WHERE r.timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+    AND r.timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00')
+SELECT * FROM raw_after r WHERE r.timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND r.timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00'
+  AND EXISTS (SELECT 1 FROM loaded l WHERE l.country_id = r.country_id AND l.city = r.city)"""
+LOAD_ALL_AREAS_SQL = _city_hourly_sql(_ALL_AREAS_SQL)

@@ -94,6 +94,7 @@ CASES = {
     "network_mean": (sensors.network_mean, sensors.NETWORK_MEAN_SQL, False),
     "load_counts": (sensors.load_counts, sensors.LOAD_COUNTS_SQL, False),
     "load_raw_archive": (sensors.load_raw_archive, sensors.LOAD_RAW_ARCHIVE_SQL, False),
+    "load_all_areas": (sensors.load_all_areas, sensors.LOAD_ALL_AREAS_SQL, False),
     "load_hourly": (sensors.load_hourly, sensors.LOAD_HOURLY_SQL, False),
     "sensor_region_run": (sensors.sensor_region_run, sensors.SENSOR_REGION_RUN_SQL, False),
     "sensor_day_summary": (sensors.sensor_day_summary, sensors.SENSOR_DAY_SUMMARY_SQL, False),
@@ -103,7 +104,7 @@ CASES = {
 }
 
 # Jobs that write tables or loop over graph rounds; checked at the smallest scale only.
-SLOW = {"load_raw_archive", "sensor_region_run", "delete_raw_slice", "stream_archive_ingest", "stream_hourly_means",
+SLOW = {"load_raw_archive", "load_all_areas", "sensor_region_run", "delete_raw_slice", "stream_archive_ingest", "stream_hourly_means",
         "topological_generations", "layer_positions", "table_dependency_graph", "dependency_cycles"}
 
 
