@@ -23,6 +23,19 @@ def cast_numeric(entries: DataFrame, cols: Sequence[str] = ("latitude", "longitu
     return entries.withColumns({c: strict_number(c, strict) for c in cols})
 
 
+def require_numbers(df: DataFrame, cols: Sequence[str] = ("latitude", "longitude", "value")) -> DataFrame:
+    """Keep every row, but make the strict reading of ``cols`` part of the plan.
+
+    A strict cast whose result is not used later would be pruned by the
+    optimizer, and bad text would pass unnoticed. This always-true guard
+    uses each value, so text that is not a number fails the job.
+    """
+    guard = F.lit(True)
+    for c in cols:
+        guard = guard & (F.coalesce(F.col(c), F.lit(0.0)) >= F.lit(float("-inf")))
+    return df.where(guard)
+
+
 def filter_bbox(df: DataFrame, lat_min: float, lat_max: float, lon_min: float, lon_max: float,
                 lat_col: str = "latitude", lon_col: str = "longitude") -> DataFrame:
     """Points inside the box, all four edges included; a null coordinate is outside."""

@@ -91,7 +91,7 @@ def prepare_tables(spark: SparkSession, data_dir: str, job: str, import_raw: boo
 
 def discover(reports: DataFrame, config: RegionConfig) -> DataFrame:
     """Archive keys of the outdoor sensors of the config's country and box."""
-    typed = s.cast_numeric(flatten(reports))
+    typed = s.require_numbers(s.cast_numeric(flatten(reports)))
     boxed = s.filter_bbox(typed, config.lat_min, config.lat_max, config.lon_min, config.lon_max)
     chosen = s.filter_sensors(boxed, config.country_id, config.value_type, config.positive_id)
     return s.distinct_sensor_keys(chosen)
@@ -337,7 +337,7 @@ def load_all_areas(spark: SparkSession, data_dir: str, begin: str = "2024-01-01"
          for a in areas],
         "area_id int, area_country string, area_city string, lat_min double, lat_max double, "
         "lon_min double, lon_max double")
-    typed = s.cast_numeric(flatten(reports))
+    typed = s.require_numbers(s.cast_numeric(flatten(reports)))
     chosen = typed.where((F.col("value_type") == value_type) & (F.col("exact_location") == 0)
                          & (F.col("indoor") == 0) & ((F.col("report_id") > 0) if positive_id else F.lit(True)))
     in_area = (F.col("country") == F.col("area_country")) & F.col("latitude").between(

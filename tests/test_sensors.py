@@ -184,3 +184,18 @@ def test_filters_are_exact(spark):
     kept = s.filter_sensors(boxed, "PL", "P1", True)
     assert [r.report_id for r in kept.collect()] == [1]
     assert sorted(r.report_id for r in s.filter_sensors(boxed, "PL", "P1", False).collect()) == [-4, 1]
+
+
+def test_discovery_fails_on_text_that_is_not_a_number(spark):
+    from tessera.plans.sensors import RegionConfig, discover
+    from tessera.schemas import SNAPSHOT_SCHEMA
+
+    # made-up report inside the default box whose value uses a decimal comma
+    report = (1, None, "2024-02-29 00:00:00", (1, "50.05", "19.9", "", "PL", 0, 0), (5, "A", ("SDS011", "x")),
+              [(1, "12,5", "P1")])
+    with pytest.raises(Exception, match="not a number"):
+        discover(spark.createDataFrame([report], SNAPSHOT_SCHEMA), RegionConfig()).collect()
+    fine = (1, None, "2024-02-29 00:00:00", (1, "50.05", "19.9", "", "PL", 0, 0), (5, "A", ("SDS011", "x")),
+            [(1, "12.5", "P1")])
+    assert [r.sensor_key for r in discover(spark.createDataFrame([fine], SNAPSHOT_SCHEMA), RegionConfig()).collect()] \
+        == ["sds011_sensor_5"]
