@@ -73,17 +73,21 @@ def grants_for_tables(tables: DataFrame, grants: DataFrame) -> DataFrame:
 
     A table grant is kept when its key is a listed table, a schema grant
     when its schema holds a listed table, and other object kinds always.
-    Both lookups are semi joins against distinct key sets, which adaptive
-    execution broadcasts when they are small.
+    The grants are read once and joined to one small key set of
+    ``(ObjectType, ObjectKey)`` pairs (distinct, so no row is repeated by
+    the join); adaptive execution broadcasts it when it is small and splits
+    a hot key such as a busy schema.
     """
     keys = table_keys(tables)
-    table_set = keys.select(F.col("object_key").alias("ObjectKey")).distinct()
-    schema_set = keys.select(F.col("table_schema").alias("ObjectKey")).distinct()
-    on_tables = grants.where(F.col("ObjectType") == "TABLE").join(table_set, "ObjectKey", "left_semi")
-    on_schemas = grants.where(F.col("ObjectType") == "DATABASE").join(schema_set, "ObjectKey", "left_semi")
-    others = grants.where(~F.col("ObjectType").isin("TABLE", "DATABASE"))
-    cols = list(GRANT_COLUMNS)
-    return on_tables.select(*cols).unionByName(on_schemas.select(*cols)).unionByName(others.select(*cols))
+    key_set = (
+        keys.select(F.lit("TABLE").alias("ObjectType"), F.col("object_key").alias("ObjectKey"))
+        .unionByName(keys.select(F.lit("DATABASE").alias("ObjectType"), F.col("table_schema").alias("ObjectKey")))
+        .distinct()
+        .withColumn("_listed", F.lit(True))
+    )
+    matched = grants.join(key_set, ["ObjectType", "ObjectKey"], "left")
+    visible = ~F.col("ObjectType").isin("TABLE", "DATABASE") | F.col("_listed").isNotNull()
+    return matched.where(visible).select(*GRANT_COLUMNS)
 
 
 def _not_a_privilege(action: Column) -> Column:

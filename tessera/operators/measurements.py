@@ -62,6 +62,29 @@ def pivot_means(means: DataFrame, row_keys: Sequence[str], parameters: Sequence[
     return kept.groupBy(*row_keys).pivot("parameter", wanted).agg(F.first("value"))
 
 
+def wide_means(calendar: DataFrame, period: str, parameters: Sequence[str] | None = None) -> DataFrame:
+    """Means per ``period`` and city with a column per pollutant, in one aggregation.
+
+    Same result as the per-pollutant mean followed by :func:`pivot_means`,
+    but each column is a conditional mean, so the rows are shuffled once
+    (after partial aggregation) instead of twice.
+    """
+    kept = calendar.where(F.col("parameter").isNotNull() & F.col(period).isNotNull() & F.col("city").isNotNull())
+    if parameters is None:
+        present = kept.where(without_nan("value").isNotNull()).select("parameter").distinct().collect()
+        parameters = sorted(r[0] for r in present)
+    wanted = list(parameters)
+    if not wanted:
+        return kept.select(period, "city").where(F.lit(False))
+    value = without_nan("value")
+    wide = kept.where(F.col("parameter").isin(wanted)).groupBy(period, "city").agg(
+        *[F.avg(F.when(F.col("parameter") == p, value)).alias(p) for p in wanted])
+    any_value = F.lit(False)
+    for p in wanted:
+        any_value = any_value | F.col(p).isNotNull()
+    return wide.where(any_value)
+
+
 def monthly_pivot(monthly: DataFrame, parameters: Sequence[str] | None = None) -> DataFrame:
     return pivot_means(monthly, ["date_year_month", "city"], parameters)
 

@@ -81,13 +81,13 @@ def _pollutant_cols(df: DataFrame, keys: Sequence[str]) -> list[str]:
 
 def monthly_pivot(spark: SparkSession, data_dir: str, parameters: Sequence[str] | None = None) -> DataFrame:
     """Monthly means as a wide table: a row per month and city, a column per pollutant."""
-    wide = m.monthly_pivot(m.monthly_mean(_calendar(spark, data_dir)), parameters)
+    wide = m.wide_means(_calendar(spark, data_dir), "date_year_month", parameters)
     return report_means(wide, _pollutant_cols(wide, ["date_year_month", "city"]))
 
 
 def daily_pivot(spark: SparkSession, data_dir: str, parameters: Sequence[str] | None = None) -> DataFrame:
     """Daily means as a wide table: a row per local date and city, a column per pollutant."""
-    wide = m.daily_pivot(m.daily_mean(_calendar(spark, data_dir)), parameters)
+    wide = m.wide_means(_calendar(spark, data_dir), "date", parameters)
     return report_means(wide, _pollutant_cols(wide, ["date", "city"]))
 
 
@@ -99,7 +99,7 @@ def all_cities_daily_report(spark: SparkSession, data_dir: str,
 
 def city_series(spark: SparkSession, data_dir: str, city: str = "Warszawa", parameter: str = "no2") -> DataFrame:
     """One city's daily values of a pollutant and of pm10, ordered by date."""
-    wide = m.daily_pivot(m.daily_mean(_calendar(spark, data_dir)))
+    wide = m.wide_means(_calendar(spark, data_dir), "date")
     return report_means(m.city_series(wide, city, parameter), ["value", "pm10"]).orderBy("date")
 
 

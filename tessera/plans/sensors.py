@@ -310,7 +310,8 @@ def load_counts(spark: SparkSession, data_dir: str, config: RegionConfig = Regio
 MAX_AREAS = 10_000
 
 
-def _areas(spark: SparkSession, data_dir: str) -> list[dict]:
+def configured_areas(spark: SparkSession, data_dir: str) -> list[dict]:
+    """The load areas of ``city_areas`` (a small configuration table; its size is checked)."""
     areas = read_table(spark, data_dir, "city_areas")
     rows = areas.limit(MAX_AREAS + 1).collect()
     if len(rows) > MAX_AREAS:
@@ -327,7 +328,7 @@ def load_all_areas(spark: SparkSession, data_dir: str, begin: str = "2024-01-01"
     load no file keep their slices as they were and are listed under
     ``<folder>/areas_without_files``.
     """
-    areas = _areas(spark, data_dir)
+    areas = configured_areas(spark, data_dir)
     tables = prepare_tables(spark, data_dir, "load_all_areas")
     reports, files = _reports(spark, data_dir), _files(spark, data_dir)
     configs = {a["area_id"]: RegionConfig(a["country_id"], a["city"], begin, end, a["lat_min"], a["lat_max"],
@@ -457,7 +458,7 @@ SELECT url{keep}, header, string_split(line, ';') AS fields FROM (
 WHERE line <> ''"""
 
 
-def _readings_sql(files: str, keep: str = "") -> str:
+def archive_readings_sql(files: str, keep: str = "") -> str:
     return f"""
 SELECT url{keep}, CAST({_field_sql('sensor_id')} AS INTEGER) AS sensor_id, {_field_sql('sensor_type')} AS sensor_type,
   CAST({_field_sql('location')} AS INTEGER) AS location, CAST({_field_sql('lat')} AS DOUBLE) AS lat,
@@ -467,7 +468,7 @@ SELECT url{keep}, CAST({_field_sql('sensor_id')} AS INTEGER) AS sensor_id, {_fie
 FROM ({_lines_sql(files, keep)})"""
 
 
-_ARCHIVE_READINGS_SQL = _readings_sql(_LATEST_SQL)
+_ARCHIVE_READINGS_SQL = archive_readings_sql(_LATEST_SQL)
 READ_SENSOR_ARCHIVE_SQL = (f"SELECT url, sensor_id, sensor_type, location, lat, lon, timestamp, p1, p2 "
                            f"FROM ({_ARCHIVE_READINGS_SQL})")
 PARSE_TIMESTAMP_SQL = f"SELECT url, timestamp_text AS text, timestamp AS ts FROM ({_ARCHIVE_READINGS_SQL})"
@@ -523,7 +524,7 @@ NETWORK_MEAN_SQL = (f"SELECT count(*) AS sensors, round(avg(p1) + 1e-9, 6) AS p1
 def _loaded_sql(keys: str, begin: str, end: str, country: str, city: str) -> str:
     """Readings of the latest fetch of each manifest url, tagged with the region."""
     files = f"SELECT f.* FROM ({_LATEST_SQL}) f WHERE url IN (SELECT url FROM ({_manifest_sql(keys, begin, end)}))"
-    return f"SELECT *, '{country}' AS country_id, '{city}' AS city FROM ({_readings_sql(files)})"
+    return f"SELECT *, '{country}' AS country_id, '{city}' AS city FROM ({archive_readings_sql(files)})"
 
 
 _LOADED_SQL = _loaded_sql(DISCOVER_SENSORS_SQL, "2024-01-01", "2024-01-02", "PL", "Krakow")
@@ -560,7 +561,7 @@ fetched AS (
   SELECT m.area_id, m.country_id, m.city, f.url, f.status, f.body FROM manifest m JOIN ({_LATEST_SQL}) f
   ON f.url = m.url WHERE f.status = 200 AND f.body IS NOT NULL),
 loaded AS (SELECT DISTINCT country_id, city FROM fetched),
-readings AS ({_readings_sql('SELECT * FROM fetched', ', country_id, city')}),
+readings AS ({archive_readings_sql('SELECT * FROM fetched', ', country_id, city')}),
 raw_after AS (
   SELECT * FROM raw_readings r WHERE NOT (r.timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
     AND r.timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00'

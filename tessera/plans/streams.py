@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import tables as t
 from tessera.plans.common import log
-from tessera.plans.sensors import CITY_HOURLY_MEAN_SQL, _areas, _readings_sql
+from tessera.plans.sensors import CITY_HOURLY_MEAN_SQL, archive_readings_sql, configured_areas
 from tessera.schemas import HOURLY_SCHEMA
 from tessera.session import job_dir, unique_table_name
 from tessera.streaming import read_parquet_stream
@@ -29,7 +29,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, files_per_trigger:
     Failed fetches are listed under ``<folder>/failed_fetches``.
     """
     folder = job_dir(spark, "stream_archive_ingest")
-    ingest = ArchiveIngest(spark, folder, _areas(spark, data_dir))
+    ingest = ArchiveIngest(spark, folder, configured_areas(spark, data_dir))
     source = read_parquet_stream(spark, data_dir, _schema(spark, data_dir, "archive_files"),
                                  "archive_files.parquet", files_per_trigger)
     ingest.start(source).awaitTermination()
@@ -65,5 +65,5 @@ def _area_sql(field: str) -> str:
 STREAM_ARCHIVE_INGEST_SQL = f"""
 SELECT {_area_sql('country_id')} AS country_id, {_area_sql('city')} AS city, sensor_id, sensor_type, location,
   CAST(lat AS FLOAT) AS lat, CAST(lon AS FLOAT) AS lon, timestamp, CAST(p1 AS FLOAT) AS p1, CAST(p2 AS FLOAT) AS p2
-FROM ({_readings_sql(_LATEST_OK_SQL)}) r"""
+FROM ({archive_readings_sql(_LATEST_OK_SQL)}) r"""
 STREAM_HOURLY_MEANS_SQL = CITY_HOURLY_MEAN_SQL

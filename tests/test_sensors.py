@@ -199,3 +199,16 @@ def test_discovery_fails_on_text_that_is_not_a_number(spark):
             [(1, "12.5", "P1")])
     assert [r.sensor_key for r in discover(spark.createDataFrame([fine], SNAPSHOT_SCHEMA), RegionConfig()).collect()] \
         == ["sds011_sensor_5"]
+
+
+def test_one_pass_wide_means_equal_mean_then_pivot(spark):
+    calendar = spark.createDataFrame([
+        ("pm10", "2024-01-01", "A", 1.0), ("pm10", "2024-01-01", "A", 3.0), ("o3", "2024-01-01", "A", None),
+        ("o3", "2024-01-02", "A", float("nan")), ("no2", None, "A", 5.0), (None, "2024-01-01", "A", 7.0),
+        ("pm10", "2024-01-02", "B", 4.0), ("pm10", "2024-01-02", None, 9.0)],
+        "parameter string, date string, city string, value double")
+    two_pass = m.daily_pivot(m.daily_mean(calendar))
+    one_pass = m.wide_means(calendar, "date")
+    assert one_pass.columns == two_pass.columns == ["date", "city", "pm10"]
+    assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, two_pass.collect())) == [
+        ("2024-01-01", "A", 2.0), ("2024-01-02", "B", 4.0)]
