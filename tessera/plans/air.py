@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,10 +133,6 @@ def request_url(spark: SparkSession, data_dir: str, begin: str = "2024-01-01", e
     return weeks.select("country_id", "city", "date_from", "date_to", url.alias("url"))
 
 
-def as_day(value: str | dt.date) -> dt.date:
-    return fn.as_date(value)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states in SQL what the job of the same name returns, over
 # views named after the input tables. Tests compare the jobs with them.

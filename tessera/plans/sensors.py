@@ -53,6 +53,24 @@ class NoFilesLoaded(RuntimeError):
     """No archive file of the load could be read, so nothing is written."""
 
 
+class FetchFailed(RuntimeError):
+    """An archive fetch failed with something other than a missing file; nothing is written."""
+
+
+# Statuses a load may skip: the file does not exist for that sensor and day.
+SKIPPABLE_STATUS = (404,)
+
+
+def _refuse_failed_fetches(status: DataFrame) -> None:
+    """Stop before writing when a wanted file failed for another reason than being missing."""
+    bad = status.where(F.col("status").isNotNull() & (F.col("status") != 200)
+                       & ~F.col("status").isin(*SKIPPABLE_STATUS))
+    first = bad.select("url", "status", "error").limit(1).collect()
+    if first:
+        r = first[0]
+        raise FetchFailed(f"archive fetch failed: {r['url']} status {r['status']} ({r['error']})")
+
+
 @dataclasses.dataclass
 class SensorTables:
     """Catalog names of the raw and hourly tables of a run and its work folder."""
@@ -233,6 +251,7 @@ def archive_readings(reports: DataFrame, files: DataFrame, config: RegionConfig,
     keys = discover(reports, config)
     manifest = archive.archive_manifest(keys, config.begin, config.end, config.archive_base_url)
     status = _checkpointed(_fetch_status(files, manifest))
+    _refuse_failed_fetches(status)
     ok = (F.col("status") == 200) & F.col("body").isNotNull()
     if folder is not None:
         status.where(~ok | F.col("status").isNull()).select(
@@ -350,6 +369,7 @@ def load_all_areas(spark: SparkSession, data_dir: str, begin: str = "2024-01-01"
     ).distinct()
     manifest = archive.archive_manifest(keys, begin, end)
     status = _checkpointed(_fetch_status(files, manifest))
+    _refuse_failed_fetches(status)
     ok = (F.col("status") == 200) & F.col("body").isNotNull()
     folder = f"{tables.folder}/raw_load"
     status.where(~ok | F.col("status").isNull()).select(

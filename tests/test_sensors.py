@@ -212,3 +212,32 @@ def test_one_pass_wide_means_equal_mean_then_pivot(spark):
     assert one_pass.columns == two_pass.columns == ["date", "city", "pm10"]
     assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, two_pass.collect())) == [
         ("2024-01-01", "A", 2.0), ("2024-01-02", "B", 4.0)]
+
+
+def _one_report(spark):
+    from tessera.schemas import SNAPSHOT_SCHEMA
+
+    report = (1, None, "2024-02-29 00:00:00", (1, "50.05", "19.9", "", "PL", 0, 0), (5, "SDS011", ("SDS011", "x")),
+              [(1, "12.5", "P1")])
+    return spark.createDataFrame([report], SNAPSHOT_SCHEMA)
+
+
+def _fetch_log(spark, rows):
+    return spark.createDataFrame(rows, "file_id long, url string, status int, body string, error string, "
+                                       "fetched_at timestamp")
+
+
+def test_load_skips_missing_files_but_stops_on_other_failures(spark):
+    from tessera.plans.sensors import FetchFailed, NoFilesLoaded, RegionConfig, archive_readings
+
+    url = "https://archive.airdata.example/2024-01-01/2024-01-01_sds011_sensor_5.csv"
+    body = "sensor_id;timestamp;P1;P2\n5;2024-01-01T10:00:00;1.0;2.0\n"
+    ok = _fetch_log(spark, [(1, url, 200, body, None, _ts(2024, 1, 2))])
+    readings = archive_readings(_one_report(spark), ok, RegionConfig())
+    assert [(r.country_id, r.city, r.p1) for r in readings.collect()] == [("PL", "Krakow", 1.0)]
+    missing = _fetch_log(spark, [(1, url, 404, None, "not found", _ts(2024, 1, 2))])
+    with pytest.raises(NoFilesLoaded):
+        archive_readings(_one_report(spark), missing, RegionConfig())
+    broken = _fetch_log(spark, [(1, url, 500, None, "server error", _ts(2024, 1, 2))])
+    with pytest.raises(FetchFailed):
+        archive_readings(_one_report(spark), broken, RegionConfig())
