@@ -156,7 +156,8 @@ def replace_slices(spark: SparkSession, incoming: DataFrame, table: str, schema:
     """Replace several slices of a table with the incoming rows that fall inside them.
 
     Incoming rows outside every slice are rejected and kept under
-    ``<staging>/rejected``. Returns the counts removed, added and rejected.
+    ``<staging>/rejected``. Returns the counts removed, added and rejected,
+    which are also written to ``<staging>/report``.
     """
     if not slices:
         return LoadReport(0, 0, 0)
@@ -190,7 +191,18 @@ def replace_slices(spark: SparkSession, incoming: DataFrame, table: str, schema:
         for day in sl.days:
             if (sl.country_id, sl.city, day) not in filled:
                 _empty_partition(spark, table, schema, sl.country_id, sl.city, day)
-    return LoadReport(deleted=deleted, added=counts["added"], rejected=counts["rejected"])
+    report = LoadReport(deleted=deleted, added=counts["added"], rejected=counts["rejected"])
+    write_report(spark, report, table, slices, f"{staging}/report")
+    return report
+
+
+def write_report(spark: SparkSession, report: LoadReport, table: str, slices: list[Slice], path: str) -> None:
+    """Record a replacement's counts as a one-row table: which table and slices, rows deleted, added, rejected."""
+    described = "; ".join(f"{sl.country_id}/{sl.city} {sl.begin}..{sl.end}" for sl in slices)
+    spark.createDataFrame(
+        [(table, described, report.deleted, report.added, report.rejected)],
+        "table string, slices string, deleted bigint, added bigint, rejected bigint",
+    ).write.mode("overwrite").parquet(path)
 
 
 def replace_slice(spark: SparkSession, incoming: DataFrame, table: str, schema: T.StructType, sl: Slice,

@@ -63,60 +63,73 @@ def grants_for_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct grant row once."""
     return g.dedupe_grants(_grants(spark, data_dir))
 
 
 def grants_of(spark: SparkSession, data_dir: str, principal: str = TARGET_GROUP) -> DataFrame:
+    """Grants held by one principal, exact match."""
     return g.grants_of(_grants(spark, data_dir), principal)
 
 
 def owned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ownership grants, once each."""
     return g.owned_tables(_grants(spark, data_dir))
 
 
 def schema_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema-level grants other than select denials, once each."""
     return g.schema_grants(_grants(spark, data_dir))
 
 
 def table_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants below schema level other than ownership, once each."""
     return g.table_grants(_grants(spark, data_dir))
 
 
 def approved_ownerships(spark: SparkSession, data_dir: str, approved: Sequence[str] = APPROVED_OWNERS) -> DataFrame:
+    """Table ownerships held by an approved principal."""
     return g.approved_ownerships(_grants(spark, data_dir), approved)
 
 
 def unapproved_owners(spark: SparkSession, data_dir: str, approved: Sequence[str] = APPROVED_OWNERS) -> DataFrame:
+    """Listed tables whose owner is missing, empty or not approved."""
     return g.unapproved_owners(_tables(spark, data_dir), approved)
 
 
 def tables_without_approved_owner(spark: SparkSession, data_dir: str,
                                   approved: Sequence[str] = APPROVED_OWNERS) -> DataFrame:
+    """Listed tables that no approved principal owns according to the grants."""
     return g.tables_without_approved_owner(_tables(spark, data_dir), _grants(spark, data_dir), approved)
 
 
 def plan_schema_grants(spark: SparkSession, data_dir: str, source: str = SOURCE_GROUP,
                        target: str = TARGET_GROUP) -> DataFrame:
+    """A grant to the target group for each schema-level grant of the source group."""
     return g.plan_schema_grants(_grants(spark, data_dir), source, target)
 
 
 def plan_table_grants(spark: SparkSession, data_dir: str, source: str = SOURCE_GROUP,
                       target: str = TARGET_GROUP) -> DataFrame:
+    """A grant to the target group for each table-level grant of the source group."""
     return g.plan_table_grants(_grants(spark, data_dir), source, target)
 
 
 def plan_owner_transfer(spark: SparkSession, data_dir: str, source: str = SOURCE_GROUP,
                         new_owner: str = NEW_OWNER) -> DataFrame:
+    """An owner change to the new owner for each table the source group owns."""
     return g.plan_owner_transfer(_grants(spark, data_dir), source, new_owner)
 
 
 def plan_owner_fix_from_grants(spark: SparkSession, data_dir: str, approved: Sequence[str] = APPROVED_OWNERS,
                                new_owner: str = NEW_OWNER) -> DataFrame:
+    """An owner change for each listed table lacking an approved ownership grant."""
     return g.plan_owner_fix_from_grants(_tables(spark, data_dir), _grants(spark, data_dir), approved, new_owner)
 
 
 def plan_owner_fix_from_metadata(spark: SparkSession, data_dir: str, approved: Sequence[str] = APPROVED_OWNERS,
                                  new_owner: str = NEW_OWNER) -> DataFrame:
+    """An owner change for each listed table whose owner is unapproved, empty or missing."""
     return g.plan_owner_fix_from_metadata(_tables(spark, data_dir), approved, new_owner)
 
 

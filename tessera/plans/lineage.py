@@ -25,30 +25,37 @@ def read_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scripts cut into blocks at cell markers and at lines starting with two hyphens."""
     return _blocks(spark, data_dir)
 
 
 def extract_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables saved and temp views created by each block."""
     return ln.extract_writes(_blocks(spark, data_dir))
 
 
 def extract_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct names each block reads."""
     return ln.extract_reads(_blocks(spark, data_dir))
 
 
 def extract_union_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table reads inside the first argument of union-by-name calls, per block."""
     return ln.extract_union_reads(_blocks(spark, data_dir))
 
 
 def extract_cached(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names cached with an options clause, per block."""
     return ln.extract_cached(_blocks(spark, data_dir))
 
 
 def dependency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name a block reads paired with every name it writes."""
     return ln.dependency_edges(_blocks(spark, data_dir))
 
 
 def drop_self_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dependency edges between different tables."""
     return ln.drop_self_edges(ln.dependency_edges(_blocks(spark, data_dir)))
 
 
@@ -57,15 +64,18 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dependency edges per source table in each script."""
     return ln.source_fanout(_edges(spark, data_dir))
 
 
 def flag_cached(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fan-out rows marked CACHED when the same script caches the source."""
     blocks = _blocks(spark, data_dir)
     return ln.flag_cached(ln.source_fanout(ln.drop_self_edges(ln.dependency_edges(blocks))), ln.extract_cached(blocks))
 
 
 def cache_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources feeding several writes (not templated), plus every cached source."""
     return ln.cache_candidates(flag_cached(spark, data_dir))
 
 
@@ -87,6 +97,7 @@ def corpus_dependency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table or view of the corpus dependency graph, once."""
     return ln.graph_nodes(ln.corpus_dependency_edges(_scripts(spark, data_dir)))
 
 

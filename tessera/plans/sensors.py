@@ -10,7 +10,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import as_date, hour_bucket, sensor_key
@@ -121,19 +121,23 @@ def read_sensor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat row per entry of each snapshot report's value list."""
     return flatten(_reports(spark, data_dir))
 
 
 def cast_numeric(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
+    """Snapshot coordinates and values read as numbers (strict: bad text fails)."""
     return s.cast_numeric(flatten(_reports(spark, data_dir)), strict=strict).select(
         "value_id", "report_id", "sensor_id", "latitude", "longitude", "value")
 
 
 def filter_bbox(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
+    """Typed snapshot entries inside the configured box, edges included."""
     return s.filter_bbox(cast_numeric(spark, data_dir), config.lat_min, config.lat_max, config.lon_min, config.lon_max)
 
 
 def filter_sensors(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
+    """Snapshot entries of the country and value type from outdoor sensors without exact location."""
     return s.filter_sensors(flatten(_reports(spark, data_dir)), config.country_id, config.value_type,
                             config.positive_id).select(
         "report_id", "timestamp", "location_id", "latitude", "longitude", "country", "exact_location", "indoor",
@@ -141,6 +145,7 @@ def filter_sensors(spark: SparkSession, data_dir: str, config: RegionConfig = Re
 
 
 def distinct_sensor_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive key of every sensor of the snapshot, once."""
     return s.snapshot_sensor_keys(_reports(spark, data_dir))
 
 
@@ -164,6 +169,7 @@ def read_sensor_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive urls whose latest fetch failed, with the error."""
     return archive.failed_fetches(_files(spark, data_dir))
 
 
@@ -176,17 +182,20 @@ def union_by_name(spark: SparkSession, data_dir: str,
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive time text of every reading with its UTC instant."""
     readings = archive.read_sensor_archive(_files(spark, data_dir), keep_time_text=True)
     return readings.select("url", F.col("timestamp_text").alias("text"), F.col("timestamp").alias("ts"))
 
 
 def tag_region(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
+    """Parsed archive readings stamped with the configured country and city."""
     readings = archive.read_sensor_archive(_files(spark, data_dir))
     return s.tag_region(readings, config.country_id, config.city).select(
         "url", "sensor_id", "timestamp", "p1", "p2", "country_id", "city")
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
+    """Tagged archive readings shaped to the raw table's columns, order and types."""
     readings = archive.read_sensor_archive(_files(spark, data_dir))
     return s.conform_to_schema(s.tag_region(readings, config.country_id, config.city), RAW_SCHEMA)
 
@@ -195,6 +204,7 @@ def conform_to_schema(spark: SparkSession, data_dir: str, config: RegionConfig =
 
 def scan_slice(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig(),
                end_mode: str = "day") -> DataFrame:
+    """One country, city and date range of the raw readings."""
     sl = dataclasses.replace(config.slice, end_mode=end_mode)
     return t.scan_slice(_raw(spark, data_dir), sl)
 
@@ -205,20 +215,24 @@ def hour_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every numeric reading column per sensor and UTC hour."""
     means = s.sensor_hourly_mean(_raw(spark, data_dir))
     return report_means(means, list(s.MEAN_COLUMNS)).select("sensor_id", "datetime", *s.MEAN_COLUMNS)
 
 
 def city_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means per country, city and sensor, shaped as hourly-table rows."""
     return s.city_hourly_mean(_raw(spark, data_dir))
 
 
 def sensor_period_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the plain mean of its hourly P1 and P2 means."""
     per_sensor = s.sensor_period_mean(s.sensor_hourly_mean(_raw(spark, data_dir)))
     return report_means(per_sensor, ["p1", "p2"])
 
 
 def network_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One network-wide level: the plain mean of per-sensor means."""
     level = s.network_mean(s.sensor_period_mean(s.sensor_hourly_mean(_raw(spark, data_dir))))
     return report_means(level, ["p1", "p2"])
 
@@ -338,44 +352,69 @@ def configured_areas(spark: SparkSession, data_dir: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def load_all_areas(spark: SparkSession, data_dir: str, begin: str = "2024-01-01", end: str = "2024-01-02",
-                   value_type: str = "P1", positive_id: bool = True) -> DataFrame:
-    """The region job for every configured area at once; returns the hourly table afterwards.
-
-    Discovery, fetch selection, parsing and both table writes each run once
-    for all areas. A sensor inside two boxes is loaded for both. Areas that
-    load no file keep their slices as they were and are listed under
-    ``<folder>/areas_without_files``.
-    """
-    areas = configured_areas(spark, data_dir)
-    tables = prepare_tables(spark, data_dir, "load_all_areas")
-    reports, files = _reports(spark, data_dir), _files(spark, data_dir)
-    configs = {a["area_id"]: RegionConfig(a["country_id"], a["city"], begin, end, a["lat_min"], a["lat_max"],
-                                          a["lon_min"], a["lon_max"], value_type, positive_id) for a in areas}
-    area_df = spark.createDataFrame(
+def _area_frame(spark: SparkSession, areas: list[dict]) -> DataFrame:
+    return spark.createDataFrame(
         [(a["area_id"], a["country_id"], a["city"], a["lat_min"], a["lat_max"], a["lon_min"], a["lon_max"])
          for a in areas],
         "area_id int, area_country string, area_city string, lat_min double, lat_max double, "
         "lon_min double, lon_max double")
+
+
+def area_sensor_keys(reports: DataFrame, area_df: DataFrame, value_type: str, positive_id: bool) -> DataFrame:
+    """Archive keys of the outdoor sensors inside each configured area's box.
+
+    ``area_df`` is the small, size-checked area configuration; it is
+    broadcast and matched with a box condition, so a sensor inside two
+    boxes belongs to both areas.
+    """
     typed = s.require_numbers(s.cast_numeric(flatten(reports)))
     chosen = typed.where((F.col("value_type") == value_type) & (F.col("exact_location") == 0)
                          & (F.col("indoor") == 0) & ((F.col("report_id") > 0) if positive_id else F.lit(True)))
     in_area = (F.col("country") == F.col("area_country")) & F.col("latitude").between(
         F.col("lat_min"), F.col("lat_max")) & F.col("longitude").between(F.col("lon_min"), F.col("lon_max"))
-    # the area list is a checked, small configuration table
-    keys = chosen.join(F.broadcast(area_df), in_area).select(
+    return chosen.join(F.broadcast(area_df), in_area).select(
         "area_id", F.col("area_country").alias("country_id"), F.col("area_city").alias("city"),
         sensor_key("sensor_type_name", "sensor_id").alias("sensor_key"),
     ).distinct()
+
+
+def _area_fetches(spark: SparkSession, data_dir: str, areas: list[dict], begin: str, end: str, value_type: str,
+                  positive_id: bool) -> tuple[DataFrame, DataFrame]:
+    """Per-area keys and the latest fetch of every per-area archive url (checkpointed)."""
+    reports, files = _reports(spark, data_dir), _files(spark, data_dir)
+    keys = _checkpointed(area_sensor_keys(reports, _area_frame(spark, areas), value_type, positive_id))
     manifest = archive.archive_manifest(keys, begin, end)
-    status = _checkpointed(_fetch_status(files, manifest))
+    return keys, _checkpointed(_fetch_status(files, manifest))
+
+
+def _loaded() -> Column:
+    return (F.col("status") == 200) & F.col("body").isNotNull()
+
+
+def _skip_reason() -> Column:
+    return F.coalesce(F.col("error"), F.when(F.col("status").isNull(), F.lit("not fetched"))
+                      .otherwise(F.lit("no body")))
+
+
+def load_all_areas(spark: SparkSession, data_dir: str, begin: str = "2024-01-01", end: str = "2024-01-02",
+                   value_type: str = "P1", positive_id: bool = True) -> DataFrame:
+    """The region job for every configured area at once; returns the hourly table afterwards.
+
+    Discovery, fetch selection, parsing and both table writes each run once
+    for all areas. A sensor inside two boxes is loaded for both. Areas that
+    load no file keep their slices as they were and are listed under
+    ``<folder>/areas_without_files``.
+    """
+    areas = configured_areas(spark, data_dir)
+    tables = prepare_tables(spark, data_dir, "load_all_areas")
+    configs = {a["area_id"]: RegionConfig(a["country_id"], a["city"], begin, end, a["lat_min"], a["lat_max"],
+                                          a["lon_min"], a["lon_max"], value_type, positive_id) for a in areas}
+    _, status = _area_fetches(spark, data_dir, areas, begin, end, value_type, positive_id)
     _refuse_failed_fetches(status)
-    ok = (F.col("status") == 200) & F.col("body").isNotNull()
     folder = f"{tables.folder}/raw_load"
-    status.where(~ok | F.col("status").isNull()).select(
-        "area_id", "url", "status", F.coalesce("error", F.lit("not fetched")).alias("error")
-    ).write.mode("overwrite").parquet(f"{folder}/skipped")
-    loaded = status.where(ok)
+    status.where(~_loaded() | F.col("status").isNull()).select(
+        "area_id", "url", "status", _skip_reason().alias("error")).write.mode("overwrite").parquet(f"{folder}/skipped")
+    loaded = status.where(_loaded())
     loaded_areas = {r["area_id"] for r in loaded.select("area_id").distinct().collect()}
     idle = [a for a in areas if a["area_id"] not in loaded_areas]
     spark.createDataFrame([(a["area_id"], a["country_id"], a["city"]) for a in idle],
@@ -390,6 +429,38 @@ def load_all_areas(spark: SparkSession, data_dir: str, begin: str = "2024-01-01"
     return t.table_rows(spark, tables.hourly, HOURLY_SCHEMA)
 
 
+def areas_without_files(spark: SparkSession, data_dir: str, begin: str = "2024-01-01", end: str = "2024-01-02",
+                        value_type: str = "P1", positive_id: bool = True) -> DataFrame:
+    """Configured areas whose discovered sensors have no loadable archive file in the period.
+
+    Such areas would load nothing in a run over all areas; ``sensors`` is the
+    number of sensors discovered in each (0 when the box holds none).
+    """
+    areas = configured_areas(spark, data_dir)
+    keys, status = _area_fetches(spark, data_dir, areas, begin, end, value_type, positive_id)
+    loaded = status.where(_loaded()).select("area_id").distinct()
+    per_area = keys.groupBy("area_id").agg(F.countDistinct("sensor_key").alias("sensors"))
+    return (
+        read_table(spark, data_dir, "city_areas").select("area_id", "country_id", "city")
+        .join(loaded, "area_id", "left_anti")
+        .join(per_area, "area_id", "left")
+        .select("area_id", "country_id", "city", F.coalesce("sensors", F.lit(0)).cast("bigint").alias("sensors"))
+    )
+
+
+def skipped_archive_files(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
+    """Archive files a load of the config would skip: never fetched, or latest fetch failed.
+
+    One row per discovered sensor and day whose file is not loadable, with
+    the latest status and the error (``not fetched`` when no fetch exists).
+    """
+    keys = discover(_reports(spark, data_dir), config)
+    manifest = archive.archive_manifest(keys, config.begin, config.end, config.archive_base_url)
+    status = _fetch_status(_files(spark, data_dir), manifest)
+    return status.where(~_loaded() | F.col("status").isNull()).select(
+        "day", "sensor_key", "url", "status", _skip_reason().alias("error"))
+
+
 def sensor_day_summary(spark: SparkSession, data_dir: str, day: str = "2024-01-10",
                        config: RegionConfig = RegionConfig(value_type="P2", positive_id=False)) -> DataFrame:
     """One day's network level: hourly means per sensor, per-sensor means, then their plain mean.
@@ -565,7 +636,7 @@ SELECT round(avg(p1) + 1e-9, 6) AS p1, round(avg(p2) + 1e-9, 6) AS p2 FROM (
   SELECT sensor_id, avg(p1) AS p1, avg(p2) AS p2 FROM ({_hourly_sql(_DAY_LOADED_SQL, 'sensor_id')})
   GROUP BY sensor_id)"""
 
-_ALL_AREAS_SQL = f"""
+_AREA_CTES_SQL = f"""
 WITH entries AS (SELECT *, {_number_sql('latitude')} AS lat_n, {_number_sql('longitude')} AS lon_n
                  FROM ({FLATTEN_SNAPSHOT_SQL})),
 keys AS (
@@ -580,7 +651,9 @@ manifest AS (
 fetched AS (
   SELECT m.area_id, m.country_id, m.city, f.url, f.status, f.body FROM manifest m JOIN ({_LATEST_SQL}) f
   ON f.url = m.url WHERE f.status = 200 AND f.body IS NOT NULL),
-loaded AS (SELECT DISTINCT country_id, city FROM fetched),
+loaded AS (SELECT DISTINCT country_id, city FROM fetched)"""
+_ALL_AREAS_SQL = f"""
+{_AREA_CTES_SQL},
 readings AS ({archive_readings_sql('SELECT * FROM fetched', ', country_id, city')}),
 raw_after AS (
   SELECT * FROM raw_readings r WHERE NOT (r.timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
@@ -593,3 +666,14 @@ SELECT * FROM raw_after r WHERE r.timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+
   AND r.timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00'
   AND EXISTS (SELECT 1 FROM loaded l WHERE l.country_id = r.country_id AND l.city = r.city)"""
 LOAD_ALL_AREAS_SQL = _city_hourly_sql(_ALL_AREAS_SQL)
+AREAS_WITHOUT_FILES_SQL = f"""
+{_AREA_CTES_SQL}
+SELECT a.area_id, a.country_id, a.city, CAST(count(DISTINCT k.sensor_key) AS BIGINT) AS sensors
+FROM city_areas a LEFT JOIN keys k ON k.area_id = a.area_id
+WHERE a.area_id NOT IN (SELECT area_id FROM fetched)
+GROUP BY a.area_id, a.country_id, a.city"""
+SKIPPED_ARCHIVE_FILES_SQL = f"""
+SELECT m.day, m.sensor_key, m.url, f.status,
+  coalesce(f.error, CASE WHEN f.url IS NULL THEN 'not fetched' ELSE 'no body' END) AS error
+FROM ({ARCHIVE_MANIFEST_SQL}) m LEFT JOIN ({_LATEST_SQL}) f ON f.url = m.url
+WHERE f.url IS NULL OR NOT (f.status = 200 AND f.body IS NOT NULL)"""

@@ -94,6 +94,8 @@ CASES = {
     "network_mean": (sensors.network_mean, sensors.NETWORK_MEAN_SQL, False),
     "load_counts": (sensors.load_counts, sensors.LOAD_COUNTS_SQL, False),
     "load_raw_archive": (sensors.load_raw_archive, sensors.LOAD_RAW_ARCHIVE_SQL, False),
+    "areas_without_files": (sensors.areas_without_files, sensors.AREAS_WITHOUT_FILES_SQL, False),
+    "skipped_archive_files": (sensors.skipped_archive_files, sensors.SKIPPED_ARCHIVE_FILES_SQL, False),
     "load_all_areas": (sensors.load_all_areas, sensors.LOAD_ALL_AREAS_SQL, False),
     "load_hourly": (sensors.load_hourly, sensors.LOAD_HOURLY_SQL, False),
     "sensor_region_run": (sensors.sensor_region_run, sensors.SENSOR_REGION_RUN_SQL, False),

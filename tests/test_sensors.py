@@ -241,3 +241,11 @@ def test_load_skips_missing_files_but_stops_on_other_failures(spark):
     broken = _fetch_log(spark, [(1, url, 500, None, "server error", _ts(2024, 1, 2))])
     with pytest.raises(FetchFailed):
         archive_readings(_one_report(spark), broken, RegionConfig())
+
+
+def test_replacement_writes_its_report(spark):
+    name, folder = _table(spark, [_row("Krakow", 1, _ts(2024, 1, 1, 5))])
+    sl = t.Slice("PL", "Krakow", "2024-01-01", "2024-01-01")
+    t.replace_slice(spark, _raw(spark, [_row("Krakow", 1, _ts(2024, 1, 1, 7))]), name, RAW_SCHEMA, sl, f"{folder}/r")
+    r = spark.read.parquet(f"{folder}/r/report").first()
+    assert (r.table, r.slices, r.deleted, r.added, r.rejected) == (name, "PL/Krakow 2024-01-01..2024-01-01", 1, 1, 0)
