@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from tessera.functions import calendar_parts, city_from_location, without_nan
 
 
+# Most pollutant names a wide table discovers from the data.
+MAX_PARAMETERS = 1_000
+
+
+def _discover_parameters(values: DataFrame) -> list[str]:
+    """Sorted distinct ``parameter`` names of ``values`` (checked to be a small set)."""
+    rows = values.select("parameter").distinct().limit(MAX_PARAMETERS + 1).collect()
+    if len(rows) > MAX_PARAMETERS:
+        raise ValueError(f"more than {MAX_PARAMETERS} pollutants; pass the parameter list instead")
+    return sorted(r[0] for r in rows)
+
+
 def flatten_measurements(measurements: DataFrame) -> DataFrame:
     """Local time text, coordinates as two columns and the city from the location text."""
     return measurements.select(
@@ -54,7 +66,7 @@ def pivot_means(means: DataFrame, row_keys: Sequence[str], parameters: Sequence[
     """
     present = means.where(F.col("value").isNotNull())
     if parameters is None:
-        parameters = sorted(r[0] for r in present.select("parameter").distinct().collect())
+        parameters = _discover_parameters(present)
     wanted = list(parameters)
     if not wanted:
         return present.select(*row_keys).where(F.lit(False))
@@ -71,8 +83,7 @@ def wide_means(calendar: DataFrame, period: str, parameters: Sequence[str] | Non
     """
     kept = calendar.where(F.col("parameter").isNotNull() & F.col(period).isNotNull() & F.col("city").isNotNull())
     if parameters is None:
-        present = kept.where(without_nan("value").isNotNull()).select("parameter").distinct().collect()
-        parameters = sorted(r[0] for r in present)
+        parameters = _discover_parameters(kept.where(without_nan("value").isNotNull()))
     wanted = list(parameters)
     if not wanted:
         return kept.select(period, "city").where(F.lit(False))

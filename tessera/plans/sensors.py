@@ -176,9 +176,7 @@ def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_by_name(spark: SparkSession, data_dir: str,
                   columns: tuple[str, ...] = ("sensor_id", "timestamp", "P1", "P2", "temperature")) -> DataFrame:
     """Loaded files stacked by header name, shown for ``columns``."""
-    stacked = archive.union_by_name(_files(spark, data_dir))
-    return stacked.select("url", *[F.col(c) if c in stacked.columns else F.lit(None).cast("string").alias(c)
-                                   for c in columns])
+    return archive.union_by_name(_files(spark, data_dir), names=columns)
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from tessera.schemas import ARCHIVE_FIELDS
 
 ARCHIVE_BASE_URL = "https://archive.airdata.example"
 
+# Most distinct file headers a name-bound stack will collect to fix its columns.
+MAX_HEADERS = 10_000
+
 # Line ends inside a file body.
 LINE_BREAK = "\r?\n"
 FIELD_SEPARATOR = ";"
@@ -121,26 +125,33 @@ def parse_archive_files(loaded: DataFrame, keep_time_text: bool = False, keep: t
     return rows.select(*cols)
 
 
-def union_by_name(files: DataFrame) -> DataFrame:
+def union_by_name(files: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Stack loaded files as text tables named by their headers.
 
     Columns are every header name seen, in order of first appearance over
-    files sorted by url; a file lacking a column gives null there. The
-    distinct headers are collected to fix the output columns (a few short
-    arrays, not data rows).
+    files sorted by url; a file lacking a column gives null there. Without
+    ``names`` the distinct headers are collected to fix the output columns
+    (a few short arrays, not data rows); with ``names`` exactly those
+    columns are produced.
     """
     loaded = loaded_files(files)
+    if names is not None:
+        return header_fields(loaded, (), tuple(names)).select(
+            "url", *[field_by_name(n).alias(n) for n in names])
     first = F.split(F.element_at(F.split(F.col("body"), LINE_BREAK, 2), 1), FIELD_SEPARATOR, -1)
     headers = (
         loaded.select(first.alias("header"), "url")
         .groupBy("header").agg(F.min("url").alias("first_url"))
         .orderBy("first_url")
+        .limit(MAX_HEADERS + 1)
         .collect()
     )
-    names: list[str] = []
+    if len(headers) > MAX_HEADERS:
+        raise ValueError(f"more than {MAX_HEADERS} distinct archive headers; pass the columns instead")
+    seen: list[str] = []
     for row in headers:
         for name in row["header"]:
-            if name not in names:
-                names.append(name)
-    rows = header_fields(loaded, (), tuple(names))
-    return rows.select("url", *[field_by_name(n).alias(n) for n in names])
+            if name not in seen:
+                seen.append(name)
+    rows = header_fields(loaded, (), tuple(seen))
+    return rows.select("url", *[field_by_name(n).alias(n) for n in seen])
