@@ -101,18 +101,27 @@ def layer_positions(generations: DataFrame) -> DataFrame:
     return ranked.select("node", (F.col("_rank") - 1).cast("int").alias("x"), (-F.col("generation")).cast("int").alias("y"))
 
 
+def _inner_nodes(e: DataFrame) -> DataFrame:
+    """Nodes with at least one incoming and one outgoing edge, in one aggregation."""
+    ends = e.select(F.explode(F.array(
+        F.struct(F.col("src").alias("n"), F.lit(True).alias("out"), F.lit(False).alias("in")),
+        F.struct(F.col("tgt").alias("n"), F.lit(False).alias("out"), F.lit(True).alias("in")))).alias("x"))
+    return ends.groupBy(F.col("x.n").alias("n")).agg(
+        F.max("x.out").alias("out"), F.max("x.in").alias("in")).where("out AND in").select("n")
+
+
 def _trim_acyclic(e: DataFrame) -> DataFrame:
     """Drop, repeatedly, edges touching a node without inputs or without outputs.
 
     Such nodes cannot lie on a cycle; what remains is usually a small core.
+    Each round is one job: one aggregation finds the nodes that still have
+    both kinds of edge, and two semi joins keep the edges between them.
     """
     count = e.count()
     while True:
-        srcs = e.select(F.col("src").alias("n")).distinct()
-        tgts = e.select(F.col("tgt").alias("n")).distinct()
-        core = srcs.join(tgts, "n", "left_semi")
-        kept = e.join(core.select(F.col("n").alias("src")), "src", "left_semi").join(
-            core.select(F.col("n").alias("tgt")), "tgt", "left_semi").select("src", "tgt")
+        inner = _inner_nodes(e)
+        kept = e.join(inner.select(F.col("n").alias("src")), "src", "left_semi").join(
+            inner.select(F.col("n").alias("tgt")), "tgt", "left_semi").select("src", "tgt")
         e, kept_count = _checkpoint_counting(kept, F.lit(True))
         if kept_count == count:
             return e
