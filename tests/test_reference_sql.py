@@ -128,3 +128,33 @@ def test_matches_reference_sql(spark, data_root, name):
         want = duck_rows(duck(folder), sql)
         problems = diff(got, want, ordered=ordered)
         assert not problems, f"{name} on {label}: {problems}"
+
+
+NESTED = {
+    "read_measurements": (
+        "read_measurements",
+        ["request_id", "location_id", "location", "parameter", "value", "unit", "date.utc", "date.local",
+         "coordinates.latitude", "coordinates.longitude", "country"],
+        f"SELECT request_id, m.locationId, m.location, m.parameter, m.value, m.unit, m.date.utc, m.date.local, "
+        f"m.coordinates.latitude, m.coordinates.longitude, m.country FROM ({air._MEASUREMENTS_SQL})",
+    ),
+    "read_sensor_snapshot": (
+        "read_sensor_snapshot",
+        ["id", "sampling_rate", "timestamp", "location.id", "location.latitude", "location.longitude",
+         "location.altitude", "location.country", "location.exact_location", "location.indoor", "sensor.id",
+         "sensor.pin", "sensor.sensor_type.name", "sensor.sensor_type.manufacturer", "size(sensordatavalues)"],
+        "SELECT id, sampling_rate, timestamp, location.id, location.latitude, location.longitude, location.altitude, "
+        "location.country, location.exact_location, location.indoor, sensor.id, sensor.pin, sensor.sensor_type.name, "
+        "sensor.sensor_type.manufacturer, CAST(len(sensordatavalues) AS INTEGER) FROM sensor_reports",
+    ),
+}
+
+
+@pytest.mark.parametrize("name", sorted(NESTED))
+def test_nested_readers_match_reference_sql(spark, data_root, name):
+    module = air if name == "read_measurements" else sensors
+    job = getattr(module, NESTED[name][0])
+    for label, folder in _folders(data_root):
+        df = job(spark, folder).selectExpr(*NESTED[name][1])
+        problems = diff(spark_rows(df), duck_rows(duck(folder), NESTED[name][2]))
+        assert not problems, f"{name} on {label}: {problems}"
