@@ -12,18 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import checkpoint as _checkpoint
 
 
 class CycleError(RuntimeError):
     """The graph has a directed cycle, so it cannot be layered."""
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def row_number_by(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[Column],
                   name: str = "row_number") -> DataFrame:
     """1-based row number within ``partition_cols`` in ``order_cols`` order, fully distributed.

@@ -18,7 +18,7 @@ from tessera.operators import sensors as s
 from tessera.operators import tables as t
 from tessera.plans.common import log, report_means
 from tessera.schemas import HOURLY_SCHEMA, RAW_SCHEMA
-from tessera.session import ensure_checkpoint_dir, job_dir, read_table, unique_table_name
+from tessera.session import checkpoint, job_dir, read_table, unique_table_name
 from tessera.sources import archive
 from tessera.sources.snapshot import flatten_snapshot as flatten
 from tessera.sources.snapshot import read_sensor_snapshot as read_snapshot
@@ -247,11 +247,6 @@ def _fetch_status(files: DataFrame, manifest: DataFrame) -> DataFrame:
     return manifest.join(archive.latest_fetches(wanted), "url", "left")
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def archive_readings(reports: DataFrame, files: DataFrame, config: RegionConfig, folder: str | None = None,
                      require_files: bool = True) -> DataFrame:
     """Readings of the config's archive files, tagged with its country and city.
@@ -262,7 +257,7 @@ def archive_readings(reports: DataFrame, files: DataFrame, config: RegionConfig,
     """
     keys = discover(reports, config)
     manifest = archive.archive_manifest(keys, config.begin, config.end, config.archive_base_url)
-    status = _checkpointed(_fetch_status(files, manifest))
+    status = checkpoint(_fetch_status(files, manifest))
     _refuse_failed_fetches(status)
     ok = (F.col("status") == 200) & F.col("body").isNotNull()
     if folder is not None:
@@ -380,9 +375,9 @@ def _area_fetches(spark: SparkSession, data_dir: str, areas: list[dict], begin:
                   positive_id: bool) -> tuple[DataFrame, DataFrame]:
     """Per-area keys and the latest fetch of every per-area archive url (checkpointed)."""
     reports, files = _reports(spark, data_dir), _files(spark, data_dir)
-    keys = _checkpointed(area_sensor_keys(reports, _area_frame(spark, areas), value_type, positive_id))
+    keys = checkpoint(area_sensor_keys(reports, _area_frame(spark, areas), value_type, positive_id))
     manifest = archive.archive_manifest(keys, begin, end)
-    return keys, _checkpointed(_fetch_status(files, manifest))
+    return keys, checkpoint(_fetch_status(files, manifest))
 
 
 def _loaded() -> Column:

@@ -52,3 +52,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def unique_table_name(prefix: str) -> str:
     """A catalog table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A lost executor then recomputes from the checkpoint, not from the start
+    of an iterative job or from a side-effecting source.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
