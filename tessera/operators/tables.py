@@ -5,7 +5,7 @@ slice is a set of partitions, replacing it never rewrites other data:
 
 1. new rows are staged once (so a recomputed source cannot change them),
 2. partitions that get new rows are overwritten dynamically,
-3. days of the slice that got no rows are overwritten with nothing.
+3. days of the slice that held rows but got none are overwritten with nothing.
 
 Each step is idempotent, so a rerun after a stop gives the same table.
 Rows outside the slice are never written to it; they are counted and kept
@@ -168,7 +168,10 @@ def replace_slices(spark: SparkSession, incoming: DataFrame, table: str, schema:
     in_table = F.lit(False)
     for sl in slices:
         in_table = in_table | sl.condition(time_col, existing.columns)
-    deleted = existing.where(in_table).count()
+    # one row per slice partition that holds rows (bounded by the slices' days)
+    held = {(r["country_id"], r["city"], r["day"]): r["n"] for r in
+            existing.where(in_table).groupBy("country_id", "city", "day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    deleted = sum(held.values())
 
     staged_path = f"{staging}/incoming"
     with_day(conform_to_schema(incoming, schema), time_col).withColumn("_inside", inside) \
@@ -187,10 +190,8 @@ def replace_slices(spark: SparkSession, incoming: DataFrame, table: str, schema:
 
     filled = {(r["country_id"], r["city"], r["day"])
               for r in accepted.select("country_id", "city", "day").distinct().collect()}
-    for sl in slices:
-        for day in sl.days:
-            if (sl.country_id, sl.city, day) not in filled:
-                _empty_partition(spark, table, schema, sl.country_id, sl.city, day)
+    for country, city, day in sorted(set(held) - filled):
+        _empty_partition(spark, table, schema, country, city, day)
     report = LoadReport(deleted=deleted, added=counts["added"], rejected=counts["rejected"])
     write_report(spark, report, table, slices, f"{staging}/report")
     return report
@@ -212,13 +213,14 @@ def replace_slice(spark: SparkSession, incoming: DataFrame, table: str, schema:
 
 
 def delete_slice(spark: SparkSession, table: str, schema: T.StructType, sl: Slice) -> int:
-    """Remove one slice (every partition of its days); returns the rows removed."""
+    """Remove one slice (every partition of its days that holds rows); returns the rows removed."""
     existing = spark.table(table)
-    removed = existing.where(sl.condition("timestamp" if "timestamp" in existing.columns else "datetime",
-                                          existing.columns)).count()
-    for day in sl.days:
-        _empty_partition(spark, table, schema, sl.country_id, sl.city, day)
-    return removed
+    time_col = "timestamp" if "timestamp" in existing.columns else "datetime"
+    held = existing.where(sl.condition(time_col, existing.columns)).groupBy("day").agg(
+        F.count(F.lit(1)).alias("n")).collect()
+    for r in sorted(held, key=lambda r: r["day"]):
+        _empty_partition(spark, table, schema, sl.country_id, sl.city, r["day"])
+    return sum(r["n"] for r in held)
 
 
 def load_counts(existing: DataFrame, incoming: DataFrame, sl: Slice, time_col: str = "timestamp") -> DataFrame:
