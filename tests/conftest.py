@@ -13,7 +13,8 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16"))
+               .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tessera-warehouse-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
