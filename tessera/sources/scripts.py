@@ -14,6 +14,6 @@ def read_scripts(scripts: DataFrame) -> DataFrame:
 def read_script_files(spark: SparkSession, path: str) -> DataFrame:
     """Load script files as one row each, keyed by file path, text whole."""
     return (
-        spark.read.option("wholetext", True).text(path)
+        spark.read.text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("script_id"), F.col("value").alias("text"))
     )

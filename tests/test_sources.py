@@ -64,3 +64,25 @@ def test_unions(spark):
     c = spark.createDataFrame([(1, 2)], "x int, y int")
     d = spark.createDataFrame([(3,)], "y int")
     assert sorted(map(tuple, union_by_name([c, d]).collect()), key=str) == [(1, 2), (None, 3)]
+
+
+def test_script_files_are_read_whole(spark):
+    from tessera.sources.scripts import read_script_files
+
+    folder = tempfile.mkdtemp(prefix="run-scripts-", dir="/tmp")
+    texts = {"a.py": "spark.table('x')\n# COMMAND ----------\n" + "y" * 70000, "b.sql": "SELECT 1\n-- note\n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    got = {os.path.basename(r.script_id): r.text for r in read_script_files(spark, folder).collect()}
+    assert got == texts
+
+
+def test_show_tables_output_is_accepted(spark):
+    from tessera.sources.catalog import list_schemas, list_tables
+
+    listing = spark.createDataFrame([("sales", "t1", False), ("sales", "t2", False), ("", "tmp", True),
+                                     ("hr", "t3", False)], "namespace string, tableName string, isTemporary boolean")
+    assert sorted(r.table_schema for r in list_schemas(listing).collect()) == ["hr", "sales"]
+    assert sorted(tuple(r) for r in list_tables(listing, ["sales"]).collect()) == [("sales", "t1"), ("sales", "t2")]
+    assert list_tables(listing, []).count() == 0
