@@ -130,7 +130,8 @@ def dependency_cycles(edges: DataFrame) -> DataFrame:
     forward the smallest name reaching every node. A node whose label is its
     own name is the smallest name of its component (nothing smaller reaches
     it); walking backward from it, within the same label, finds the
-    component. Found components are removed and the rest is labelled again.
+    component. Found components are removed, the rest is trimmed again and
+    labelled again.
     A node with an edge to itself is a component on its own.
     """
     spark = edges.sparkSession
@@ -167,9 +168,10 @@ def dependency_cycles(edges: DataFrame) -> DataFrame:
         scc = member.where("in_scc").select("node", F.col("label").alias("component"))
         sizes = scc.groupBy("component").agg(F.count(F.lit(1)).alias("_size"))
         found.append(_checkpoint(scc.join(sizes.where(F.col("_size") > 1), "component").select("node", "component")))
-        nodes, left = _checkpoint_counting(nodes.join(scc, "node", "left_anti"), F.lit(True))
-        e = _checkpoint(e.join(scc.select(F.col("node").alias("src")), "src", "left_anti").join(
-            scc.select(F.col("node").alias("tgt")), "tgt", "left_anti"))
+        # nodes left between removed components may no longer be able to lie on a cycle
+        e = _trim_acyclic(_checkpoint(e.join(scc.select(F.col("node").alias("src")), "src", "left_anti").join(
+            scc.select(F.col("node").alias("tgt")), "tgt", "left_anti")))
+        nodes, left = _checkpoint_counting(e.select(F.col("src").alias("node")).distinct(), F.lit(True))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

@@ -161,3 +161,13 @@ def test_row_number_spans_tasks(spark):
     for g, items in by_group.items():
         items.sort()
         assert [rn for _, rn in items] == list(range(1, len(items) + 1))
+
+
+def test_cycles_joined_by_chains(spark):
+    # three small cycles linked by chains; smaller names sit upstream of larger components
+    pairs = [(10, 11), (11, 10), (11, 20), (20, 21), (21, 30), (30, 31), (31, 32), (32, 30), (32, 40), (40, 41),
+             (41, 50), (50, 51), (51, 50), (1, 10), (51, 60), (2, 31), (60, 61)]
+    df = spark.createDataFrame([(f"n{a:03d}", f"n{b:03d}") for a, b in pairs], "src string, tgt string")
+    got = {r.node: r.component for r in graph.dependency_cycles(df).collect()}
+    assert got == _brute_cycles(pairs)
+    assert set(got.values()) == {"n010", "n030", "n050"}
