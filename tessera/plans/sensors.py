@@ -94,9 +94,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_readings")
 
 
-def prepare_tables(spark: SparkSession, data_dir: str, job: str, import_raw: bool = True) -> SensorTables:
+def prepare_tables(spark: SparkSession, data_dir: str, job: str, import_raw: bool = True,
+                   folder: str | None = None) -> SensorTables:
     """Create a run's raw and hourly tables; the raw table starts as ``raw_readings``."""
-    folder = job_dir(spark, job)
+    folder = folder or job_dir(spark, job)
     tables = SensorTables(unique_table_name("raw"), unique_table_name("hourly"), folder)
     t.ensure_table(spark, tables.raw, RAW_SCHEMA, f"{folder}/raw")
     t.ensure_table(spark, tables.hourly, HOURLY_SCHEMA, f"{folder}/hourly")
@@ -259,28 +260,28 @@ def archive_readings(reports: DataFrame, files: DataFrame, config: RegionConfig,
     manifest = archive.archive_manifest(keys, config.begin, config.end, config.archive_base_url)
     status = checkpoint(_fetch_status(files, manifest))
     _refuse_failed_fetches(status)
-    ok = (F.col("status") == 200) & F.col("body").isNotNull()
     if folder is not None:
-        status.where(~ok | F.col("status").isNull()).select(
-            "url", "status", F.coalesce("error", F.lit("not fetched")).alias("error")
-        ).write.mode("overwrite").parquet(f"{folder}/skipped")
-    loaded = status.where(ok)
+        status.where(~_loaded() | F.col("status").isNull()).select(
+            "url", "status", _skip_reason().alias("error")).write.mode("overwrite").parquet(f"{folder}/skipped")
+    loaded = status.where(_loaded())
     if require_files and loaded.limit(1).count() == 0:
         raise NoFilesLoaded(f"no archive file loaded for {config.country_id}/{config.city} "
                             f"{config.begin}..{config.end}")
     return s.tag_region(archive.parse_archive_files(loaded), config.country_id, config.city)
 
 
-def load_raw(spark: SparkSession, reports: DataFrame, files: DataFrame, tables: SensorTables,
-             config: RegionConfig) -> t.LoadReport:
-    """Reload the config's slice of the raw table from the archive."""
-    folder = f"{tables.folder}/raw_load"
-    readings = archive_readings(reports, files, config, folder)
-    report = t.replace_slice(spark, readings, tables.raw, RAW_SCHEMA, config.slice, folder)
+def load_raw(spark: SparkSession, readings: DataFrame, tables: SensorTables, config: RegionConfig) -> t.LoadReport:
+    """Replace the config's slice of the raw table with archive readings."""
+    report = t.replace_slice(spark, readings, tables.raw, RAW_SCHEMA, config.slice, f"{tables.folder}/raw_load")
     log.info("raw slice %s: %s", config.slice, report)
     return report
 
 
+def _checked_readings(spark: SparkSession, data_dir: str, config: RegionConfig, folder: str) -> DataFrame:
+    """The load's readings; raises before any table is created when no file loads or a fetch failed."""
+    return archive_readings(_reports(spark, data_dir), _files(spark, data_dir), config, f"{folder}/raw_load")
+
+
 def rollup(spark: SparkSession, raw: DataFrame, tables: SensorTables, slices: list[t.Slice]) -> t.LoadReport:
     """Replace the slices of the hourly table with hourly means of the same raw slices."""
     inside = F.lit(False)
@@ -295,8 +296,10 @@ def rollup(spark: SparkSession, raw: DataFrame, tables: SensorTables, slices: li
 
 def load_raw_archive(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
     """Reload one slice of the raw table from the archive; returns the raw table afterwards."""
-    tables = prepare_tables(spark, data_dir, "load_raw_archive")
-    load_raw(spark, _reports(spark, data_dir), _files(spark, data_dir), tables, config)
+    folder = job_dir(spark, "load_raw_archive")
+    readings = _checked_readings(spark, data_dir, config, folder)
+    tables = prepare_tables(spark, data_dir, "load_raw_archive", folder=folder)
+    load_raw(spark, readings, tables, config)
     return t.table_rows(spark, tables.raw, RAW_SCHEMA)
 
 
@@ -310,11 +313,14 @@ def load_hourly(spark: SparkSession, data_dir: str, config: RegionConfig = Regio
 def sensor_region_run(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
     """Discover, reload the raw slice, roll it up; returns the slice's hourly rows.
 
-    A failed raw load raises before anything is written, so the rollup
-    never runs on a half-loaded slice.
+    A failed raw load (no file loads, or a fetch failed) raises before any
+    table is created or written, so the rollup never runs on a half-loaded
+    slice.
     """
-    tables = prepare_tables(spark, data_dir, "sensor_region_run")
-    load_raw(spark, _reports(spark, data_dir), _files(spark, data_dir), tables, config)
+    folder = job_dir(spark, "sensor_region_run")
+    readings = _checked_readings(spark, data_dir, config, folder)
+    tables = prepare_tables(spark, data_dir, "sensor_region_run", folder=folder)
+    load_raw(spark, readings, tables, config)
     rollup(spark, spark.table(tables.raw), tables, [config.slice])
     return t.scan_slice(t.table_rows(spark, tables.hourly, HOURLY_SCHEMA), config.slice, "datetime")
 
@@ -399,11 +405,12 @@ def load_all_areas(spark: SparkSession, data_dir: str, begin: str = "2024-01-01"
     ``<folder>/areas_without_files``.
     """
     areas = configured_areas(spark, data_dir)
-    tables = prepare_tables(spark, data_dir, "load_all_areas")
+    folder = job_dir(spark, "load_all_areas")
     configs = {a["area_id"]: RegionConfig(a["country_id"], a["city"], begin, end, a["lat_min"], a["lat_max"],
                                           a["lon_min"], a["lon_max"], value_type, positive_id) for a in areas}
     _, status = _area_fetches(spark, data_dir, areas, begin, end, value_type, positive_id)
     _refuse_failed_fetches(status)
+    tables = prepare_tables(spark, data_dir, "load_all_areas", folder=folder)
     folder = f"{tables.folder}/raw_load"
     status.where(~_loaded() | F.col("status").isNull()).select(
         "area_id", "url", "status", _skip_reason().alias("error")).write.mode("overwrite").parquet(f"{folder}/skipped")

@@ -249,3 +249,15 @@ def test_replacement_writes_its_report(spark):
     t.replace_slice(spark, _raw(spark, [_row("Krakow", 1, _ts(2024, 1, 1, 7))]), name, RAW_SCHEMA, sl, f"{folder}/r")
     r = spark.read.parquet(f"{folder}/r/report").first()
     assert (r.table, r.slices, r.deleted, r.added, r.rejected) == (name, "PL/Krakow 2024-01-01..2024-01-01", 1, 1, 0)
+
+
+def test_region_run_without_files_writes_nothing(spark, data_root):
+    import os
+
+    from tessera.plans.sensors import NoFilesLoaded, RegionConfig, sensor_region_run
+
+    before = {t.name for t in spark.catalog.listTables()}
+    empty_box = RegionConfig(lat_min=0.0, lat_max=0.1, lon_min=0.0, lon_max=0.1)
+    with pytest.raises(NoFilesLoaded):
+        sensor_region_run(spark, os.path.join(data_root, "sf0.001"), empty_box)
+    assert {t.name for t in spark.catalog.listTables()} == before
