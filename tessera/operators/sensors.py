@@ -70,18 +70,45 @@ def tag_region(readings: DataFrame, country: str, city: str) -> DataFrame:
     return readings.withColumns({"country_id": F.lit(country), "city": F.lit(city)})
 
 
-def area_of(areas: Sequence[dict], lat: Column, lon: Column) -> Column:
-    """Struct ``(country_id, city)`` of the first area (by ``area_id``) whose box holds the point.
+# Grid cell size, in degrees, for matching points to area boxes.
+AREA_CELL_DEGREES = 1.0
 
-    ``areas`` is the small configuration of load areas; it becomes a CASE
-    chain, so no join is needed.
+
+def grid_cell(value: Column) -> Column:
+    """The grid cell index of a coordinate."""
+    return F.floor(value / F.lit(AREA_CELL_DEGREES)).cast("int")
+
+
+def area_cells(areas: DataFrame) -> DataFrame:
+    """Each area once per grid cell its box covers (a box spans a handful of cells)."""
+    return (
+        areas.withColumn("cell_lat", F.explode(F.sequence(grid_cell(F.col("lat_min")), grid_cell(F.col("lat_max")))))
+        .withColumn("cell_lon", F.explode(F.sequence(grid_cell(F.col("lon_min")), grid_cell(F.col("lon_max")))))
+    )
+
+
+def first_area_by_box(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """``points`` with ``country_id`` and ``city`` of the first area (by ``area_id``) whose box holds them.
+
+    The lookup runs once per distinct coordinate pair (sensors sit still, so
+    there are few), as an equi-join on grid cells plus the exact box test;
+    the result is joined back on the coordinates. Points in no box, or with
+    a null coordinate, get nulls.
     """
-    out = F.lit(None).cast("struct<country_id:string,city:string>")
-    for a in sorted(areas, key=lambda r: r["area_id"], reverse=True):
-        inside = lat.between(a["lat_min"], a["lat_max"]) & lon.between(a["lon_min"], a["lon_max"])
-        out = F.when(inside, F.struct(F.lit(a["country_id"]).alias("country_id"),
-                                      F.lit(a["city"]).alias("city"))).otherwise(out)
-    return out
+    coords = points.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct().withColumns(
+        {"cell_lat": grid_cell(F.col("_lat")), "cell_lon": grid_cell(F.col("_lon"))})
+    inside = F.col("_lat").between(F.col("lat_min"), F.col("lat_max")) & F.col("_lon").between(
+        F.col("lon_min"), F.col("lon_max"))
+    first = (
+        coords.join(area_cells(areas.select("area_id", "country_id", "city", "lat_min", "lat_max", "lon_min",
+                                            "lon_max")), ["cell_lat", "cell_lon"])
+        .where(inside)
+        .groupBy("_lat", "_lon")
+        .agg(F.min_by(F.struct("country_id", "city"), F.col("area_id")).alias("_area"))
+        .select(F.col("_lat").alias(lat), F.col("_lon").alias(lon), "_area")
+    )
+    return points.join(first, [lat, lon], "left").withColumns(
+        {"country_id": F.col("_area.country_id"), "city": F.col("_area.city")}).drop("_area")
 
 
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import tables as t
 from tessera.plans.common import log
-from tessera.plans.sensors import CITY_HOURLY_MEAN_SQL, archive_readings_sql, configured_areas
+from tessera.plans.sensors import CITY_HOURLY_MEAN_SQL, archive_readings_sql
 from tessera.schemas import HOURLY_SCHEMA
-from tessera.session import job_dir, unique_table_name
+from tessera.session import job_dir, read_table, unique_table_name
 from tessera.streaming import read_parquet_stream
 from tessera.streaming.archive_ingest import ArchiveIngest
 from tessera.streaming.hourly import HourlyUpdater
@@ -29,7 +29,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, files_per_trigger:
     Failed fetches are listed under ``<folder>/failed_fetches``.
     """
     folder = job_dir(spark, "stream_archive_ingest")
-    ingest = ArchiveIngest(spark, folder, configured_areas(spark, data_dir))
+    ingest = ArchiveIngest(spark, folder, read_table(spark, data_dir, "city_areas"))
     source = read_parquet_stream(spark, data_dir, _schema(spark, data_dir, "archive_files"),
                                  "archive_files.parquet", files_per_trigger)
     ingest.start(source).awaitTermination()

@@ -6,7 +6,7 @@ Every micro-batch:
   so an exact repeat of a fetch row never loads twice),
 * parses the successful fetches into readings, keeping each reading's
   fetch identity (url, fetched_at, file_id),
-* stamps each reading with the configured area whose box holds it,
+* stamps each reading with the first configured area whose box holds it,
 * writes readings and the fetch log into folders keyed by batch id.
 
 Writes are overwrites of the batch's own folder, so a batch replayed after
@@ -20,13 +20,12 @@ fetch log when reading.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.sensors import area_of
+from tessera.operators.sensors import first_area_by_box
 from tessera.schemas import RAW_SCHEMA
 from tessera.sources import archive
 
@@ -36,11 +35,15 @@ IDENTITY = ("url", "fetched_at", "file_id")
 
 @dataclasses.dataclass
 class ArchiveIngest:
-    """Streaming ingest of archive fetches into a raw store under ``root``."""
+    """Streaming ingest of archive fetches into a raw store under ``root``.
+
+    ``areas`` is the area configuration (``area_id``, ``country_id``,
+    ``city`` and the box bounds) used to stamp readings.
+    """
 
     spark: SparkSession
     root: str
-    areas: Sequence[dict]
+    areas: DataFrame
 
     @property
     def readings_path(self) -> str:
@@ -61,9 +64,7 @@ class ArchiveIngest:
             _overwrite_partition(fetches, self.fetches_path)
             ok = batch.where((F.col("status") == 200) & F.col("body").isNotNull())
             readings = archive.parse_archive_files(ok, keep=("fetched_at", "file_id"))
-            region = area_of(self.areas, F.col("lat"), F.col("lon"))
-            tagged = readings.withColumn("_area", region).withColumns(
-                {"country_id": F.col("_area.country_id"), "city": F.col("_area.city")})
+            tagged = first_area_by_box(readings, self.areas)
             shaped = tagged.select(*IDENTITY, *[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
             _overwrite_partition(shaped.withColumn("batch_id", F.lit(batch_id)), self.readings_path)
         finally:

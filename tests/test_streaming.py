@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 
 from tessera.operators import sensors as s
 from tessera.operators import tables as t
-from tessera.plans.sensors import configured_areas
 from tessera.schemas import HOURLY_SCHEMA
 from tessera.session import job_dir, unique_table_name
 from tessera.streaming import read_parquet_stream
@@ -38,7 +37,7 @@ def _land(paths):
 
 def test_archive_ingest_restart_gives_same_rows(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
-    areas = configured_areas(spark, data)
+    areas = spark.read.parquet(f"{data}/city_areas.parquet")
     schema = spark.read.parquet(f"{data}/archive_files.parquet").schema
 
     once = _split(f"{data}/archive_files.parquet", 3)
@@ -60,7 +59,7 @@ def test_archive_ingest_restart_gives_same_rows(spark, data_root):
 
 def test_replayed_batch_does_not_double(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
-    ingest = ArchiveIngest(spark, job_dir(spark, "test_replay"), configured_areas(spark, data))
+    ingest = ArchiveIngest(spark, job_dir(spark, "test_replay"), spark.read.parquet(f"{data}/city_areas.parquet"))
     batch = spark.read.parquet(f"{data}/archive_files.parquet").dropDuplicates(["file_id"])
     ingest._write_batch(batch, 0)
     first = ingest.raw_readings().count()
