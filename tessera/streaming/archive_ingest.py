@@ -14,7 +14,8 @@ a stop replaces its earlier attempt instead of adding to it; together with
 the stream checkpoint this gives the same final rows whenever the job is
 stopped and restarted. A url fetched several times counts only its latest
 successful fetch: :meth:`ArchiveIngest.raw_readings` resolves that over the
-fetch log when reading.
+fetch log when reading, and :meth:`ArchiveIngest.publish` writes the
+resolved rows into the partitioned raw table.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions import utc_day
+from tessera.operators import tables as t
 from tessera.operators.sensors import first_area_by_box
 from tessera.schemas import RAW_SCHEMA
 from tessera.sources import archive
@@ -100,6 +103,18 @@ class ArchiveIngest:
         )
         return readings.join(latest, list(IDENTITY), "left_semi").select(*RAW_SCHEMA.fieldNames())
 
+    def publish(self, table: str) -> None:
+        """Write the resolved raw rows into a partitioned raw table (see ``tables.ensure_table``).
+
+        Only the country, city and day partitions that the ingested readings
+        fall in are replaced, so running it again after more batches simply
+        refreshes those partitions.
+        """
+        rows = self.raw_readings().withColumn("day", utc_day("timestamp"))
+        staged = f"{self.root}/publish"
+        rows.write.mode("overwrite").parquet(staged)
+        t.overwrite_partitions(self.spark, self.spark.read.parquet(staged), table, RAW_SCHEMA)
+
     def failed_fetches(self) -> DataFrame:
         """Urls whose latest fetch failed, with the error."""
         return archive.failed_fetches(self.fetch_log().drop("batch_id"))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from tessera.operators import sensors as s
 from tessera.operators import tables as t
-from tessera.schemas import HOURLY_SCHEMA
+from tessera.schemas import HOURLY_SCHEMA, RAW_SCHEMA
 from tessera.session import job_dir, unique_table_name
 from tessera.streaming import read_parquet_stream
 from tessera.streaming.archive_ingest import ArchiveIngest
@@ -84,3 +84,16 @@ def test_hourly_stream_matches_batch_means_with_late_rows(spark, data_root):
     got = spark_rows(t.table_rows(spark, table, HOURLY_SCHEMA))
     want = spark_rows(s.city_hourly_mean(raw))
     assert not diff(got, want)
+
+
+def test_published_raw_table_holds_the_resolved_rows(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    root = job_dir(spark, "test_publish")
+    ingest = ArchiveIngest(spark, root, spark.read.parquet(f"{data}/city_areas.parquet"))
+    schema = spark.read.parquet(f"{data}/archive_files.parquet").schema
+    ingest.start(read_parquet_stream(spark, data, schema, "archive_files.parquet")).awaitTermination()
+    table = unique_table_name("raw_published")
+    t.ensure_table(spark, table, RAW_SCHEMA, f"{root}/raw")
+    ingest.publish(table)
+    ingest.publish(table)  # publishing again replaces, never doubles
+    assert not diff(spark_rows(t.table_rows(spark, table, RAW_SCHEMA)), spark_rows(ingest.raw_readings()))
