@@ -24,9 +24,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 
 
 @pytest.mark.parametrize("job", [
-    air.all_cities_daily_report, air.rank_cities, air.read_city_feed, governance.copy_group_access.__wrapped__
-    if hasattr(governance.copy_group_access, "__wrapped__") else governance.grants_for_tables,
-    lineage.lineage_cache_report, lineage.corpus_dependency_edges, sensors.read_sensor_archive,
+    air.all_cities_daily_report, air.rank_cities, air.read_city_feed, governance.grants_for_tables,
+    governance.plan_owner_fix_from_grants, governance.plan_table_grants, lineage.lineage_cache_report, lineage.corpus_dependency_edges, sensors.read_sensor_archive,
     sensors.city_hourly_mean, sensors.network_mean, sensors.discover_sensors,
 ])
 def test_no_python_evaluation(spark, data_root, job):
