@@ -303,6 +303,19 @@ def load_raw_archive(spark: SparkSession, data_dir: str, config: RegionConfig =
     return t.table_rows(spark, tables.raw, RAW_SCHEMA)
 
 
+def load_report(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
+    """Reload one raw slice from the archive and return the report the reload wrote.
+
+    One row: the slice, rows deleted from it, archive readings added to it,
+    and readings rejected for lying outside it.
+    """
+    folder = job_dir(spark, "load_report")
+    readings = _checked_readings(spark, data_dir, config, folder)
+    tables = prepare_tables(spark, data_dir, "load_report", folder=folder)
+    load_raw(spark, readings, tables, config)
+    return spark.read.parquet(f"{folder}/raw_load/report").select("slices", "deleted", "added", "rejected")
+
+
 def load_hourly(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
     """Roll one raw slice up to hourly means in a fresh hourly table; returns that table."""
     tables = prepare_tables(spark, data_dir, "load_hourly", import_raw=False)
@@ -682,3 +695,5 @@ SELECT m.day, m.sensor_key, m.url, f.status,
   coalesce(f.error, CASE WHEN f.url IS NULL THEN 'not fetched' ELSE 'no body' END) AS error
 FROM ({ARCHIVE_MANIFEST_SQL}) m LEFT JOIN ({_LATEST_SQL}) f ON f.url = m.url
 WHERE f.url IS NULL OR NOT (f.status = 200 AND f.body IS NOT NULL)"""
+LOAD_REPORT_SQL = f"""
+SELECT 'PL/Krakow 2024-01-01..2024-01-02' AS slices, deleted, added, rejected FROM ({LOAD_COUNTS_SQL})"""

@@ -97,6 +97,7 @@ CASES = {
     "areas_without_files": (sensors.areas_without_files, sensors.AREAS_WITHOUT_FILES_SQL, False),
     "skipped_archive_files": (sensors.skipped_archive_files, sensors.SKIPPED_ARCHIVE_FILES_SQL, False),
     "load_all_areas": (sensors.load_all_areas, sensors.LOAD_ALL_AREAS_SQL, False),
+    "load_report": (sensors.load_report, sensors.LOAD_REPORT_SQL, False),
     "load_hourly": (sensors.load_hourly, sensors.LOAD_HOURLY_SQL, False),
     "sensor_region_run": (sensors.sensor_region_run, sensors.SENSOR_REGION_RUN_SQL, False),
     "sensor_day_summary": (sensors.sensor_day_summary, sensors.SENSOR_DAY_SUMMARY_SQL, False),
@@ -106,7 +107,7 @@ CASES = {
 }
 
 # Jobs that write tables or loop over graph rounds; checked at the smallest scale only.
-SLOW = {"load_raw_archive", "load_all_areas", "sensor_region_run", "delete_raw_slice", "stream_archive_ingest", "stream_hourly_means",
+SLOW = {"load_raw_archive", "load_report", "load_all_areas", "sensor_region_run", "delete_raw_slice", "stream_archive_ingest", "stream_hourly_means",
         "topological_generations", "layer_positions", "table_dependency_graph", "dependency_cycles"}
 
 
