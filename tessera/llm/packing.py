@@ -14,7 +14,6 @@ Only (id, length) rows take part in the packing; texts and tokens never move.
 
 from __future__ import annotations
 
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text import byte_texts, in_batches
-from tessera.llm.tokens import word_tokenizer
+from tessera.llm.tokens import vocabulary_path, word_tokenizer
 from tessera.session import checkpoint, read_table
 
 SEQUENCE_TOKENS = 4096
@@ -173,5 +172,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens: each piece's tokens, checksum, sequence and place."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, data_dir, "documents"), path)
+    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path())
