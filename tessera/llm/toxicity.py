@@ -3,9 +3,10 @@
 Each word has a log-odds weight: how much more often toxic documents use it
 than others. Counts are smoothed with a Dirichlet prior in the proportions of
 the whole corpus, so a rare word needs real evidence, and weights that chance
-could explain are zero. A word also has the weight of its stem, its first
-bytes, if that is larger: inflected and compound forms are too rare to learn
-one by one. Words without a weight cost a little. A linear scan then finds every maximal stretch of words with a positive total.
+could explain are zero. A word also has the weights of its stems, its first
+bytes, and the largest counts: inflected and compound forms are too rare to
+learn one by one. Words without a weight cost a little. A linear scan then
+finds every maximal stretch of words with a positive total.
 
 The best total of a clean text grows with the logarithm of its length, as
 extreme-value theory has it. A passage counts by how far it exceeds that, so
@@ -17,7 +18,7 @@ for a small corpus as for a huge one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import exp, log
 
@@ -26,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import alnum_words, byte_texts, in_batches, word_hashes
-from tessera.llm.training import fit_logistic, held_out, labelled_sample, sigmoid
+from tessera.llm.text import Memo, alnum_words, byte_texts, in_batches, word_hashes
+from tessera.llm.training import fit_logistic, held_out, labelled_sample
 from tessera.session import read_table
 
 #: Labelled documents that the weights are learned from at most.
@@ -38,7 +39,7 @@ PLACES = 1 << 18
 #: Documents' worth of prior, and standard deviations that a weight must stand out by.
 PRIOR_WEIGHT = 50.0
 CLEAR = 3.5
-STEM_BYTES = 6
+STEM_BYTES = (4, 6)
 #: What a word without a weight takes from a passage.
 GAP_COST = 0.1
 
@@ -48,8 +49,9 @@ def places(words: list[bytes]) -> np.ndarray:
     return (word_hashes(words) >> np.uint64(20)).astype(np.int64) & (PLACES - 1)
 
 
-def stems(words: list[bytes]) -> list[bytes]:
-    return [word[:STEM_BYTES] for word in words]
+def with_stems(words: set[bytes]) -> list[bytes]:
+    """``words`` and their stems, each once."""
+    return list(words.union(*({word[:size] for word in words} for size in STEM_BYTES)))
 
 
 def word_table(docs: DataFrame, label: str | None = None) -> dict[int, np.ndarray]:
@@ -61,8 +63,7 @@ def word_table(docs: DataFrame, label: str | None = None) -> dict[int, np.ndarra
             marks = batch.column(label).to_pylist() if label else [0] * batch.num_rows
             for mark, text in zip(marks, byte_texts(batch)):
                 total = totals.setdefault(mark, np.zeros(PLACES + 1, np.int64))
-                words = alnum_words(text)
-                total[np.unique(places(words + stems(words)))] += 1
+                total[np.unique(places(with_stems(set(alnum_words(text)))))] += 1
                 total[PLACES] += 1
         for mark, total in totals.items():
             used = np.flatnonzero(total)
@@ -120,9 +121,12 @@ class ToxicityModel:
     decay: float
     scale: np.ndarray
 
-    def passages(self, words: list[bytes]) -> list[tuple[int, int, float]]:
+    def weight(self, word: bytes) -> float:
+        return float(self.weights[places(with_stems({word}))].max())
+
+    def passages(self, words: list[bytes], weight: Callable[[bytes], float]) -> list[tuple[int, int, float]]:
         """``(first word, last word, evidence)`` of the segments that stand out in a text of this length."""
-        scores = np.maximum(self.weights[places(words)], self.weights[places(stems(words))])
+        scores = np.fromiter(map(weight, words), np.float64, len(words))
         at = np.flatnonzero(scores)
         if not len(at):
             return []
@@ -130,9 +134,6 @@ class ToxicityModel:
         found = ((a, b, self.decay * total - level) for a, b, total in best_segments(at.tolist(), scores[at].tolist()))
         return [segment for segment in found if segment[2] > 0]
 
-    def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return sigmoid(np.column_stack([np.log1p(evidence), np.ones(len(evidence))]) @ self.scale)
-
 
 def chance_decay(weights: np.ndarray, clean: np.ndarray) -> float:
     """The rate at which large totals die out in clean texts: the positive root of E[exp(rate * score)] = 1."""
@@ -177,10 +178,11 @@ def find_passages(docs: DataFrame, model: ToxicityModel, *more: str) -> DataFram
     fields = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("evidence", pa.float64())])
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = Memo(model.weight).__getitem__
         for batch in batches:
             schema = pa.schema([*(batch.schema.field(name) for name in ("doc_id", *more)),
                                 ("evidence", pa.float64()), ("passages", pa.list_(fields))])
-            found = (model.passages(alnum_words(text)) for text in byte_texts(batch))
+            found = (model.passages(alnum_words(text), weight) for text in byte_texts(batch))
             rows = zip(*(batch.column(name).to_pylist() for name in ("doc_id", *more)), found)
             yield from in_batches(((*row[:-1], sum(p[2] for p in row[-1]),
                                     [dict(zip(("first_word", "last_word", "evidence"), p)) for p in row[-1]])
