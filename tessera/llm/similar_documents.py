@@ -1,23 +1,24 @@
 """Groups of near copies: documents whose word triples overlap by 90 % or more.
 
 A document's set holds hashes of its distinct three-word shingles. Documents
-with equal sets are one set from then on. Two sets can only reach the wanted
-overlap if they share one of a few shingles that come first in an agreed
-order; taking rare shingles first keeps the groups under one shingle small.
-How rare a shingle is comes from counts over all documents in a table of fixed
-size.
-
-Sets that share such a shingle meet in one block. There they form a tree whose
-nodes hold the combined bitmap of their sets' shingles and the range of their
-sizes. Two nodes are opened together only if some pair below them could
-overlap enough, and if they aren't linked already; what remains is compared
-exactly. Large blocks are split, and each pair of parts is compared.
+with equal sets are one set from then on. Similar sets differ in few shingles:
+at 90 % overlap, in about a tenth of their size. So each set is cut by hash
+into more parts than there can be differences, and two similar sets must agree
+on one whole part at least. Sets that agree on a part are nearly always copies.
+
+Sets that share a part meet in one block. There they form a tree whose nodes
+hold the combined bitmap of their sets' shingles and the range of their sizes.
+Two nodes are opened together only if some pair below them could overlap
+enough, and if they aren't linked already; what remains is compared exactly.
+Large blocks are split, and each pair of pieces is compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +27,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.text import byte_texts, in_batches, rolling_hashes, word_hashes
+from tessera.llm.text import byte_texts, in_batches, mix, rolling_hashes, word_hashes
 from tessera.session import checkpoint, read_table
 
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 90
-#: Places in the table of shingle counts: 256 KB whatever the number of documents.
-COUNT_PLACES = 1 << 16
-#: A part of a block holds at most about this many sets and shingles (8 bytes each).
-PART_SETS = 1_000
-PART_SHINGLES = 2_000_000
+#: A piece of a block holds at most about this many sets and shingles (8 bytes each).
+PIECE_SETS = 1_000
+PIECE_SHINGLES = 2_000_000
 LEAF_SETS = 32
+#: Sets are cut alike within a size class, whose largest set is this many times its smallest.
+SIZE_STEP = 1.5
+#: Parts beyond those that differences could spoil, to make up for empty ones.
+SPARE_PARTS = 2
 
 
 def shingles(text: bytes, length: int = SHINGLE_WORDS) -> np.ndarray:
@@ -55,66 +58,66 @@ def _set_id(found: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(found.tobytes()) - (1 << 63)
 
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How many documents hold shingles of each place of the count table."""
+@cache
+def _class_edges(size_class: int, percent: int) -> np.ndarray:
+    """Where the parts of a size class begin in the range of all hashes."""
+    largest = int(SIZE_STEP ** (size_class + 1)) + 1
+    # Sets A and B with |A and B| >= t |A or B| differ in (1 - t) / (1 + t) (|A| + |B|) shingles at most.
+    parts = (100 - percent) * 2 * largest // (100 + percent) + 1 + SPARE_PARTS
+    return np.array([(i << 64) // parts - (1 << 63) for i in range(parts)], np.int64)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_PLACES, np.int64)
-        for batch in batches:
-            for _, found in _sets(batch):
-                np.add.at(total, found & (COUNT_PLACES - 1), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
-
-    rows = docs.select("doc_id", "text").mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n"))
-    counts = np.zeros(COUNT_PLACES, np.int64)
-    for place, n in rows.collect():
-        counts[place] = n
-    return counts
 
+def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set's parts; any set that is similar enough has one of them too.
 
-def first_shingles(found: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles of a set of which any set that is similar enough shares at least one."""
-    n = len(found)
-    order = np.lexsort((found, counts[found & (COUNT_PLACES - 1)]))
-    return found[order[: n - -(-percent * n // 100) + 1]]
+    A set is cut as its own size class is, and as the next one is if a similar
+    set could belong there. Empty parts have no key, unless a set has more of
+    them than there are spare parts.
+    """
+    size = len(found)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found.view(np.uint64)))])
+    keys = []
+    for size_class in {int(log(n) / log(SIZE_STEP) + 1e-9) for n in (size, max(size * 100 // percent, size))}:
+        ends = np.append(np.searchsorted(found, _class_edges(size_class, percent)), size)
+        content = mix(np.diff(sums[ends]) + mix(np.arange(len(ends) - 1, dtype=np.uint64) + np.uint64(size_class << 32)))
+        filled = np.diff(ends) > 0
+        keys.append(content if (~filled).sum() > SPARE_PARTS else content[filled])
+    return np.concatenate(keys).view(np.int64)
 
 
-def signatures(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, firsts`` of each row; ``set_id`` is null without words."""
+def signatures(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, n_shingles, set_id, parts`` of each row; ``set_id`` is null without words."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             schema = pa.schema([batch.schema.field("doc_id"), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
-                                ("firsts", pa.list_(pa.int64()))])
+                                ("parts", pa.list_(pa.int64()))])
             yield from in_batches(
-                ((doc, len(found), _set_id(found), first_shingles(found, counts, percent)) if len(found)
+                ((doc, len(found), _set_id(found), part_keys(found, percent)) if len(found)
                  else (doc, 0, None, None) for doc, found in _sets(batch)), schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        signed, f"doc_id {kind}, n_shingles long, set_id long, firsts array<long>")
+        signed, f"doc_id {kind}, n_shingles long, set_id long, parts array<long>")
 
 
 def shared_blocks(signed: DataFrame) -> DataFrame:
-    """``block, set_id`` for sets that share a first shingle with another set.
+    """``block, set_id`` for sets that share a part with another set.
 
-    A shingle's block is named by the smallest of its sets, so that the many
-    shingles which the same sets share lead to one block. Blocks over the
-    part limits are split in parts by set, with a block for each pair of parts.
+    A part's block is named by the smallest of its sets, so that the many
+    parts which the same sets share lead to one block. Blocks over the limits
+    are split in pieces by set, with a block for each pair of pieces.
     """
-    sets = signed.where("set_id is not null")
-    firsts = sets.select("set_id", "n_shingles", F.explode("firsts").alias("shingle"))
-    leads = (firsts.groupBy("shingle").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last"))
-             .where("lead < last").select("shingle", "lead"))
-    members = firsts.join(leads, "shingle").groupBy("lead", "set_id").agg(F.first("n_shingles").alias("n"))
-    members = checkpoint(members)
-    parts = F.greatest(F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum("n") / PART_SHINGLES)).cast("long")
-    parted = members.join(members.groupBy("lead").agg(parts.alias("parts")), "lead")
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    parts = signed.where("set_id is not null").select("set_id", "n_shingles", F.explode("parts").alias("part"))
+    leads = (parts.groupBy("part").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last"))
+             .where("lead < last").select("part", "lead"))
+    members = checkpoint(parts.join(leads, "part").groupBy("lead", "set_id").agg(F.first("n_shingles").alias("n")))
+    pieces = F.greatest(F.ceil(F.count("*") / PIECE_SETS), F.ceil(F.sum("n") / PIECE_SHINGLES)).cast("long")
+    split = members.join(members.groupBy("lead").agg(pieces.alias("pieces")), "lead")
+    own = F.pmod(F.xxhash64("set_id"), F.col("pieces"))
+    other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     pair = F.xxhash64("lead", F.least("own", "other"), F.greatest("own", "other"))
-    return parted.select("set_id", "lead", own.alias("own"), other.alias("other")).select(pair.alias("block"), "set_id")
+    return split.select("set_id", "lead", own.alias("own"), other.alias("other")).select(pair.alias("block"), "set_id")
 
 
 class Node:
@@ -217,7 +220,7 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
     link with nothing. A row without an id gets the component of its text, or
     null if no row with an id is linked to it.
     """
-    signed = checkpoint(signatures(docs, shingle_counts(docs), percent))
+    signed = checkpoint(signatures(docs, percent))
     roots = connected_components(similar_sets(docs, signed, percent))
     sets = (signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
             .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
