@@ -70,6 +70,10 @@ def parse_archive_time(text: Column | str) -> Column:
     )
 
 
+# A date, a time of day and perhaps an offset; Spark's own cast would also take a bare year or date.
+LOCAL_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+
 def parse_local_time(text: Column | str) -> Column:
     """ISO local date-time text to wall-clock time, the offset dropped, not applied.
 
@@ -80,7 +84,7 @@ def parse_local_time(text: Column | str) -> Column:
     wall = t.cast("timestamp_ntz")
     return (
         F.when(t.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(wall.isNotNull(), wall)
+        .when(t.rlike(LOCAL_TIME_TEXT), wall)
         .otherwise(F.raise_error(F.concat(F.lit("not an ISO date-time: '"), t, F.lit("'"))).cast("timestamp_ntz"))
     )
 

@@ -38,17 +38,11 @@ def row_number_by(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequ
     w = Window.partitionBy(*partition_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *partition_cols, "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    joined = ordered.join(F.broadcast(offsets), ["_pid", *partition_cols]) if _small(offsets) else \
-        ordered.join(offsets, ["_pid", *partition_cols])
+    joined = ordered.join(offsets, ["_pid", *partition_cols])
     return joined.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")).drop(
         "_pid", "_mid", "_first", "_offset")
 
 
-def _small(df: DataFrame, limit: int = 100_000) -> bool:
-    """True when ``df`` has at most ``limit`` rows (checked, not assumed)."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def _checkpoint_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Checkpoint ``df`` and count its rows meeting ``condition`` in the same job."""
     obs = Observation()

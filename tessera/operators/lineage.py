@@ -26,6 +26,9 @@ CREATE_TEMP_VIEW = r"""createOrReplaceTempView\s*\(\s*f?['"]([^'"]+)['"]\s*\)"""
 # Reads: the token after FROM or JOIN, and the quoted argument of spark.table.
 FROM_TOKEN = r"FROM\s+([^\s;]+)"
 JOIN_TOKEN = r"JOIN\s+([^\s;]+)"
+# Python import statements, and what may trail a name in code.
+IMPORT_LINE = r"(?m)^[^\S\r\n]*(?:import\b|from[^\S\r\n]+\S+[^\S\r\n]+import\b).*$"
+TOKEN_END = r"""['",)]+$"""
 TABLE_CALL = r"""spark\.table\s*\(\s*f?['"]([^'"]+)['"]\s*\)"""
 
 # First argument of a unionByName call, up to the first comma.
@@ -58,13 +61,21 @@ def union_reads(block: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(args, lambda a: _all(a, TABLE_CALL))))
 
 
-def read_set(block: Column) -> Column:
+def read_set(block: Column, clean: bool = False) -> Column:
     """Distinct names a block reads.
 
+    With ``clean``, import lines give no FROM or JOIN names, and those names
+    lose the quotes, commas and closing brackets at their end.
+
     FROM / JOIN tokens and spark.table names holding '(' are dropped, then
     the union-call names are added (those may hold '(').
     """
-    candidates = F.concat(_all(block, FROM_TOKEN), _all(block, JOIN_TOKEN), _all(block, TABLE_CALL))
+    text = F.regexp_replace(block, IMPORT_LINE, "") if clean else block
+    tokens = F.concat(_all(text, FROM_TOKEN), _all(text, JOIN_TOKEN))
+    if clean:
+        plain = F.filter(tokens, lambda t: ~t.contains("("))
+        tokens = F.filter(F.transform(plain, lambda t: F.regexp_replace(t, TOKEN_END, "")), lambda t: t != "")
+    candidates = F.concat(tokens, _all(block, TABLE_CALL))
     plain = F.filter(candidates, lambda t: ~t.contains("("))
     return F.array_distinct(F.concat(plain, union_reads(block)))
 
@@ -84,9 +95,9 @@ def extract_writes(blocks: DataFrame, with_kind: bool = False) -> DataFrame:
     return out if with_kind else out.drop("kind")
 
 
-def extract_reads(blocks: DataFrame) -> DataFrame:
-    """One row per distinct name each block reads."""
-    return blocks.select("script_id", "block_no", F.explode(read_set(F.col("block"))).alias("source"))
+def extract_reads(blocks: DataFrame, clean: bool = False) -> DataFrame:
+    """One row per distinct name each block reads; see :func:`read_set` for ``clean``."""
+    return blocks.select("script_id", "block_no", F.explode(read_set(F.col("block"), clean)).alias("source"))
 
 
 def extract_union_reads(blocks: DataFrame) -> DataFrame:

@@ -10,16 +10,9 @@ from pyspark.sql import functions as F
 from tessera.functions import calendar_parts, city_from_location, without_nan
 
 
-# Most pollutant names a wide table discovers from the data.
-MAX_PARAMETERS = 1_000
-
-
 def _discover_parameters(values: DataFrame) -> list[str]:
-    """Sorted distinct ``parameter`` names of ``values`` (checked to be a small set)."""
-    rows = values.select("parameter").distinct().limit(MAX_PARAMETERS + 1).collect()
-    if len(rows) > MAX_PARAMETERS:
-        raise ValueError(f"more than {MAX_PARAMETERS} pollutants; pass the parameter list instead")
-    return sorted(r[0] for r in rows)
+    """Sorted distinct ``parameter`` names of ``values``: the column names of a wide table."""
+    return sorted(r[0] for r in values.select("parameter").distinct().collect())
 
 
 def flatten_measurements(measurements: DataFrame) -> DataFrame:
@@ -88,12 +81,10 @@ def wide_means(calendar: DataFrame, period: str, parameters: Sequence[str] | Non
     if not wanted:
         return kept.select(period, "city").where(F.lit(False))
     value = without_nan("value")
-    wide = kept.where(F.col("parameter").isin(wanted)).groupBy(period, "city").agg(
+    # Rows without a value are dropped first, so no column has to be looked up by a name that may hold
+    # dots or differ from another in case only.
+    return kept.where(F.col("parameter").isin(wanted) & value.isNotNull()).groupBy(period, "city").agg(
         *[F.avg(F.when(F.col("parameter") == p, value)).alias(p) for p in wanted])
-    any_value = F.lit(False)
-    for p in wanted:
-        any_value = any_value | F.col(p).isNotNull()
-    return wide.where(any_value)
 
 
 def monthly_pivot(monthly: DataFrame, parameters: Sequence[str] | None = None) -> DataFrame:
@@ -106,11 +97,13 @@ def daily_pivot(daily: DataFrame, parameters: Sequence[str] | None = None) -> Da
 
 def city_series(wide: DataFrame, city: str, parameter: str) -> DataFrame:
     """One city's daily values of ``parameter`` and of pm10, ordered by date."""
-    value = F.col(parameter) if parameter in wide.columns else F.lit(None).cast("double")
-    pm10 = F.col("pm10") if "pm10" in wide.columns else F.lit(None).cast("double")
+    names = wide.columns
+    numbered = wide.toDF(*(f"c{i}" for i in range(len(names))))
+    column = lambda name: F.col(f"c{names.index(name)}") if name in names else F.lit(None).cast("double")
+    value, pm10 = column(parameter), column("pm10")
     return (
-        wide.where(F.col("city") == city)
-        .select("date", value.cast("double").alias("value"), pm10.cast("double").alias("pm10"))
+        numbered.where(column("city") == city)
+        .select(column("date").alias("date"), value.cast("double").alias("value"), pm10.cast("double").alias("pm10"))
         .orderBy("date")
     )
 

@@ -24,16 +24,14 @@ def cast_numeric(entries: DataFrame, cols: Sequence[str] = ("latitude", "longitu
 
 
 def require_numbers(df: DataFrame, cols: Sequence[str] = ("latitude", "longitude", "value")) -> DataFrame:
-    """Keep every row, but make the strict reading of ``cols`` part of the plan.
+    """``df`` itself, once every value of ``cols`` has been read as a number.
 
-    A strict cast whose result is not used later would be pruned by the
-    optimizer, and bad text would pass unnoticed. This always-true guard
-    uses each value, so text that is not a number fails the job.
+    Filters run before strict casts where the optimizer sees fit, so bad text
+    in rows that a later step drops would pass unnoticed. One aggregation over
+    all rows reads every value first; text that is not a number fails it.
     """
-    guard = F.lit(True)
-    for c in cols:
-        guard = guard & (F.coalesce(F.col(c), F.lit(0.0)) >= F.lit(float("-inf")))
-    return df.where(guard)
+    df.agg(*[F.max(c) for c in cols]).collect()
+    return df
 
 
 def filter_bbox(df: DataFrame, lat_min: float, lat_max: float, lon_min: float, lon_max: float,

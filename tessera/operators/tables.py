@@ -155,7 +155,7 @@ def replace_slices(spark: SparkSession, incoming: DataFrame, table: str, schema:
                    slices: list[Slice], staging: str, time_col: str = "timestamp") -> LoadReport:
     """Replace several slices of a table with the incoming rows that fall inside them.
 
-    Incoming rows outside every slice are rejected and kept under
+    Incoming rows outside every slice, or without a time, are rejected and kept under
     ``<staging>/rejected``. Returns the counts removed, added and rejected,
     which are also written to ``<staging>/report``.
     """
@@ -174,7 +174,7 @@ def replace_slices(spark: SparkSession, incoming: DataFrame, table: str, schema:
     deleted = sum(held.values())
 
     staged_path = f"{staging}/incoming"
-    with_day(conform_to_schema(incoming, schema), time_col).withColumn("_inside", inside) \
+    with_day(conform_to_schema(incoming, schema), time_col).withColumn("_inside", F.coalesce(inside, F.lit(False))) \
         .write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     counts = staged.groupBy().agg(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tessera import functions as fn
 from tessera.operators import measurements as m
-from tessera.plans.common import report_means
 from tessera.session import read_table
 from tessera.sources import api
 
@@ -66,28 +65,22 @@ def parse_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean value per pollutant, local month and city."""
-    return report_means(m.monthly_mean(_calendar(spark, data_dir)), ["value"])
+    return m.monthly_mean(_calendar(spark, data_dir))
 
 
 def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean value per pollutant, local date and city."""
-    return report_means(m.daily_mean(_calendar(spark, data_dir)), ["value"])
-
-
-def _pollutant_cols(df: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [c for c in df.columns if c not in keys]
+    return m.daily_mean(_calendar(spark, data_dir))
 
 
 def monthly_pivot(spark: SparkSession, data_dir: str, parameters: Sequence[str] | None = None) -> DataFrame:
     """Monthly means as a wide table: a row per month and city, a column per pollutant."""
-    wide = m.wide_means(_calendar(spark, data_dir), "date_year_month", parameters)
-    return report_means(wide, _pollutant_cols(wide, ["date_year_month", "city"]))
+    return m.wide_means(_calendar(spark, data_dir), "date_year_month", parameters)
 
 
 def daily_pivot(spark: SparkSession, data_dir: str, parameters: Sequence[str] | None = None) -> DataFrame:
     """Daily means as a wide table: a row per local date and city, a column per pollutant."""
-    wide = m.wide_means(_calendar(spark, data_dir), "date", parameters)
-    return report_means(wide, _pollutant_cols(wide, ["date", "city"]))
+    return m.wide_means(_calendar(spark, data_dir), "date", parameters)
 
 
 def all_cities_daily_report(spark: SparkSession, data_dir: str,
@@ -99,7 +92,7 @@ def all_cities_daily_report(spark: SparkSession, data_dir: str,
 def city_series(spark: SparkSession, data_dir: str, city: str = "Warszawa", parameter: str = "no2") -> DataFrame:
     """One city's daily values of a pollutant and of pm10, ordered by date."""
     wide = m.wide_means(_calendar(spark, data_dir), "date")
-    return report_means(m.city_series(wide, city, parameter), ["value", "pm10"]).orderBy("date")
+    return m.city_series(wide, city, parameter).orderBy("date")
 
 
 def city_air_report(spark: SparkSession, data_dir: str, city: str = "Krakow", parameter: str = "pm25") -> DataFrame:
@@ -172,13 +165,13 @@ FROM (SELECT DISTINCT m.date.local AS text FROM ({_MEASUREMENTS_SQL}))"""
 
 def _mean_sql(period: str) -> str:
     return f"""
-SELECT parameter, {period}, city, round(avg(value) + 1e-9, 6) AS value FROM ({CALENDAR_PARTS_SQL})
+SELECT parameter, {period}, city, avg(value) AS value FROM ({CALENDAR_PARTS_SQL})
 WHERE parameter IS NOT NULL AND {period} IS NOT NULL AND city IS NOT NULL
 GROUP BY parameter, {period}, city"""
 
 
 def _pivot_sql(period: str, parameters: Sequence[str]) -> str:
-    cols = ", ".join(f"round(avg(value) FILTER (WHERE parameter = '{p}') + 1e-9, 6) AS {p}" for p in parameters)
+    cols = ", ".join(f"avg(value) FILTER (WHERE parameter = '{p}') AS {p}" for p in parameters)
     listed = ", ".join(f"'{p}'" for p in parameters)
     return f"""
 SELECT {period}, city, {cols} FROM ({CALENDAR_PARTS_SQL})

@@ -3,20 +3,5 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 log = logging.getLogger("tessera")
-
-# Reported means carry six decimals. The tiny nudge keeps values that sit
-# exactly between two six-decimal numbers from rounding differently when
-# another engine sums the same values in another order.
-REPORT_DECIMALS = 6
-TIE_NUDGE = 1e-9
-
-
-def report_means(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Round DOUBLE mean columns for reporting; other columns are untouched."""
-    return df.withColumns({c: F.round(F.col(c) + F.lit(TIE_NUDGE), REPORT_DECIMALS) for c in cols})

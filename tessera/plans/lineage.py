@@ -39,6 +39,11 @@ def extract_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.extract_reads(_blocks(spark, data_dir))
 
 
+def extract_reads_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct names each block reads, without import lines and trailing punctuation."""
+    return ln.extract_reads(_blocks(spark, data_dir), clean=True)
+
+
 def extract_union_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table reads inside the first argument of union-by-name calls, per block."""
     return ln.extract_union_reads(_blocks(spark, data_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions import as_date, hour_bucket, sensor_key
 from tessera.operators import sensors as s
 from tessera.operators import tables as t
-from tessera.plans.common import log, report_means
+from tessera.plans.common import log
 from tessera.schemas import HOURLY_SCHEMA, RAW_SCHEMA
 from tessera.session import checkpoint, job_dir, read_table, unique_table_name
 from tessera.sources import archive
@@ -134,7 +134,7 @@ def cast_numeric(spark: SparkSession, data_dir: str, strict: bool = True) -> Dat
 
 def filter_bbox(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
     """Typed snapshot entries inside the configured box, edges included."""
-    return s.filter_bbox(cast_numeric(spark, data_dir), config.lat_min, config.lat_max, config.lon_min, config.lon_max)
+    return s.filter_bbox(s.require_numbers(cast_numeric(spark, data_dir)), config.lat_min, config.lat_max, config.lon_min, config.lon_max)
 
 
 def filter_sensors(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
@@ -216,7 +216,7 @@ def hour_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of every numeric reading column per sensor and UTC hour."""
     means = s.sensor_hourly_mean(_raw(spark, data_dir))
-    return report_means(means, list(s.MEAN_COLUMNS)).select("sensor_id", "datetime", *s.MEAN_COLUMNS)
+    return means.select("sensor_id", "datetime", *s.MEAN_COLUMNS)
 
 
 def city_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,13 +227,13 @@ def city_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_period_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the plain mean of its hourly P1 and P2 means."""
     per_sensor = s.sensor_period_mean(s.sensor_hourly_mean(_raw(spark, data_dir)))
-    return report_means(per_sensor, ["p1", "p2"])
+    return per_sensor
 
 
 def network_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One network-wide level: the plain mean of per-sensor means."""
     level = s.network_mean(s.sensor_period_mean(s.sensor_hourly_mean(_raw(spark, data_dir))))
-    return report_means(level, ["p1", "p2"])
+    return level
 
 
 # ---------------------------------------------------------------- archive loads
@@ -352,16 +352,9 @@ def load_counts(spark: SparkSession, data_dir: str, config: RegionConfig = Regio
     return t.load_counts(_raw(spark, data_dir), readings, config.slice)
 
 
-MAX_AREAS = 10_000
-
-
 def configured_areas(spark: SparkSession, data_dir: str) -> list[dict]:
-    """The load areas of ``city_areas`` (a small configuration table; its size is checked)."""
-    areas = read_table(spark, data_dir, "city_areas")
-    rows = areas.limit(MAX_AREAS + 1).collect()
-    if len(rows) > MAX_AREAS:
-        raise ValueError(f"more than {MAX_AREAS} configured areas")
-    return [r.asDict() for r in rows]
+    """The load areas of the configuration table ``city_areas``."""
+    return [r.asDict() for r in read_table(spark, data_dir, "city_areas").collect()]
 
 
 def _area_frame(spark: SparkSession, areas: list[dict]) -> DataFrame:
@@ -378,8 +371,7 @@ def area_sensor_keys(reports: DataFrame, area_df: DataFrame, value_type: str, po
     Boxes are matched with an equi-join on grid cells (each area lists the
     cells its box covers, each point has one cell) followed by the exact
     box test, so the work grows with points times matching areas rather
-    than points times all areas. ``area_df`` is the small, size-checked area
-    configuration and is broadcast. A sensor inside two boxes belongs to both.
+    than points times all areas. A sensor inside two boxes belongs to both.
     """
     typed = s.require_numbers(s.cast_numeric(flatten(reports)))
     chosen = typed.where((F.col("value_type") == value_type) & (F.col("exact_location") == 0)
@@ -389,7 +381,7 @@ def area_sensor_keys(reports: DataFrame, area_df: DataFrame, value_type: str, po
     cells = s.area_cells(area_df)
     in_area = (F.col("country") == F.col("area_country")) & F.col("latitude").between(
         F.col("lat_min"), F.col("lat_max")) & F.col("longitude").between(F.col("lon_min"), F.col("lon_max"))
-    return points.join(F.broadcast(cells), ["cell_lat", "cell_lon"]).where(in_area).select(
+    return points.join(cells, ["cell_lat", "cell_lon"]).where(in_area).select(
         "area_id", F.col("area_country").alias("country_id"), F.col("area_city").alias("city"),
         sensor_key("sensor_type_name", "sensor_id").alias("sensor_key"),
     ).distinct()
@@ -419,8 +411,8 @@ def load_all_areas(spark: SparkSession, data_dir: str, begin: str = "2024-01-01"
 
     Discovery, fetch selection, parsing and both table writes each run once
     for all areas. A sensor inside two boxes is loaded for both. Areas that
-    load no file keep their slices as they were and are listed under
-    ``<folder>/areas_without_files``.
+    load no file keep their raw slices as they were, which are rolled up like
+    all others; they are listed under ``<folder>/areas_without_files``.
     """
     areas = configured_areas(spark, data_dir)
     folder = job_dir(spark, "load_all_areas")
@@ -443,7 +435,7 @@ def load_all_areas(spark: SparkSession, data_dir: str, begin: str = "2024-01-01"
     slices = [configs[i].slice for i in sorted(loaded_areas)]
     readings = archive.parse_archive_files(loaded, keep=("country_id", "city"))
     t.replace_slices(spark, readings, tables.raw, RAW_SCHEMA, slices, folder)
-    rollup(spark, spark.table(tables.raw), tables, slices)
+    rollup(spark, spark.table(tables.raw), tables, [c.slice for c in configs.values()])
     return t.table_rows(spark, tables.hourly, HOURLY_SCHEMA)
 
 
@@ -490,7 +482,7 @@ def sensor_day_summary(spark: SparkSession, data_dir: str, day: str = "2024-01-1
                                 require_files=False)
     hourly = s.sensor_hourly_mean(readings, cols=("p1", "p2"))
     level = s.network_mean(s.sensor_period_mean(hourly)).select("p1", "p2")
-    return report_means(level, ["p1", "p2"])
+    return level
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -617,16 +609,16 @@ FROM ({_hourly_sql(source, 'country_id, city, sensor_id')})"""
 
 
 SENSOR_HOURLY_MEAN_SQL = f"""
-SELECT sensor_id, datetime, round(location + 1e-9, 6) AS location, round(lat + 1e-9, 6) AS lat,
-  round(lon + 1e-9, 6) AS lon, round(p1 + 1e-9, 6) AS p1, round(p2 + 1e-9, 6) AS p2
+SELECT sensor_id, datetime, location, lat,
+  lon, p1, p2
 FROM ({_hourly_sql('SELECT * FROM raw_readings', 'sensor_id')})"""
 CITY_HOURLY_MEAN_SQL = _city_hourly_sql("SELECT * FROM raw_readings")
 _PERIOD_SQL = f"""
 SELECT sensor_id, count(*) AS hours, avg(p1) AS p1, avg(p2) AS p2
 FROM ({_hourly_sql('SELECT * FROM raw_readings', 'sensor_id')}) GROUP BY sensor_id"""
-SENSOR_PERIOD_MEAN_SQL = (f"SELECT sensor_id, hours, round(p1 + 1e-9, 6) AS p1, round(p2 + 1e-9, 6) AS p2 "
+SENSOR_PERIOD_MEAN_SQL = (f"SELECT sensor_id, hours, p1, p2 "
                           f"FROM ({_PERIOD_SQL})")
-NETWORK_MEAN_SQL = (f"SELECT count(*) AS sensors, round(avg(p1) + 1e-9, 6) AS p1, round(avg(p2) + 1e-9, 6) AS p2 "
+NETWORK_MEAN_SQL = (f"SELECT count(*) AS sensors, avg(p1) AS p1, avg(p2) AS p2 "
                     f"FROM ({_PERIOD_SQL})")
 
 
@@ -650,7 +642,7 @@ LOAD_HOURLY_SQL = _city_hourly_sql(SCAN_SLICE_SQL)
 SENSOR_REGION_RUN_SQL = _city_hourly_sql(f"SELECT {_RAW_COLUMNS_SQL} FROM ({_LOADED_SQL}) WHERE {_SLICE_SQL}")
 _DAY_LOADED_SQL = _loaded_sql(_discover_sql("P2", False), "2024-01-10", "2024-01-10", "PL", "Krakow")
 SENSOR_DAY_SUMMARY_SQL = f"""
-SELECT round(avg(p1) + 1e-9, 6) AS p1, round(avg(p2) + 1e-9, 6) AS p2 FROM (
+SELECT avg(p1) AS p1, avg(p2) AS p2 FROM (
   SELECT sensor_id, avg(p1) AS p1, avg(p2) AS p2 FROM ({_hourly_sql(_DAY_LOADED_SQL, 'sensor_id')})
   GROUP BY sensor_id)"""
 
@@ -682,7 +674,7 @@ raw_after AS (
     AND r.timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00')
 SELECT * FROM raw_after r WHERE r.timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
   AND r.timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00'
-  AND EXISTS (SELECT 1 FROM loaded l WHERE l.country_id = r.country_id AND l.city = r.city)"""
+  AND EXISTS (SELECT 1 FROM city_areas l WHERE l.country_id = r.country_id AND l.city = r.city)"""
 LOAD_ALL_AREAS_SQL = _city_hourly_sql(_ALL_AREAS_SQL)
 AREAS_WITHOUT_FILES_SQL = f"""
 {_AREA_CTES_SQL}

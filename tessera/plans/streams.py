@@ -1,19 +1,21 @@
 """Streaming jobs run to completion over the tables of a folder.
 
 Both run with an available-now trigger: they process everything present,
-record their progress in the checkpoint, and stop. Running them again
-continues from the checkpoint.
+record their progress below ``root``, and stop. Running them again with the
+same ``root`` goes on from there; without one, each run starts afresh.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import tables as t
 from tessera.plans.common import log
 from tessera.plans.sensors import CITY_HOURLY_MEAN_SQL, archive_readings_sql
 from tessera.schemas import HOURLY_SCHEMA
-from tessera.session import job_dir, read_table, unique_table_name
+from tessera.session import job_dir, read_table
 from tessera.streaming import read_parquet_stream
 from tessera.streaming.archive_ingest import ArchiveIngest
 from tessera.streaming.hourly import HourlyUpdater
@@ -23,29 +25,36 @@ def _schema(spark: SparkSession, data_dir: str, name: str):
     return spark.read.parquet(f"{data_dir}/{name}.parquet").schema
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def _whole_table(data_dir: str, name: str) -> str:
+    """A pattern that streams read all files of, whether the table is one file or a folder of them."""
+    return f"{data_dir}/{name}.parque[t]"
+
+
+def stream_archive_ingest(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None,
+                          root: str | None = None) -> DataFrame:
     """Stream the archive fetch log into the raw store; returns its readings once caught up.
 
     Failed fetches are listed under ``<folder>/failed_fetches``.
     """
-    folder = job_dir(spark, "stream_archive_ingest")
+    folder = root or job_dir(spark, "stream_archive_ingest")
     ingest = ArchiveIngest(spark, folder, read_table(spark, data_dir, "city_areas"))
-    source = read_parquet_stream(spark, data_dir, _schema(spark, data_dir, "archive_files"),
-                                 "archive_files.parquet", files_per_trigger)
+    source = read_parquet_stream(spark, _whole_table(data_dir, "archive_files"),
+                                 _schema(spark, data_dir, "archive_files"), files_per_trigger=files_per_trigger)
     ingest.start(source).awaitTermination()
     ingest.failed_fetches().write.mode("overwrite").parquet(f"{folder}/failed_fetches")
     log.info("archive ingest caught up in %s", folder)
     return ingest.raw_readings()
 
 
-def stream_hourly_means(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_hourly_means(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None,
+                          root: str | None = None) -> DataFrame:
     """Stream raw readings into a fresh hourly table; returns the table once caught up."""
-    folder = job_dir(spark, "stream_hourly_means")
-    table = unique_table_name("hourly")
+    folder = root or job_dir(spark, "stream_hourly_means")
+    table = f"hourly_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     t.ensure_table(spark, table, HOURLY_SCHEMA, f"{folder}/hourly")
     updater = HourlyUpdater(spark, table, f"{folder}/stream")
-    source = read_parquet_stream(spark, data_dir, _schema(spark, data_dir, "raw_readings"),
-                                 "raw_readings.parquet", files_per_trigger)
+    source = read_parquet_stream(spark, _whole_table(data_dir, "raw_readings"),
+                                 _schema(spark, data_dir, "raw_readings"), files_per_trigger=files_per_trigger)
     updater.start(source).awaitTermination()
     return t.table_rows(spark, table, HOURLY_SCHEMA)
 

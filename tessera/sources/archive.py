@@ -13,8 +13,6 @@ from tessera.schemas import ARCHIVE_FIELDS
 
 ARCHIVE_BASE_URL = "https://archive.airdata.example"
 
-# Most distinct file headers a name-bound stack will collect to fix its columns.
-MAX_HEADERS = 10_000
 
 # Line ends inside a file body.
 LINE_BREAK = "\r?\n"
@@ -130,8 +128,7 @@ def union_by_name(files: DataFrame, names: Sequence[str] | None = None) -> DataF
 
     Columns are every header name seen, in order of first appearance over
     files sorted by url; a file lacking a column gives null there. Without
-    ``names`` the distinct headers are collected to fix the output columns
-    (a few short arrays, not data rows); with ``names`` exactly those
+    ``names`` the distinct column names are collected to fix the output; with ``names`` exactly those
     columns are produced.
     """
     loaded = loaded_files(files)
@@ -139,19 +136,10 @@ def union_by_name(files: DataFrame, names: Sequence[str] | None = None) -> DataF
         return header_fields(loaded, (), tuple(names)).select(
             "url", *[field_by_name(n).alias(n) for n in names])
     first = F.split(F.element_at(F.split(F.col("body"), LINE_BREAK, 2), 1), FIELD_SEPARATOR, -1)
-    headers = (
-        loaded.select(first.alias("header"), "url")
-        .groupBy("header").agg(F.min("url").alias("first_url"))
-        .orderBy("first_url")
-        .limit(MAX_HEADERS + 1)
-        .collect()
-    )
-    if len(headers) > MAX_HEADERS:
-        raise ValueError(f"more than {MAX_HEADERS} distinct archive headers; pass the columns instead")
-    seen: list[str] = []
-    for row in headers:
-        for name in row["header"]:
-            if name not in seen:
-                seen.append(name)
-    rows = header_fields(loaded, (), tuple(seen))
-    return rows.select("url", *[field_by_name(n).alias(n) for n in seen])
+    seen = (loaded.select("url", F.posexplode(first).alias("position", "name"))
+            .groupBy("name").agg(F.min(F.struct("url", "position")).alias("first")).orderBy("first").collect())
+    # Fields are taken by their place in the header, so names may hold dots or differ in case only.
+    place = lambda name: F.array_position("header", F.lit(name)).cast("int")
+    value = lambda name: F.when(place(name) > 0, F.get(F.col("fields"), place(name) - 1))
+    return header_fields(loaded).select(
+        "url", *[F.when(value(row["name"]) != "", value(row["name"])).alias(row["name"]) for row in seen])
