@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text import byte_texts, covered, free_name, in_batches, rolling_hashes, sliding_min, word_hashes
-from tessera.session import read_table
+from tessera.session import checkpoint, read_table
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 10
@@ -34,43 +34,50 @@ ANCHOR_WORDS = 10
 _WORD_ENDS = bytes(0x20 if b in b"\t\n\v\f\r" else b for b in range(256))
 
 
-def window_anchors(docs: DataFrame, window: int, with_windows: bool) -> DataFrame:
-    """``anchor, doc_id`` for each anchor of each document, with the hashes of its windows if asked for."""
+def _hashed(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor and the hash of every window of a text."""
+    hashes, phrase = word_hashes(words), min(ANCHOR_WORDS, window)
+    anchors = sliding_min(rolling_hashes(hashes, phrase), window - phrase + 1)
+    return anchors.view(np.int64), rolling_hashes(hashes, window).view(np.int64)
+
+
+def document_anchors(docs: DataFrame, window: int) -> DataFrame:
+    """``doc_id, anchor`` for each distinct anchor of each document's windows."""
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fields = [("anchor", pa.int64()), batch.schema.field("doc_id")]
-            fields += [("windows", pa.list_(pa.int64()))] if with_windows else []
-            yield from in_batches(rows(batch), pa.schema(fields), size=20_000)
+            schema = pa.schema([batch.schema.field("doc_id"), ("anchor", pa.int64())])
+            yield from in_batches(((doc, anchor) for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch))
+                                   for anchor in np.unique(_hashed(text.split(), window)[0]).tolist()), schema, size=20_000)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(anchored, f"doc_id {kind}, anchor long")
+
+
+def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
+    """``doc_id, window`` for the distinct windows of each row that lie under one of its ``anchors``."""
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = pa.schema([batch.schema.field("doc_id"), ("window", pa.int64())])
+            for doc, text, wanted in zip(batch.column("doc_id"), byte_texts(batch), batch.column("anchors")):
+                anchors, windows = _hashed(text.split(), window)
+                found = np.unique(windows[np.isin(anchors, wanted.values.to_numpy())])
+                if len(found):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([doc.as_py()] * len(found), schema[0].type), pa.array(found)], schema=schema)
 
-    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch)):
-            words = text.split()
-            if len(words) < window:
-                continue
-            hashes = word_hashes(words)
-            anchors = sliding_min(rolling_hashes(hashes, anchor_words), window - anchor_words + 1).view(np.int64)
-            if not with_windows:
-                yield from ((anchor, doc) for anchor in np.unique(anchors).tolist())
-                continue
-            windows, first = np.unique(rolling_hashes(hashes, window).view(np.int64), return_index=True)
-            order = np.argsort(anchors[first], kind="stable")
-            values, starts = np.unique(anchors[first][order], return_index=True)
-            for anchor, part in zip(values.tolist(), np.split(windows[order], starts[1:])):
-                yield anchor, doc, part
-
-    anchor_words = min(ANCHOR_WORDS, window)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"anchor long, doc_id {kind}" + (", windows array<long>" if with_windows else "")
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(anchored, schema)
+    return docs.select("doc_id", "text", "anchors").mapInArrow(placed, f"doc_id {kind}, window long")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, windows``: hashes of the windows that also stand in a document with a smaller id."""
-    shared = (window_anchors(docs, window, False).groupBy("anchor")
-              .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor"))
-    placed = (window_anchors(docs, window, True).join(shared, "anchor")
-              .select("doc_id", F.explode("windows").alias("window")))
+    anchors = checkpoint(document_anchors(docs, window))
+    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low < high").select("anchor"))
+    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    placed = checkpoint(anchored_windows(docs.select("doc_id", "text").join(wanted, "doc_id"), window))
     first = (placed.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
              .where("first_doc < last_doc").select("window", "first_doc"))
     return (placed.join(first, "window").where("doc_id > first_doc")
