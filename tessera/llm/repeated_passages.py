@@ -55,32 +55,40 @@ def document_anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, window`` for the distinct windows of each row that lie under one of its ``anchors``."""
+    """``doc_id, window, later`` for the distinct windows of each row that lie under one of its ``anchors``.
+
+    ``later`` tells whether the anchor is among those that an earlier document has too.
+    """
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            schema = pa.schema([batch.schema.field("doc_id"), ("window", pa.int64())])
-            for doc, text, wanted in zip(batch.column("doc_id"), byte_texts(batch), batch.column("anchors")):
+            schema = pa.schema([batch.schema.field("doc_id"), ("window", pa.int64()), ("later", pa.bool_())])
+            columns = (batch.column(name) for name in ("doc_id", "anchors", "earlier"))
+            for text, doc, wanted, earlier in zip(byte_texts(batch), *columns):
                 anchors, windows = _hashed(text.split(), window)
-                found = np.unique(windows[np.isin(anchors, wanted.values.to_numpy())])
-                if len(found):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc.as_py()] * len(found), schema[0].type), pa.array(found)], schema=schema)
+                found, first = np.unique(windows, return_index=True)
+                shared = np.isin(anchors[first], wanted.values.to_numpy())
+                later = np.isin(anchors[first][shared], earlier.values.to_numpy())
+                if len(later):
+                    yield pa.RecordBatch.from_arrays([pa.array([doc.as_py()] * len(later), schema[0].type),
+                                                      pa.array(found[shared]), pa.array(later)], schema=schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "anchors").mapInArrow(placed, f"doc_id {kind}, window long")
+    return docs.select("doc_id", "text", "anchors", "earlier").mapInArrow(
+        placed, f"doc_id {kind}, window long, later boolean")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, windows``: hashes of the windows that also stand in a document with a smaller id."""
     anchors = checkpoint(document_anchors(docs, window))
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("anchor"))
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+              .where("low < high").select("anchor", "low"))
+    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(
+        F.collect_set("anchor").alias("anchors"),
+        F.collect_set(F.when(F.col("low") < F.col("doc_id"), F.col("anchor"))).alias("earlier"))
     placed = checkpoint(anchored_windows(docs.select("doc_id", "text").join(wanted, "doc_id"), window))
-    first = (placed.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-             .where("first_doc < last_doc").select("window", "first_doc"))
-    return (placed.join(first, "window").where("doc_id > first_doc")
+    first = placed.groupBy("window").agg(F.min("doc_id").alias("first_doc"))
+    return (placed.where("later").select("doc_id", "window").join(first, "window").where("doc_id > first_doc")
             .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
 
 
