@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text import byte_texts, covered, free_name, in_batches, rolling_hashes, sliding_min, word_hashes
-from tessera.session import checkpoint, read_table
+from tessera.session import job_dir, read_table
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 10
@@ -54,39 +54,48 @@ def document_anchors(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(anchored, f"doc_id {kind}, anchor long")
 
 
-def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, window, later`` for the distinct windows of each row that lie under one of its ``anchors``.
+def anchored_windows(docs: DataFrame, window: int, shared: str, earlier: str) -> DataFrame:
+    """``doc_id, window, later`` for the distinct windows of each row under an anchor listed in column ``shared``.
 
-    ``later`` tells whether the anchor is among those that an earlier document has too.
+    ``later`` tells whether the anchor is also in ``earlier``, the anchors that
+    an earlier document has too. Rows with null in ``shared`` give nothing.
     """
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(shared).is_valid())
             schema = pa.schema([batch.schema.field("doc_id"), ("window", pa.int64()), ("later", pa.bool_())])
-            columns = (batch.column(name) for name in ("doc_id", "anchors", "earlier"))
-            for text, doc, wanted, earlier in zip(byte_texts(batch), *columns):
+            columns = (batch.column(name) for name in ("doc_id", shared, earlier))
+            for text, doc, wanted, before in zip(byte_texts(batch), *columns):
                 anchors, windows = _hashed(text.split(), window)
                 found, first = np.unique(windows, return_index=True)
-                shared = np.isin(anchors[first], wanted.values.to_numpy())
-                later = np.isin(anchors[first][shared], earlier.values.to_numpy())
+                listed = np.isin(anchors[first], wanted.values.to_numpy())
+                later = np.isin(anchors[first][listed], before.values.to_numpy())
                 if len(later):
                     yield pa.RecordBatch.from_arrays([pa.array([doc.as_py()] * len(later), schema[0].type),
-                                                      pa.array(found[shared]), pa.array(later)], schema=schema)
+                                                      pa.array(found[listed]), pa.array(later)], schema=schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "anchors", "earlier").mapInArrow(
-        placed, f"doc_id {kind}, window long, later boolean")
+    return docs.mapInArrow(placed, f"doc_id {kind}, window long, later boolean")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id, windows``: hashes of the windows that also stand in a document with a smaller id."""
-    anchors = checkpoint(document_anchors(docs, window))
+    """``doc_id, windows``: hashes of the windows that also stand in a document with a smaller id.
+
+    ``docs`` is joined by id with all its columns and rows. A caller that joins
+    the result back in the same way has its texts shuffled once, not twice:
+    Spark sees that both joins need the same exchange.
+    """
+    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "anchors")
+    document_anchors(docs, window).write.parquet(folder)
+    anchors = spark.read.parquet(folder)
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("anchor", "low"))
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(
-        F.collect_set("anchor").alias("anchors"),
-        F.collect_set(F.when(F.col("low") < F.col("doc_id"), F.col("anchor"))).alias("earlier"))
-    placed = checkpoint(anchored_windows(docs.select("doc_id", "text").join(wanted, "doc_id"), window))
+    key, *names = (free_name(docs, name) for name in ("anchored_doc", "anchors", "earlier"))
+    wanted = anchors.join(shared, "anchor").groupBy(F.col("doc_id").alias(key)).agg(
+        F.collect_set("anchor").alias(names[0]),
+        F.collect_set(F.when(F.col("low") < F.col("doc_id"), F.col("anchor"))).alias(names[1]))
+    placed = anchored_windows(docs.join(wanted, F.col("doc_id") == F.col(key), "left"), window, *names)
     first = placed.groupBy("window").agg(F.min("doc_id").alias("first_doc"))
     return (placed.where("later").select("doc_id", "window").join(first, "window").where("doc_id > first_doc")
             .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
