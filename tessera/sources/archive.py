@@ -55,9 +55,9 @@ def loaded_files(files: DataFrame) -> DataFrame:
 
 
 def failed_fetches(files: DataFrame) -> DataFrame:
-    """Urls whose latest fetch failed, with the error; a later success clears a failure."""
+    """Urls whose latest fetch failed, with the error; a later success clears a failure. Bodies are not read."""
     return (
-        latest_fetches(files)
+        latest_fetches(files.select("url", "file_id", "status", "error", "fetched_at"))
         .where(F.col("error").isNotNull())
         .select("url", "status", "error", "fetched_at")
     )

@@ -57,7 +57,10 @@ class HourlyUpdater:
         updates.withColumn("day", utc_day("datetime")).write.mode("overwrite").parquet(staged_updates)
         changed = spark.read.parquet(staged_updates)
         touched = changed.select("country_id", "city", "day").distinct()
-        existing = spark.table(self.table).join(touched, ["country_id", "city", "day"], "left_semi")
+        # A plain range of days prunes the table's partitions before the join.
+        first_day, last_day = changed.agg(F.min("day"), F.max("day")).first()
+        existing = spark.table(self.table).where(F.col("day").between(F.lit(first_day), F.lit(last_day))).join(
+            touched, ["country_id", "city", "day"], "left_semi")
         kept = existing.join(changed.select(*GROUP_KEYS), list(GROUP_KEYS), "left_anti")
         merged_path = f"{self.root}/staging/batch={batch_id}/merged"
         kept.unionByName(changed).write.mode("overwrite").parquet(merged_path)

@@ -52,3 +52,9 @@ def test_two_column_projection_reads_two_columns(spark, data_root):
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert schema.strip().endswith("struct<sensor_id:int,timestamp:timestamp>")
     assert RAW_SCHEMA  # the table has ten columns; only two are read
+
+
+def test_failed_fetches_read_no_bodies(spark, data_root):
+    plan = _plan(sensors.failed_fetches(spark, os.path.join(data_root, "sf0.001")))
+    schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    assert "error:" in schema and "body:" not in schema
