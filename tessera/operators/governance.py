@@ -167,3 +167,40 @@ def plans_disagree(left: DataFrame, right: DataFrame, left_name: str, right_name
     both = a.join(b, "object_key", "full_outer")
     return both.where(F.col("in_left").isNull() | F.col("in_right").isNull()).select(
         "object_key", F.when(F.col("in_left"), F.lit(left_name)).otherwise(F.lit(right_name)).alias("plan"))
+
+
+# Where a right to read a table can be held, nearest first.
+GRANT_LEVELS = ("TABLE", "DATABASE", "CATALOG")
+# Parts that the tables below one schema or catalog are dealt into, so that none of them is one task's work.
+TABLE_PARTS = 32
+
+
+def table_readers(tables: DataFrame, grants: DataFrame) -> DataFrame:
+    """Who can read each listed table, and the nearest level that says so.
+
+    ``SELECT`` or ``OWN`` on the table, its schema or the catalog lets a
+    principal read; ``DENIED_SELECT`` on any of them outweighs all grants.
+    """
+    kind, part = F.col("ObjectType"), F.pmod(F.xxhash64("table_id"), F.lit(TABLE_PARTS)).cast("int")
+    level = lambda n, key, p: F.struct(F.lit(n).alias("level"), key.alias("key"), p.alias("part"))
+    places = listed_tables(tables).select("table_id", "table_schema", "table_name", F.inline(F.array(
+        level(0, qualified_name("table_schema", "table_name", quoted=True), F.lit(0)),
+        level(1, F.col("table_schema"), part),
+        level(2, F.lit(""), part))))
+    held = (
+        grants.where(kind.isin(*GRANT_LEVELS) & F.col("ActionType").isin("SELECT", "OWN", "DENIED_SELECT"))
+        .groupBy(F.col("Principal").alias("principal"),
+                 (F.array_position(F.lit(list(GRANT_LEVELS)), kind) - 1).cast("int").alias("level"),
+                 F.when(kind == "CATALOG", F.lit("")).otherwise(F.col("ObjectKey")).alias("key"))
+        .agg(F.bool_or(F.col("ActionType") == "DENIED_SELECT").alias("denied"))
+        .withColumn("part", F.explode(F.when(F.col("level") == 0, F.array(F.lit(0)))
+                                      .otherwise(F.sequence(F.lit(0), F.lit(TABLE_PARTS - 1)))))
+    )
+    return (
+        places.join(held, ["level", "key", "part"])
+        .groupBy("table_id", "table_schema", "table_name", "principal")
+        .agg(F.min("level").alias("level"), F.bool_or("denied").alias("denied"))
+        .where(~F.col("denied"))
+        .select("table_id", "table_schema", "table_name", "principal",
+                F.get(F.lit(list(GRANT_LEVELS)), F.col("level")).alias("granted_at"))
+    )

@@ -84,6 +84,24 @@ def topological_generations(edges: DataFrame) -> DataFrame:
     return state.select("node", F.col("generation").cast("int"))
 
 
+def reachable_nodes(edges: DataFrame, start: str) -> DataFrame:
+    """``(node, steps)``: every node that ``start`` leads to, with the fewest edges to it.
+
+    ``start`` itself is left out, on a cycle too. Each round is one job that
+    follows the edges of the nodes found in the round before.
+    """
+    e = _checkpoint(_distinct_edges(edges))
+    state = edges.sparkSession.createDataFrame([(start, 0)], "node string, steps int")
+    steps, found = 0, 1
+    while found:
+        newest = state.where(F.col("steps") == steps).select(F.col("node").alias("src"))
+        steps += 1
+        pushed = e.join(newest, "src", "left_semi").select(F.col("tgt").alias("node"), F.lit(steps).alias("steps"))
+        state, found = _checkpoint_counting(
+            state.unionByName(pushed).groupBy("node").agg(F.min("steps").alias("steps")), F.col("steps") == steps)
+    return state.where(F.col("node") != start)
+
+
 def layer_positions(generations: DataFrame) -> DataFrame:
     """``x``: 0-based rank of the node name within its generation; ``y``: minus the generation."""
     ranked = row_number_by(generations, ["generation"], [F.col("node")], "_rank")

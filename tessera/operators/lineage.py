@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import node_class
+from tessera.functions import node_class, qualified_name
+from tessera.sources.catalog import listed_tables
 
 # Block separators: a notebook cell marker, or a newline followed by '--'.
 BLOCK_SPLIT = r"# COMMAND ----------|\n--"
@@ -110,17 +111,17 @@ def extract_cached(blocks: DataFrame) -> DataFrame:
     return blocks.select("script_id", "block_no", F.explode(cached_names(F.col("block"))).alias("name"))
 
 
-def dependency_edges(blocks: DataFrame) -> DataFrame:
+def dependency_edges(blocks: DataFrame, clean: bool = False) -> DataFrame:
     """Every name a block reads paired with every name it writes, per block.
 
     Both sides come from the same block row, so pairing is two explodes of
     that row's arrays rather than a join. A target written twice gives its
-    edges twice; self-edges are kept.
+    edges twice; self-edges are kept. See :func:`read_set` for ``clean``.
     """
     saves, views = write_matches(F.col("block"))
     return (
         blocks.select("script_id", "block_no", F.concat(saves, views).alias("writes"),
-                      read_set(F.col("block")).alias("reads"))
+                      read_set(F.col("block"), clean).alias("reads"))
         .select("script_id", "block_no", "reads", F.explode("writes").alias("tgt"))
         .select("script_id", "block_no", F.explode("reads").alias("src"), "tgt")
     )
@@ -180,11 +181,11 @@ def _localize(df: DataFrame, views: DataFrame, col: str) -> DataFrame:
     ).drop("_is_view")
 
 
-def corpus_dependency_edges(scripts: DataFrame) -> DataFrame:
-    """Distinct corpus-wide edges with temp views made local to their script."""
+def corpus_dependency_edges(scripts: DataFrame, clean: bool = False) -> DataFrame:
+    """Distinct corpus-wide edges with temp views made local to their script; see :func:`read_set` for ``clean``."""
     blocks = split_blocks(scripts)
     views = script_views(blocks)
-    edges = drop_self_edges(dependency_edges(blocks)).select("script_id", "src", "tgt")
+    edges = drop_self_edges(dependency_edges(blocks, clean)).select("script_id", "src", "tgt")
     local = _localize(_localize(edges, views, "src"), views, "tgt")
     return local.where(F.col("src") != F.col("tgt")).select("src", "tgt").distinct()
 
@@ -206,3 +207,19 @@ def classify_nodes(nodes: DataFrame, cached: DataFrame) -> DataFrame:
     c = cached.select(F.col("name").alias("node"), F.lit(True).alias("is_cached")).distinct()
     return nodes.join(c, "node", "left").select(
         "node", node_class("node", F.coalesce(F.col("is_cached"), F.lit(False))).alias("class"))
+
+
+def unused_tables(tables: DataFrame, scripts: DataFrame) -> DataFrame:
+    """Listed tables that no script reads; ``written`` tells whether a script saves them.
+
+    Names compare without backticks and letter case. Reading a table in the
+    script that writes it counts as reading.
+    """
+    plain = lambda name: F.lower(F.replace(name, F.lit("`"), F.lit("")))
+    blocks = split_blocks(scripts)
+    read = extract_reads(blocks, clean=True).select(plain(F.col("source")).alias("_name")).distinct()
+    saved = (extract_writes(blocks, with_kind=True).where(F.col("kind") == "table")
+             .select(plain(F.col("target")).alias("_name")).distinct().withColumn("_saved", F.lit(True)))
+    named = listed_tables(tables).withColumn("_name", plain(qualified_name("table_schema", "table_name")))
+    return named.join(read, "_name", "left_anti").join(saved, "_name", "left").select(
+        "table_id", "table_schema", "table_name", "table_owner", F.coalesce("_saved", F.lit(False)).alias("written"))

@@ -119,3 +119,12 @@ def rank_cities(cities: DataFrame) -> DataFrame:
         cities.select("request_id", F.row_number().over(w).alias("rank"), "city", "count")
         .orderBy("request_id", "rank")
     )
+
+
+def station_daily_mean(measurements: DataFrame, pollutants: Sequence[str]) -> DataFrame:
+    """``(country_id, city, day, pollutant, station_mean)``: mean of the stations' values per UTC day; repeats count."""
+    rows = measurements.where(F.col("parameter").isin(*pollutants) & F.col("value").isNotNull())
+    return rows.groupBy(
+        F.col("country").alias("country_id"), city_from_location("location").alias("city"),
+        F.substring("date.utc", 1, 10).try_cast("date").alias("day"), F.col("parameter").alias("pollutant"),
+    ).agg(F.avg("value").alias("station_mean"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions import hour_bucket, sensor_key, strict_number, without_nan
+from tessera.functions import hour_bucket, sensor_key, strict_number, utc_day, without_nan
 
 DEFAULT_BOX = (50.0, 50.12, 19.8, 20.1)
 
@@ -166,3 +166,18 @@ def network_mean(per_sensor: DataFrame) -> DataFrame:
         F.avg("p1").alias("p1"),
         F.avg("p2").alias("p2"),
     )
+
+
+def network_daily_mean(raw: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``(country_id, city, day, pollutant, sensor_mean, sensors)`` for each pollutant of ``columns`` and its reading column.
+
+    The plain mean over sensors of the plain means of their hours; ``sensors``
+    counts those with a value. Days without any have no row.
+    """
+    place, values = ("country_id", "city"), list(columns.values())
+    hourly = sensor_hourly_mean(raw, (*place, "sensor_id"), values)
+    per_sensor = hourly.groupBy(*place, utc_day("datetime").alias("day"), "sensor_id").agg(*[F.avg(c).alias(c) for c in values])
+    levels = per_sensor.groupBy(*place, "day").agg(*[F.struct(
+        F.lit(name).alias("pollutant"), F.avg(c).alias("sensor_mean"), F.count(c).alias("sensors")).alias(name)
+        for name, c in columns.items()])
+    return levels.select(*place, "day", F.inline(F.array(*columns))).where(F.col("sensors") > 0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera import functions as fn
 from tessera.operators import measurements as m
+from tessera.operators import sensors
 from tessera.session import read_table
 from tessera.sources import api
 
@@ -16,6 +17,9 @@ MEASUREMENTS_API = "https://api.airquality.example/v2/measurements"
 # Pollutants of the all-cities report, in report order.
 REPORT_PARAMETERS = ("pm10", "pm25", "no2", "o3", "so2", "co")
 
+# The reading column in which sensors report each station pollutant.
+SENSOR_COLUMNS = {"pm10": "p1", "pm25": "p2"}
+
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
@@ -110,6 +114,14 @@ def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.failed_requests(_responses(spark, data_dir))
 
 
+def sensors_vs_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily dust levels of the sensor network beside those of the official stations, per city."""
+    stations = m.station_daily_mean(api.read_measurements(_responses(spark, data_dir)), tuple(SENSOR_COLUMNS))
+    network = sensors.network_daily_mean(read_table(spark, data_dir, "raw_readings"), SENSOR_COLUMNS)
+    return stations.join(network, ["country_id", "city", "day", "pollutant"]).select(
+        "country_id", "city", "day", "pollutant", "station_mean", "sensor_mean", "sensors")
+
+
 def request_url(spark: SparkSession, data_dir: str, begin: str = "2024-01-01", end: str = "2024-02-29",
                 step_days: int = 7, limit: int = 100_000) -> DataFrame:
     """A measurement request per configured area and week of the period, without paging."""
@@ -207,3 +219,22 @@ SELECT country_id, city, CAST(w AS DATE) AS date_from, CAST(w + INTERVAL 7 DAY A
   || '&city=' || replace(url_encode(city), '%20', '+') || '&date_from=' || strftime(w, '%Y-%m-%d')
   || '&date_to=' || strftime(w + INTERVAL 7 DAY, '%Y-%m-%d') || '&limit=100000' AS url
 FROM city_areas, unnest(generate_series(DATE '2024-01-01', DATE '2024-02-29', INTERVAL 7 DAY)) AS g(w)"""
+
+
+def _network_day_sql(pollutant: str, column: str) -> str:
+    return f"""
+SELECT country_id, city, day, '{pollutant}' AS pollutant, avg(v) AS sensor_mean, count(v) AS sensors FROM (
+  SELECT country_id, city, CAST(hour AS DATE) AS day, sensor_id, avg(v) AS v FROM (
+    SELECT country_id, city, sensor_id, date_trunc('hour', timestamp) AS hour, avg(CAST({column} AS DOUBLE)) AS v
+    FROM raw_readings WHERE {column} IS NOT NULL AND NOT isnan({column}) AND sensor_id IS NOT NULL GROUP BY ALL)
+  GROUP BY ALL)
+GROUP BY country_id, city, day"""
+
+
+SENSORS_VS_STATIONS_SQL = f"""
+SELECT s.country_id, s.city, s.day, s.pollutant, s.station_mean, n.sensor_mean, n.sensors FROM (
+  SELECT m.country AS country_id, split_part(m.location, ',', 1) AS city, CAST(substr(m.date.utc, 1, 10) AS DATE) AS day,
+    m.parameter AS pollutant, avg(m.value) AS station_mean
+  FROM ({_MEASUREMENTS_SQL}) WHERE m.value IS NOT NULL GROUP BY ALL) s
+JOIN ({_network_day_sql('pm10', 'p1')} UNION ALL {_network_day_sql('pm25', 'p2')}) n
+  ON n.country_id = s.country_id AND n.city = s.city AND n.day = s.day AND n.pollutant = s.pollutant"""

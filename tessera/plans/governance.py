@@ -162,6 +162,11 @@ def owner_plans_agree(spark: SparkSession, data_dir: str, approved: Sequence[str
         "grants", "metadata")
 
 
+def table_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who can read each table, and whether by a grant on the table, its schema or the catalog."""
+    return g.table_readers(_tables(spark, data_dir), _grants(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states in SQL what the job of the same name returns, over
 # views named after the input tables. Tests compare the jobs with them.
@@ -237,3 +242,13 @@ COPY_GROUP_ACCESS_SQL = (
     + _grant_plan_sql(GRANTS_FOR_TABLES_SQL, _TABLE_CLAUSE, _TABLE_WHERE) + "\nUNION ALL\n"
     + _owner_plan_sql(_TRANSFER_KEYS.format(grants=f"({GRANTS_FOR_TABLES_SQL})"))
 )
+TABLE_READERS_SQL = f"""
+SELECT table_id, table_schema, table_name, principal, CASE min(level) WHEN 0 THEN 'TABLE' WHEN 1 THEN 'DATABASE'
+  ELSE 'CATALOG' END AS granted_at
+FROM (
+  SELECT t.table_id, t.table_schema, t.table_name, g.Principal AS principal, g.ActionType = 'DENIED_SELECT' AS denied,
+    CASE g.ObjectType WHEN 'TABLE' THEN 0 WHEN 'DATABASE' THEN 1 ELSE 2 END AS level
+  FROM ({_LISTED_SQL}) t JOIN access_grants g ON (g.ObjectType = 'TABLE' AND g.ObjectKey = t.object_key)
+    OR (g.ObjectType = 'DATABASE' AND g.ObjectKey = t.table_schema) OR g.ObjectType = 'CATALOG'
+  WHERE g.ActionType IN ('SELECT', 'OWN', 'DENIED_SELECT'))
+GROUP BY table_id, table_schema, table_name, principal HAVING NOT bool_or(denied)"""

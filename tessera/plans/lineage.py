@@ -127,6 +127,16 @@ def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.dependency_cycles(ln.corpus_dependency_edges(_scripts(spark, data_dir)))
 
 
+def change_impact(spark: SparkSession, data_dir: str, table: str = "core.dim_calendar") -> DataFrame:
+    """Every table and view that a change to one table reaches, with the fewest steps to it."""
+    return graph.reachable_nodes(ln.corpus_dependency_edges(_scripts(spark, data_dir), clean=True), table)
+
+
+def unused_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog tables that no script reads, with their owner and whether a script still writes them."""
+    return ln.unused_tables(read_table(spark, data_dir, "catalog_tables"), _scripts(spark, data_dir))
+
+
 def table_dependency_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage graph job: node table (generation, position, class) and edge table, written out.
 
@@ -241,3 +251,22 @@ TABLE_DEPENDENCY_GRAPH_SQL = f"""
 SELECT g.node, g.generation, p.x, p.y, c.class
 FROM ({TOPOLOGICAL_GENERATIONS_SQL}) g JOIN ({LAYER_POSITIONS_SQL}) p ON p.node = g.node
 JOIN ({NODE_CLASS_SQL}) c ON c.node = g.node"""
+_WITHOUT_IMPORTS = f"regexp_replace(block, {_text(ln.IMPORT_LINE)}, '', 'g')"
+EXTRACT_READS_CLEAN_SQL = f"""
+SELECT DISTINCT script_id, block_no, unnest(list_concat(
+  list_filter(list_transform(list_filter(
+    list_concat({_matches(_WITHOUT_IMPORTS, ln.FROM_TOKEN)}, {_matches(_WITHOUT_IMPORTS, ln.JOIN_TOKEN)}),
+    lambda x: NOT contains(x, '(')), lambda x: regexp_replace(x, {_text(ln.TOKEN_END)}, '')), lambda x: x <> ''),
+  list_filter({_matches('block', ln.TABLE_CALL)}, lambda x: NOT contains(x, '(')), {_UNION_READS})) AS source
+FROM ({SPLIT_BLOCKS_SQL})"""
+CHANGE_IMPACT_SQL = f"""
+WITH RECURSIVE e AS ({CORPUS_DEPENDENCY_EDGES_SQL.replace(EXTRACT_READS_SQL, EXTRACT_READS_CLEAN_SQL)}),
+walk(node, steps) AS (
+  SELECT tgt, 1 FROM e WHERE src = 'core.dim_calendar'
+  UNION SELECT e.tgt, w.steps + 1 FROM walk w JOIN e ON e.src = w.node WHERE w.steps < (SELECT count(DISTINCT src) FROM e))
+SELECT node, CAST(min(steps) AS INTEGER) AS steps FROM walk WHERE node <> 'core.dim_calendar' GROUP BY node"""
+UNUSED_TABLES_SQL = f"""
+SELECT table_id, table_schema, table_name, table_owner,
+  name IN (SELECT lower(replace(target, '`', '')) FROM ({_WRITES_SQL}) WHERE kind = 'table') AS written
+FROM (SELECT *, lower(replace(table_schema || '.' || table_name, '`', '')) AS name FROM catalog_tables WHERE NOT is_temporary)
+WHERE name NOT IN (SELECT lower(replace(source, '`', '')) FROM ({EXTRACT_READS_CLEAN_SQL}))"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import as_date, hour_bucket, sensor_key
+from tessera.functions import as_date, hour_bucket, sensor_key, utc_day
 from tessera.operators import sensors as s
 from tessera.operators import tables as t
 from tessera.plans.common import log
@@ -458,6 +458,31 @@ def areas_without_files(spark: SparkSession, data_dir: str, begin: str = "2024-0
     )
 
 
+def raw_table_gaps(spark: SparkSession, data_dir: str, value_type: str = "P1", positive_id: bool = True) -> DataFrame:
+    """Days on which the raw table lacks hours of an area's sensors, with the archive file to load again.
+
+    Every day from the table's first to its last reading is looked at; an
+    empty table has none. The hours of a sensor's day are kept as bits of one
+    number, so repeated readings change nothing and one shuffle counts them.
+    """
+    raw = _raw(spark, data_dir).where(F.col("timestamp").isNotNull())
+    first, last = raw.agg(F.min(utc_day("timestamp")), F.max(utc_day("timestamp"))).first()
+    areas = read_table(spark, data_dir, "city_areas").withColumnsRenamed({"country_id": "area_country", "city": "area_city"})
+    keys = area_sensor_keys(_reports(spark, data_dir), areas, value_type, positive_id).select(
+        "country_id", "city", "sensor_key").distinct()
+    if first is None:
+        keys, first, last = keys.limit(0), dt.date(1970, 1, 1), dt.date(1970, 1, 1)
+    hour = F.floor(F.pmod(F.unix_seconds("timestamp"), F.lit(86400)) / 3600).cast("int")
+    covered = (raw.select("country_id", "city", "sensor_id", utc_day("timestamp").alias("day"), hour.alias("hour"))
+               .groupBy("country_id", "city", "sensor_id", "day")
+               .agg(F.bit_count(F.expr("bit_or(shiftleft(1, hour))")).alias("hours")))
+    wanted = archive.archive_manifest(keys, first, last).withColumn(
+        "sensor_id", F.regexp_extract("sensor_key", r"(-?\d+)$", 1).cast("int"))
+    missing = (F.lit(24) - F.coalesce("hours", F.lit(0))).cast("int")
+    return wanted.join(covered, ["country_id", "city", "sensor_id", "day"], "left").where(missing > 0).select(
+        "country_id", "city", "sensor_key", "day", missing.alias("missing_hours"), "url")
+
+
 def skipped_archive_files(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
     """Archive files a load of the config would skip: never fetched, or latest fetch failed.
 
@@ -689,3 +714,16 @@ FROM ({ARCHIVE_MANIFEST_SQL}) m LEFT JOIN ({_LATEST_SQL}) f ON f.url = m.url
 WHERE f.url IS NULL OR NOT (f.status = 200 AND f.body IS NOT NULL)"""
 LOAD_REPORT_SQL = f"""
 SELECT 'PL/Krakow 2024-01-01..2024-01-02' AS slices, deleted, added, rejected FROM ({LOAD_COUNTS_SQL})"""
+RAW_TABLE_GAPS_SQL = f"""
+{_AREA_CTES_SQL},
+ends AS (SELECT CAST(min(timestamp) AS DATE) AS first, CAST(max(timestamp) AS DATE) AS last FROM raw_readings),
+days AS (SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM ends),
+wanted AS (SELECT DISTINCT country_id, city, sensor_key, day,
+             CAST(regexp_extract(sensor_key, '-?[0-9]+$') AS INTEGER) AS sensor_id FROM keys CROSS JOIN days),
+hours AS (SELECT country_id, city, sensor_id, CAST(timestamp AS DATE) AS day, count(DISTINCT date_trunc('hour', timestamp)) AS n
+          FROM raw_readings GROUP BY country_id, city, sensor_id, CAST(timestamp AS DATE))
+SELECT w.country_id, w.city, w.sensor_key, w.day, CAST(24 - coalesce(h.n, 0) AS INTEGER) AS missing_hours,
+  'https://archive.airdata.example/' || strftime(w.day, '%Y-%m-%d') || '/' || strftime(w.day, '%Y-%m-%d') || '_'
+  || w.sensor_key || '.csv' AS url
+FROM wanted w LEFT JOIN hours h ON h.country_id = w.country_id AND h.city = w.city AND h.sensor_id = w.sensor_id AND h.day = w.day
+WHERE coalesce(h.n, 0) < 24"""

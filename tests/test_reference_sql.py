@@ -97,6 +97,12 @@ CASES = {
     "areas_without_files": (sensors.areas_without_files, sensors.AREAS_WITHOUT_FILES_SQL, False),
     "skipped_archive_files": (sensors.skipped_archive_files, sensors.SKIPPED_ARCHIVE_FILES_SQL, False),
     "load_all_areas": (sensors.load_all_areas, sensors.LOAD_ALL_AREAS_SQL, False),
+    "extract_reads_clean": (lineage.extract_reads_clean, lineage.EXTRACT_READS_CLEAN_SQL, False),
+    "change_impact": (lineage.change_impact, lineage.CHANGE_IMPACT_SQL, False),
+    "unused_tables": (lineage.unused_tables, lineage.UNUSED_TABLES_SQL, False),
+    "table_readers": (governance.table_readers, governance.TABLE_READERS_SQL, False),
+    "raw_table_gaps": (sensors.raw_table_gaps, sensors.RAW_TABLE_GAPS_SQL, False),
+    "sensors_vs_stations": (air.sensors_vs_stations, air.SENSORS_VS_STATIONS_SQL, False),
     "load_report": (sensors.load_report, sensors.LOAD_REPORT_SQL, False),
     "load_hourly": (sensors.load_hourly, sensors.LOAD_HOURLY_SQL, False),
     "sensor_region_run": (sensors.sensor_region_run, sensors.SENSOR_REGION_RUN_SQL, False),
@@ -108,7 +114,7 @@ CASES = {
 
 # Jobs that write tables or loop over graph rounds; checked at the smallest scale only.
 SLOW = {"load_raw_archive", "load_report", "load_all_areas", "sensor_region_run", "delete_raw_slice", "stream_archive_ingest", "stream_hourly_means",
-        "topological_generations", "layer_positions", "table_dependency_graph", "dependency_cycles"}
+        "topological_generations", "layer_positions", "table_dependency_graph", "dependency_cycles", "change_impact"}
 
 
 def _folders(root: str) -> list[tuple[str, str]]:
