@@ -23,8 +23,8 @@ def drop_bad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return similar_documents.one_of_each(docs)
+    """One document of each group of near copies: those that share 80 % of their five-word shingles."""
+    return similar_documents.one_of_each(docs, length=5, percent=80)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Groups of near copies: documents whose word triples overlap by 90 % or more.
+"""Groups of near copies: documents whose shingles overlap by some percentage or more.
 
-A document's set holds hashes of its distinct three-word shingles. Documents
-with equal sets are one set from then on. Similar sets differ in few shingles:
-at 90 % overlap, in about a tenth of their size. So each set is cut by hash
-into more parts than there can be differences, and two similar sets must agree
-on one whole part at least. Sets that agree on a part are nearly always copies.
+A document's set holds hashes of its distinct shingles, runs of a few words;
+unless told otherwise, runs of three that overlap by 90 %. Documents with equal
+sets are one set from then on. Similar sets differ in few shingles: at 90 %
+overlap, in about a tenth of their size. So each set is cut by hash into more
+parts than there can be differences, and two similar sets must agree on one
+whole part at least. Sets that agree on a part are nearly always copies.
 
 Sets that share a part meet in one block. There they form a tree whose nodes
 hold the combined bitmap of their sets' shingles and the range of their sizes.
@@ -18,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import groupby
-from math import log
+from math import exp, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ PIECE_SHINGLES = 2_000_000
 LEAF_SETS = 32
 #: Sets are cut alike within a size class, whose largest set is this many times its smallest.
 SIZE_STEP = 1.5
-#: Parts beyond those that differences could spoil, to make up for empty ones.
+#: Parts beyond those that differences could spoil, at least; large or less similar sets need more.
 SPARE_PARTS = 2
 
 
@@ -50,42 +51,66 @@ def shingles(text: bytes, length: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(rolling_hashes(word_hashes(words), min(length, len(words))).view(np.int64))
 
 
-def _sets(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(batch.column("doc_id").to_pylist(), map(shingles, byte_texts(batch)))
+def _sets(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
+    return zip(batch.column("doc_id").to_pylist(), (shingles(text, length) for text in byte_texts(batch)))
 
 
 def _set_id(found: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(found.tobytes()) - (1 << 63)
 
 
+def _differences(sizes: int, percent: int) -> int:
+    """How many shingles stand in only one of two similar sets at most, given the sum of their sizes."""
+    return (100 - percent) * sizes // (100 + percent)
+
+
+def _largest(size_class: int) -> int:
+    return int(SIZE_STEP ** (size_class + 1)) + 1
+
+
 @cache
 def _class_edges(size_class: int, percent: int) -> np.ndarray:
-    """Where the parts of a size class begin in the range of all hashes."""
-    largest = int(SIZE_STEP ** (size_class + 1)) + 1
-    # Sets A and B with |A and B| >= t |A or B| differ in (1 - t) / (1 + t) (|A| + |B|) shingles at most.
-    parts = (100 - percent) * 2 * largest // (100 + percent) + 1 + SPARE_PARTS
+    """Where the parts of a size class begin in the range of all hashes.
+
+    There are so many parts that even the smallest set cut this way nearly
+    always fills more of them than differences could spoil.
+    """
+    smallest, spoilt = SIZE_STEP**size_class * percent / 100, _differences(2 * _largest(size_class), percent)
+    parts = spoilt + 1 + SPARE_PARTS
+    while parts < 32 * _largest(size_class):
+        load = smallest / parts
+        empty = exp(-load)
+        if parts * (1 - empty) - 4 * sqrt(parts * (empty - empty**2 * (1 + load))) > spoilt:
+            break
+        parts += parts // 16 + 1
     return np.array([(i << 64) // parts - (1 << 63) for i in range(parts)], np.int64)
 
 
 def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's parts; any set that is similar enough has one of them too.
+    """Keys of some of a set's parts; any set that is similar enough has one of them too.
 
-    A set is cut as its own size class is, and as the next one is if a similar
-    set could belong there. Empty parts have no key, unless a set has more of
-    them than there are spare parts.
+    A set is cut as its own size class is, and as each later one is that a
+    similar set could belong to. Of its filled parts, the fullest have keys,
+    one more than differences could spoil: the first part in this order that
+    two similar sets agree on is among them for both. A set that fills too few
+    parts has keys for all, also for the empty ones.
     """
     size = len(found)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found.view(np.uint64)))])
+    first, last = (int(log(n) / log(SIZE_STEP) + 1e-9) for n in (size, size * 100 // percent))
     keys = []
-    for size_class in {int(log(n) / log(SIZE_STEP) + 1e-9) for n in (size, max(size * 100 // percent, size))}:
+    for size_class in range(first, last + 1):
         ends = np.append(np.searchsorted(found, _class_edges(size_class, percent)), size)
-        content = mix(np.diff(sums[ends]) + mix(np.arange(len(ends) - 1, dtype=np.uint64) + np.uint64(size_class << 32)))
-        filled = np.diff(ends) > 0
-        keys.append(content if (~filled).sum() > SPARE_PARTS else content[filled])
+        held, largest = np.diff(ends), _largest(size_class)
+        content = mix(np.diff(sums[ends]) + mix(np.arange(len(held), dtype=np.uint64) + np.uint64(size_class << 32)))
+        if np.count_nonzero(held) > _differences(2 * largest, percent):
+            spoilt = _differences(size + min(largest, size * 100 // percent), percent)
+            content = content[np.lexsort((content, -held))[: spoilt + 1]]
+        keys.append(content)
     return np.concatenate(keys).view(np.int64)
 
 
-def signatures(docs: DataFrame, percent: int) -> DataFrame:
+def signatures(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_id, parts`` of each row; ``set_id`` is null without words."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +119,7 @@ def signatures(docs: DataFrame, percent: int) -> DataFrame:
                                 ("parts", pa.list_(pa.int64()))])
             yield from in_batches(
                 ((doc, len(found), _set_id(found), part_keys(found, percent)) if len(found)
-                 else (doc, 0, None, None) for doc, found in _sets(batch)), schema)
+                 else (doc, 0, None, None) for doc, found in _sets(batch, length)), schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -181,7 +206,7 @@ def block_links(ids: list[int], found: list[np.ndarray], percent: int) -> Iterat
         yield ids[root[i]], ids[i]
 
 
-def similar_sets(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+def similar_sets(docs: DataFrame, signed: DataFrame, length: int, percent: int) -> DataFrame:
     """``a, b``: links between set ids that connect all similar sets."""
     holders = signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = (shared_blocks(signed).groupBy("set_id").agg(F.collect_set("block").alias("blocks"))
@@ -192,7 +217,7 @@ def similar_sets(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
         schema = pa.schema([("block", pa.int64()), ("set_id", pa.int64()), ("shingles", pa.binary())])
         for batch in batches:
             yield from in_batches(((to["block"], to["set_id"], found.tobytes())
-                                   for (_, found), wants in zip(_sets(batch), batch.column("wanted").to_pylist())
+                                   for (_, found), wants in zip(_sets(batch, length), batch.column("wanted").to_pylist())
                                    for own in (_set_id(found) if len(found) else None,)
                                    for to in wants if to["set_id"] == own), schema, size=500)
 
@@ -212,16 +237,16 @@ def similar_sets(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
             .repartition("block").sortWithinPartitions("block").mapInArrow(linked, "a long, b long"))
 
 
-def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
     ``component_id`` is the smallest id that can be reached over links between
-    documents that are similar by ``percent`` or more. Documents without words
-    link with nothing. A row without an id gets the component of its text, or
+    documents whose shingles of ``length`` words overlap by ``percent`` or more.
+    Documents without words link with nothing. A row without an id gets the component of its text, or
     null if no row with an id is linked to it.
     """
-    signed = checkpoint(signatures(docs, percent))
-    roots = connected_components(similar_sets(docs, signed, percent))
+    signed = checkpoint(signatures(docs, length, percent))
+    roots = connected_components(similar_sets(docs, signed, length, percent))
     sets = (signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
             .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("root", F.coalesce("root", "set_id")))
@@ -230,12 +255,12 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def one_of_each(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def one_of_each(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` with one row for each group of near copies: that with the smallest id.
 
     Rows that share this id all stay, and so do rows without an id.
     """
-    groups = similar_groups(docs, percent)
+    groups = similar_groups(docs, length, percent)
     later = groups.where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 

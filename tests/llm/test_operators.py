@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tessera.llm import (contamination, host_rules, language, licenses, line_quality, packing, recounting,
                          repeated_passages, similar_documents, toxicity)
 from tessera.llm.text import alnum_words
@@ -107,6 +108,31 @@ def test_near_copies(spark, docs, texts, empty, monkeypatch):
     assert similar_documents.similar_groups(empty).count() == 0
 
 
+def test_near_copies_by_longer_shingles(spark):
+    words = prose(4, 200)
+    changed = list(words)
+    changed[40::40] = "wxyz"  # 176 of 216 shingles of five words are in both, and 186 of 210 of three words
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words[:150]))],
+                                 "doc_id long, text string")
+    assert rows(corpus_pipeline.drop_near_copies(spark, docs, "")) == [(1, " ".join(words)), (3, " ".join(words[:150]))]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_part(percent):
+    rng = np.random.default_rng(6)
+    for size in [*range(4, 60), 100, 333, 1_000, 5_000]:
+        for _ in range(10):
+            both = rng.integers(-(1 << 63), 1 << 63, size)
+            gone = size * (100 - percent) // 100
+            cut = rng.integers(0, gone + 1)
+            a, b = np.sort(both[cut:]), np.sort(np.delete(both, np.s_[cut:gone]))
+            assert set(similar_documents.part_keys(a, percent)) & set(similar_documents.part_keys(b, percent))
+    # Unrelated sets meet in no block, though some of their parts are empty.
+    keys = [set(similar_documents.part_keys(np.sort(rng.integers(-(1 << 63), 1 << 63, size)), percent))
+            for size in range(500, 3_000, 10)]
+    assert len(set().union(*keys)) == sum(map(len, keys))
+
+
 def test_contamination(spark, docs, texts, empty):
     base = prose(1, 180)
     items = [(1, " ".join(base[20:45])), (2, " ".join(base[30:39]).upper() + "!"), (3, None), (4, ""), (5, "One, two"),
