@@ -25,9 +25,10 @@ from tessera.llm.text import byte_texts, in_batches
 from tessera.llm.training import fit_logistic, held_out, labelled_sample, sigmoid
 from tessera.session import read_table
 
-#: Labelled documents that the model is fitted on at most, and lines of each.
+#: Labelled documents that the model is fitted on at most.
 TRAINING_DOCUMENTS = 4_000
-TRAINING_LINES = 60
+#: Longer documents are fitted in consecutive pieces of so many lines.
+PIECE_LINES = 60
 GOOD_SCORE = 0.5
 
 _SYMBOLS = b"#*$%&|<>~^=_\\{}[]@+"
@@ -135,6 +136,11 @@ def fit_chain(features: list[np.ndarray], labels: list[np.ndarray], weights: np.
     return theta[:FEATURES], theta[FEATURES:].reshape(2, 2)
 
 
+def pieces(documents: list[np.ndarray]) -> list[np.ndarray]:
+    """All rows of each document, in pieces of at most ``PIECE_LINES``."""
+    return [rows[at : at + PIECE_LINES] for rows in documents for at in range(0, len(rows), PIECE_LINES)]
+
+
 def fit_lines(features: list[np.ndarray], sizes: list[np.ndarray], good: np.ndarray, rounds: int = 3) -> LineModel:
     """The model for documents with line features and sizes, of which ``good`` tells the good ones.
 
@@ -144,7 +150,7 @@ def fit_lines(features: list[np.ndarray], sizes: list[np.ndarray], good: np.ndar
     if 0 < good.sum() < len(good):
         labels = [np.full(len(rows), 0.0 if fine else 1.0) for rows, fine in zip(features, good)]
         for _ in range(rounds):
-            model.weights, model.pairs = fit_chain(features, labels, model.weights, model.pairs)
+            model.weights, model.pairs = fit_chain(pieces(features), pieces(labels), model.weights, model.pairs)
             for i in np.flatnonzero(~good):
                 bad = model.marginals(features[i])
                 labels[i] = (bad > 0.5).astype(float)
@@ -155,12 +161,12 @@ def fit_lines(features: list[np.ndarray], sizes: list[np.ndarray], good: np.ndar
 
 
 def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Fit the model on at most ``documents`` labelled rows of ``docs``."""
+    """Fit the model on all lines of at most ``documents`` labelled rows of ``docs``."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("label", pa.int32()), ("features", pa.binary()), ("sizes", pa.binary())])
         for batch in batches:
-            rows = ((label, text_lines(text)[:TRAINING_LINES])
+            rows = ((label, text_lines(text))
                     for label, text in zip(batch.column("label").to_pylist(), byte_texts(batch)))
             yield from in_batches(((label, line_features(lines).astype(np.float32).tobytes(),
                                     np.fromiter(map(len, lines), np.float32).tobytes())

@@ -261,6 +261,15 @@ def test_held_out_accuracy(spark, data_root):
     assert accuracy(spark, folder, toxicity.scored_documents, "toxic") > 0.93
 
 
+def test_quality_learns_from_late_lines(spark):
+    clean = [" ".join(prose(k, 8)) for k in range(100)]
+    junk = [f"$$$ {k} ### WIN {k} !!! $$$" for k in range(40)]  # made up for the test
+    table = [(k, "\n".join(clean[k % 9 :] if k % 3 else clean[k % 9 : 75] + junk)) for k in range(60)]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(60)], "doc_id long, quality int")
+    assert sorted(row.doc_id for row in line_quality.keep_good(docs, labels).collect()) == [k for k in range(60) if k % 3]
+
+
 def test_models_without_labels(spark, docs, empty):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert line_quality.keep_good(docs, none).columns == docs.columns
