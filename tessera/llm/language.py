@@ -94,17 +94,20 @@ def _mix(pages: DataFrame, key: str, languages: list[str], wider: list[Column])
             for i, share in enumerate(wider)]
 
 
-def witness_trust(pages: DataFrame, witness: str, languages: list[str]) -> dict[str, list[float]]:
-    """For each value of ``witness``, its log probability in each language, from clear pages.
+def witness_trust(pages: DataFrame, witness: str, languages: list[str]) -> DataFrame:
+    """``witness`` and ``<witness>_trust``: each value's log probability in each language, from clear pages.
 
-    Only values that name a language are kept, so the result has at most one
-    row for each language; any other value says nothing.
+    A value needn't be spelled like a language: .at and .ch speak for German
+    if their clear pages do. Values are codes of two or three letters, so there
+    are few however many pages there are. One that no clear page has says nothing.
     """
-    known = pages.where(F.col("sure") & F.col(witness).isin(languages)).groupBy(witness, "best").count().collect()
-    counts = np.full((len(languages), len(languages)), 0.5)
+    known = pages.where(F.col("sure") & (F.col(witness) != "")).groupBy(witness, "best").count().collect()
+    places = {value: place for place, value in enumerate(sorted({row[0] for row in known}))}
+    counts = np.full((len(places), len(languages)), 0.5)
     for value, best, n in known:
-        counts[languages.index(value), best] += n
-    return dict(zip(languages, np.log(counts / counts.sum(axis=0)).tolist()))
+        counts[places[value], best] += n
+    trust = np.log(counts / counts.sum(axis=0)).tolist()
+    return pages.sparkSession.createDataFrame(list(zip(places, trust)), f"{witness} string, {witness}_trust array<double>")
 
 
 def page_languages(pages: DataFrame, texts: DataFrame) -> DataFrame:
@@ -136,14 +139,12 @@ def page_languages(pages: DataFrame, texts: DataFrame) -> DataFrame:
     hosts = scored.groupBy("domain", "host").agg(
         F.count("*").alias("pages"), F.array(*(F.sum(F.col("clear")[i]) for i in n)).alias("sums")).join(domains, "domain")
     prior = F.zip_with("sums", "domain_mix", lambda s, m: F.log((s + HOST_SMOOTHING * m) / (F.col("pages") + HOST_SMOOTHING)))
-    said = [F.when(F.col(witness) == value, F.array(*map(F.lit, trust)))
-            for witness in ("declared", "suffix") for value, trust in witness_trust(scored, witness, languages).items()]
-    nothing = F.array(*(F.lit(0.0) for _ in n))
-    half = len(said) // 2
-    fused = scored.join(hosts.select("host", prior.alias("prior")), "host", "left").select(
-        "page_id", "declared", "host", "best", F.array(*(
-            F.col("likelihoods")[i] + F.col("prior")[i] + F.coalesce(*said[:half], nothing)[i]
-            + F.coalesce(*said[half:], nothing)[i] for i in n)).alias("evidence"))
+    told = scored.join(hosts.select("host", prior.alias("prior")), "host", "left")
+    for witness in ("declared", "suffix"):
+        told = told.join(F.broadcast(witness_trust(scored, witness, languages)), witness, "left")
+    fused = told.select("page_id", "declared", "host", "best", F.array(*(
+        F.col("likelihoods")[i] + F.col("prior")[i] + F.coalesce(F.col("declared_trust")[i], F.lit(0.0))
+        + F.coalesce(F.col("suffix_trust")[i], F.lit(0.0)) for i in n)).alias("evidence"))
     top = F.array_max("evidence")
     spread = F.aggregate(F.transform("evidence", lambda e: F.exp(e - top)), F.lit(0.0), lambda a, b: a + b)
     names = F.array(*map(F.lit, languages))

@@ -286,3 +286,14 @@ def test_page_languages(spark, data_root, empty):
     texts = spark.read.parquet(f"{folder}/documents.parquet")
     assert language.page_languages(pages, texts).count() == 3
     assert language.page_languages(pages, empty).count() == 3
+
+
+def test_country_suffixes_speak_for_languages(spark):
+    german, english = "der hund und die katze schlafen nicht ", "the dog and this cat will never sleep "
+    texts = spark.createDataFrame([(1, german * 9, "de"), (2, english * 9, "en")], "doc_id long, text string, lang string")
+    table = [(k, f"http://h{k}.{'at' if k % 2 else 'uk'}/", (german if k % 2 else english) * 9) for k in range(200)]
+    pages = spark.createDataFrame([*table, (200, "http://new.at/", ""), (201, "http://new.uk/", ""), (202, "http://new.xy/", "")],
+                                  "page_id long, url string, html string")
+    found = {row.page_id: row for row in language.page_languages(pages, texts).where("page_id >= 200").collect()}
+    assert (found[200].language, found[201].language) == ("de", "en")
+    assert min(found[200].probability, found[201].probability) > 0.9 > 0.6 > found[202].probability
