@@ -34,8 +34,9 @@ def _words(text: Column) -> Column:
 
 def _quick_words(text: str) -> Column:
     # lower() also changes letters beyond ASCII. That is much faster than translate(), keeps the number
-    # and places of words, and can only add candidates, which are then compared exactly.
-    return _words(F.lower(text))
+    # and places of words, and can only add candidates, which are then compared exactly. Which small sigma
+    # it makes of a capital one depends on what follows the word, so both count as the same letter.
+    return _words(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")))
 
 
 def _exact_words(text: str) -> Column:

@@ -160,6 +160,13 @@ def test_contamination(spark, docs, texts, empty):
     assert contamination.without_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_contamination_with_capital_sigma(spark):
+    words = [f"{a}{b}ΑΣ" for a in "ΒΓΔΛ" for b in "ΠΡΤ"]
+    docs = spark.createDataFrame([(1, ".".join(words)), (2, " ".join(words))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert [row[2] for row in rows(contamination.contamination(docs, benchmark))] == [12, 12]
+
+
 def test_packing_is_exact_and_tight(docs, texts, empty):
     tokenizer = word_tokenizer(vocabulary_path())
     packed = packing.pack_documents(docs, vocabulary_path(), capacity=64).collect()
