@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.text import byte_texts
 from tessera.llm.transducer import Transducer
-from tessera.llm.vectors import first_ranks
+from tessera.llm.vectors import first_ranks, runs
 from tessera.operators.graph import row_number_by
 from tessera.session import checkpoint, read_table
 
@@ -85,50 +85,45 @@ def recount(docs: DataFrame, kept: DataFrame, section_terms: int) -> DataFrame:
         starts[row["lang"]].append(bytes(row["term"]))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words of each source, cut where sections begin."""
+        """The words of each source with the section that each would stand in."""
         for counts in _counts(batches, ("lang", "source"), distinct=False):
             for (lang, source), found in counts.items():
-                if lang not in starts:
-                    continue
-                words = sorted(found)
-                cuts = [0, *(bisect_left(words, start) for start in starts[lang][1:]), len(words)]
-                pieces = [(number, words[low:high]) for number, (low, high) in enumerate(zip(cuts, cuts[1:])) if low < high]
-                if pieces:
+                if lang in starts:
+                    words = sorted(found)
+                    cuts = [bisect_left(words, start) for start in starts[lang][1:]]
+                    sections = np.searchsorted(cuts, np.arange(len(words)), side="right").astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(pieces), pa.string()), pa.array([number for number, _ in pieces], pa.int32()),
-                         pa.array([source] * len(pieces), pa.string()),
-                         pa.array([b"\0".join(piece) + b"\0" for _, piece in pieces], pa.binary()),
-                         pa.array([[found[word] for word in piece] for _, piece in pieces], pa.list_(pa.int64()))],
-                        ["lang", "section", "source", "words", "counts"])
+                        [pa.array([lang] * len(words), pa.string()), pa.array(sections), pa.array([source] * len(words), pa.string()),
+                         pa.array(words, pa.binary()), pa.array([found[word] for word in words], pa.int64())],
+                        ["lang", "section", "source", "term", "count"])
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Build each section's transducer from its terms, which come first, and count the words that follow."""
-        rows = (row for batch in batches for row in zip(*(batch.column(name) for name in ("lang", "section", "source", "words", "counts"))))
-        for (lang, section), group in groupby(rows, key=lambda row: (row[0].as_py(), row[1].as_py())):
-            transducer, listed = None, []
-            for source, pieces in groupby(group, key=lambda row: row[2].as_py()):
-                if source is None:
-                    listed = [words.as_py() for _, _, _, words, _ in pieces]
-                    continue
-                transducer = transducer or Transducer(listed)
-                totals = np.zeros(len(listed), np.int64)
-                for _, _, _, words, counts in pieces:
-                    ordinals = transducer.ordinals(words.as_py())
-                    known = ordinals >= 0
-                    totals[ordinals[known]] += counts.values.to_numpy()[known]  # a piece holds no word twice
-                places = np.flatnonzero(totals)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang]), pa.array([section], pa.int32()), pa.array([source]),
-                     pa.array([places.astype(np.int32)]), pa.array([totals[places]])],
-                    ["lang", "section", "source", "places", "counts"])
+        transducer, size = Transducer([]), 0
+        for _, pieces in runs(batches, "run"):
+            table = pa.Table.from_batches(pieces)
+            lang, section, source = (table.column(name)[0].as_py() for name in ("lang", "section", "source"))
+            words = table.column("term").to_pylist()
+            if source is None:
+                transducer, size = Transducer(words), len(words)
+                continue
+            ordinals = transducer.ordinals(b"\0".join(words) + b"\0")
+            totals = np.zeros(size, np.int64)
+            totals[ordinals[ordinals >= 0]] = table.column("count").to_numpy()[ordinals >= 0]
+            places = np.flatnonzero(totals)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang]), pa.array([section], pa.int32()), pa.array([source]),
+                 pa.array([places.astype(np.int32)]), pa.array([totals[places]])],
+                ["lang", "section", "source", "places", "counts"])
 
     words = docs.select("lang", "source", "text").mapInArrow(
-        deal, "lang string, section int, source string, words binary, counts array<long>")
-    listed = kept.select("lang", (F.col("ordinal") / section_terms).cast("int").alias("section"), F.lit(None).cast("string").alias("source"),
-                         F.col("term").alias("words"), F.lit(None).cast("array<long>").alias("counts"))
-    return (listed.unionByName(words).repartition("lang", "section").sortWithinPartitions(
-        "lang", "section", F.asc_nulls_first("source"), "words")
-        .mapInArrow(stream, "lang string, section int, source string, places array<int>, counts array<long>"))
+        deal, "lang string, section int, source string, term binary, count long")
+    used = words.groupBy("lang", "section", "source", "term").agg(F.sum("count").alias("count"))
+    listed = kept.select("lang", (F.col("ordinal") / section_terms).cast("int").alias("section"), "term")
+    return (listed.unionByName(used, allowMissingColumns=True)
+            .select("*", F.xxhash64("lang", "section", "source").alias("run")).repartition("lang", "section")
+            .sortWithinPartitions("lang", "section", F.asc_nulls_first("source"), "term")
+            .mapInArrow(stream, "lang string, section int, source string, places array<int>, counts array<long>"))
 
 
 def shares(counts: np.ndarray, total: np.ndarray, kept: int) -> np.ndarray:

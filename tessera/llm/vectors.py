@@ -81,12 +81,12 @@ class Best:
         self.floor[place[full]] = self.score[full]
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
-    """Batches sorted by ``task`` and ``chosen``, cut where either changes."""
+def runs(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Batches cut where one of the whole-number columns ``names`` changes, with the values between."""
 
     def cut() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in batches:
-            keys = np.stack([batch.column(name).to_numpy(zero_copy_only=False) for name in ("task", "chosen")])
+            keys = np.stack([batch.column(name).to_numpy(zero_copy_only=False) for name in names])
             edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
             for low, high in zip(edges, edges[1:]):
                 if low < high:
@@ -115,7 +115,7 @@ def meet_all(chosen: DataFrame, everyone: DataFrame, work: Callable, schema: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple = (None, None)
-        for (number, is_slice), pieces in _groups(batches):
+        for (number, is_slice), pieces in runs(batches, "task", "chosen"):
             if not is_slice:
                 held = number, pa.Table.from_batches(pieces).combine_chunks().to_batches()[0]
             elif held[0] == number:
