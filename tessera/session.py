@@ -49,6 +49,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tessera/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def finished_output(spark: SparkSession, pattern: str) -> str | None:
+    """The first folder matching ``pattern`` whose write ran to its end; None if there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return str(min(status.getPath().getParent().toString() for status in found)) if found else None
+
+
 def unique_table_name(prefix: str) -> str:
     """A catalog table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
