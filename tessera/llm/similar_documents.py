@@ -110,33 +110,45 @@ def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def signatures(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, parts`` of each row; ``set_id`` is null without words."""
+def signatures(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id, n_shingles, set_id`` of each row; ``set_id`` is null without words."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            schema = pa.schema([batch.schema.field("doc_id"), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
-                                ("parts", pa.list_(pa.int64()))])
-            yield from in_batches(
-                ((doc, len(found), _set_id(found), part_keys(found, percent)) if len(found)
-                 else (doc, 0, None, None) for doc, found in _sets(batch, length)), schema)
+            schema = pa.schema([batch.schema.field("doc_id"), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
+            yield from in_batches(((doc, len(found), _set_id(found) if len(found) else None)
+                                   for doc, found in _sets(batch, length)), schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        signed, f"doc_id {kind}, n_shingles long, set_id long, parts array<long>")
+    return docs.select("doc_id", "text").mapInArrow(signed, f"doc_id {kind}, n_shingles long, set_id long")
 
 
-def shared_blocks(signed: DataFrame) -> DataFrame:
+def set_parts(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """``part, set_id``: the keys of each row's parts, dealt out by key."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in (shingles(text, length) for text in byte_texts(batch)):
+                if len(found):
+                    keys = part_keys(found, percent)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), _set_id(found)))], ["part", "set_id"])
+
+    return docs.select("text").mapInArrow(keyed, "part long, set_id long").repartition("part")
+
+
+def shared_blocks(parts: DataFrame, signed: DataFrame) -> DataFrame:
     """``block, set_id`` for sets that share a part with another set.
 
     A part's block is named by the smallest of its sets, so that the many
     parts which the same sets share lead to one block. Blocks over the limits
     are split in pieces by set, with a block for each pair of pieces.
+    ``parts`` are by far the largest table here. They are dealt out by part
+    once; both the grouping and the join read that exchange.
     """
-    parts = signed.where("set_id is not null").select("set_id", "n_shingles", F.explode("parts").alias("part"))
     leads = (parts.groupBy("part").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last"))
              .where("lead < last").select("part", "lead"))
-    members = checkpoint(parts.join(leads, "part").groupBy("lead", "set_id").agg(F.first("n_shingles").alias("n")))
+    sizes = signed.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"))
+    members = checkpoint(parts.join(leads, "part").select("lead", "set_id").distinct().join(sizes, "set_id"))
     pieces = F.greatest(F.ceil(F.count("*") / PIECE_SETS), F.ceil(F.sum("n") / PIECE_SHINGLES)).cast("long")
     split = members.join(members.groupBy("lead").agg(pieces.alias("pieces")), "lead")
     own = F.pmod(F.xxhash64("set_id"), F.col("pieces"))
@@ -209,7 +221,7 @@ def block_links(ids: list[int], found: list[np.ndarray], percent: int) -> Iterat
 def similar_sets(docs: DataFrame, signed: DataFrame, length: int, percent: int) -> DataFrame:
     """``a, b``: links between set ids that connect all similar sets."""
     holders = signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = (shared_blocks(signed).groupBy("set_id").agg(F.collect_set("block").alias("blocks"))
+    wanted = (shared_blocks(set_parts(docs, length, percent), signed).groupBy("set_id").agg(F.collect_set("block").alias("blocks"))
               .join(holders, "set_id").groupBy("doc_id").agg(F.flatten(F.collect_list(F.transform(
                   "blocks", lambda block: F.struct("set_id", block.alias("block"))))).alias("wanted")))
 
@@ -245,7 +257,7 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     Documents without words link with nothing. A row without an id gets the component of its text, or
     null if no row with an id is linked to it.
     """
-    signed = checkpoint(signatures(docs, length, percent))
+    signed = checkpoint(signatures(docs, length))
     roots = connected_components(similar_sets(docs, signed, length, percent))
     sets = (signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
             .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
