@@ -1,20 +1,24 @@
 """Raw documents to packed training sequences, in five steps.
 
-    spark-submit corpus_pipeline.py <tables> <output>
+    spark-submit corpus_pipeline.py <tables> <steps> <output>
 
-Each step reads what the one before wrote, so a failed run can go on from the
-last finished step, and every step's decisions can be looked at.
+Each step reads what the one before wrote into the folder <steps>, so every
+step's decisions can be looked at. A run that was stopped goes on after its last
+finished step when it is started again with the same folder; use a new folder
+for other tables. An empty table of documents goes through all steps.
 """
 
 from __future__ import annotations
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import contamination, line_quality, packing, repeated_passages, similar_documents
 from tessera.llm.tokens import vocabulary_path
-from tessera.session import job_dir, read_table
+from tessera.session import finished_output, job_dir, read_table
 
 
 def drop_bad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that stand in an earlier one."""
-    return repeated_passages.remove_repeated(docs)
+    """Documents without the passages that stand in an earlier one; those left without a word go."""
+    return repeated_passages.remove_repeated(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,15 +55,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``, writing and rereading Parquet between them."""
-    folder, docs = job_dir(spark, "corpus"), read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``sf_dir``, writing and rereading Parquet between them.
+
+    Steps that an earlier run finished in ``folder`` are read, not done again.
+    Without a folder, all steps are done in a new one.
+    """
+    folder, docs = folder or job_dir(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        path = finished_output(spark, f"{folder}/{number}-*")
+        if path is None:
+            path = f"{folder}/{number}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
 if __name__ == "__main__":
     session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
-    run(session, sys.argv[1]).write.parquet(sys.argv[2])
+    run(session, sys.argv[1], sys.argv[2]).write.parquet(sys.argv[3])
