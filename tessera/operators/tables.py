@@ -5,7 +5,10 @@ slice is a set of partitions, replacing it never rewrites other data:
 
 1. new rows are staged once (so a recomputed source cannot change them),
 2. partitions that get new rows are overwritten dynamically,
-3. days of the slice that held rows but got none are overwritten with nothing.
+3. days of the slice that held rows but got none are emptied.
+
+Any number of slices are replaced together. They are a table too, which the
+rows are joined with, so plans don't grow with the number of slices.
 
 Each step is idempotent, so a rerun after a stop gives the same table.
 Rows outside the slice are never written to it; they are counted and kept
@@ -23,6 +26,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import as_date, utc_day, utc_instant
 from tessera.operators.sensors import conform_to_schema
+from tessera.session import checkpoint
 
 PARTITION_COLUMNS = ("country_id", "city", "day")
 
@@ -84,16 +88,18 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> None:
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None) -> None:
     """Create the table when missing: Parquet, partitioned by country, city and day.
 
+    Without a location its files lie with those of its database.
+
     The table overwrites partitions dynamically, so an overwrite only
     replaces the partitions its rows fall in.
     """
     cols = T.StructType([*schema.fields, T.StructField("day", T.DateType())])
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(cols)}) USING parquet "
-        f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {_sql_text(location)} "
+        f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) {f'LOCATION {_sql_text(location)}' if location else ''} "
         "OPTIONS (partitionOverwriteMode 'dynamic')"
     )
 
@@ -141,60 +147,77 @@ def scan_slice(df: DataFrame, sl: Slice, time_col: str = "timestamp") -> DataFra
     return df.where(sl.condition(time_col, df.columns))
 
 
-def _empty_partition(spark: SparkSession, table: str, schema: T.StructType, country: str, city: str,
-                     day: dt.date) -> None:
-    data_cols = [f for f in schema.fields if f.name not in PARTITION_COLUMNS]
-    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (country_id = {_sql_text(country)}, "
-        f"city = {_sql_text(city)}, day = DATE'{day.isoformat()}') SELECT {empty} WHERE false"
-    )
+def _empty_partitions(spark: SparkSession, table: str, schema: T.StructType, partitions: list[tuple]) -> None:
+    """Remove the rows of ``(country_id, city, day)`` partitions.
+
+    Partitions of a table that Spark manages are dropped with their files in
+    one statement. Elsewhere files would stay behind, so nothing is written
+    over each partition.
+    """
+    specs = [f"PARTITION (country_id = {_sql_text(country)}, city = {_sql_text(city)}, day = DATE'{day.isoformat()}')"
+             for country, city, day in sorted(partitions)]
+    if not specs:
+        return
+    if spark.catalog.getTable(table).tableType == "MANAGED":
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
+        return
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                      for f in schema.fields if f.name not in PARTITION_COLUMNS)
+    for spec in specs:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} {spec} SELECT {empty} WHERE false")
+
+
+def slice_table(spark: SparkSession, slices: list[Slice]) -> DataFrame:
+    """Slices as rows: ``country_id, city, begin, end``."""
+    return spark.createDataFrame([(sl.country_id, sl.city, sl.begin, sl.end) for sl in slices],
+                                 "country_id string, city string, begin date, end date")
+
+
+def slice_days(slices: DataFrame) -> DataFrame:
+    """Each ``country_id, city, day`` that lies in one of ``slices``, once."""
+    return slices.where("begin <= end").select(
+        "country_id", "city", F.explode(F.sequence("begin", "end")).alias("day")).distinct()
+
+
+def rows_in_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    """The rows, with their ``day``, that lie in one of ``slices``; on a partitioned table only the slices' days are read."""
+    first, last = slices.where("begin <= end").agg(F.min("begin"), F.max("end")).first()
+    return rows.where(F.col("day").between(F.lit(first), F.lit(last))).join(
+        slice_days(slices), list(PARTITION_COLUMNS), "left_semi")
 
 
 def replace_slices(spark: SparkSession, incoming: DataFrame, table: str, schema: T.StructType,
-                   slices: list[Slice], staging: str, time_col: str = "timestamp") -> LoadReport:
-    """Replace several slices of a table with the incoming rows that fall inside them.
+                   slices: DataFrame, staging: str, time_col: str = "timestamp") -> LoadReport:
+    """Replace the slices of a table with the incoming rows that fall inside them.
 
-    Incoming rows outside every slice, or without a time, are rejected and kept under
-    ``<staging>/rejected``. Returns the counts removed, added and rejected,
-    which are also written to ``<staging>/report``.
+    ``slices`` are rows of ``country_id, city, begin, end``. Incoming rows
+    outside every slice, or without a time, are rejected and kept under
+    ``<staging>/rejected``. Returns the counts removed, added and rejected;
+    ``<staging>/slices`` holds the rows deleted and added for each slice.
     """
-    if not slices:
-        return LoadReport(0, 0, 0)
-    inside = F.lit(False)
-    for sl in slices:
-        inside = inside | sl.condition(time_col)
-    existing = spark.table(table)
-    in_table = F.lit(False)
-    for sl in slices:
-        in_table = in_table | sl.condition(time_col, existing.columns)
-    # one row per slice partition that holds rows (bounded by the slices' days)
-    held = {(r["country_id"], r["city"], r["day"]): r["n"] for r in
-            existing.where(in_table).groupBy("country_id", "city", "day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    deleted = sum(held.values())
-
-    staged_path = f"{staging}/incoming"
-    with_day(conform_to_schema(incoming, schema), time_col).withColumn("_inside", F.coalesce(inside, F.lit(False))) \
-        .write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    counts = staged.groupBy().agg(
-        F.count(F.when(F.col("_inside"), 1)).alias("added"),
-        F.count(F.when(~F.col("_inside"), 1)).alias("rejected"),
-    ).first()
-    rejected = staged.where(~F.col("_inside")).drop("_inside")
-    if counts["rejected"]:
-        rejected.write.mode("overwrite").parquet(f"{staging}/rejected")
-    accepted = staged.where(F.col("_inside")).drop("_inside")
-
+    key = list(PARTITION_COLUMNS)
+    days = checkpoint(slice_days(slices))
+    held = checkpoint(rows_in_slices(spark.table(table), slices).groupBy(*key).agg(F.count("*").alias("deleted")))
+
+    with_day(conform_to_schema(incoming, schema), time_col).join(days.withColumn("_inside", F.lit(True)), key, "left") \
+        .write.mode("overwrite").parquet(f"{staging}/incoming")
+    staged = spark.read.parquet(f"{staging}/incoming")
+    accepted = staged.where("_inside").drop("_inside")
+    rejected = staged.where("_inside is null").drop("_inside")
+    rejected.write.mode("overwrite").parquet(f"{staging}/rejected")
+
+    added = accepted.groupBy(*key).agg(F.count("*").alias("added"))
+    changed = checkpoint(held.join(added, key, "full"))
     overwrite_partitions(spark, accepted, table, schema)
+    _empty_partitions(spark, table, schema, [tuple(row) for row in changed.where("added is null").select(*key).collect()])
 
-    filled = {(r["country_id"], r["city"], r["day"])
-              for r in accepted.select("country_id", "city", "day").distinct().collect()}
-    for country, city, day in sorted(set(held) - filled):
-        _empty_partition(spark, table, schema, country, city, day)
-    report = LoadReport(deleted=deleted, added=counts["added"], rejected=counts["rejected"])
-    write_report(spark, report, table, slices, f"{staging}/report")
-    return report
+    count = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    inside = (F.col("s.country_id") == F.col("c.country_id")) & (F.col("s.city") == F.col("c.city")) & \
+        F.col("c.day").between(F.col("s.begin"), F.col("s.end"))
+    slices.alias("s").join(changed.alias("c"), inside, "left").groupBy("s.country_id", "s.city", "s.begin", "s.end").agg(
+        count("deleted"), count("added")).write.mode("overwrite").parquet(f"{staging}/slices")
+    total = changed.agg(count("deleted"), count("added")).first()
+    return LoadReport(total["deleted"], total["added"], rejected.count())
 
 
 def write_report(spark: SparkSession, report: LoadReport, table: str, slices: list[Slice], path: str) -> None:
@@ -208,8 +231,10 @@ def write_report(spark: SparkSession, report: LoadReport, table: str, slices: li
 
 def replace_slice(spark: SparkSession, incoming: DataFrame, table: str, schema: T.StructType, sl: Slice,
                   staging: str, time_col: str = "timestamp") -> LoadReport:
-    """Replace one slice; see :func:`replace_slices`."""
-    return replace_slices(spark, incoming, table, schema, [sl], staging, time_col)
+    """Replace one slice; see :func:`replace_slices`. The counts are also written to ``<staging>/report``."""
+    report = replace_slices(spark, incoming, table, schema, slice_table(spark, [sl]), staging, time_col)
+    write_report(spark, report, table, [sl], f"{staging}/report")
+    return report
 
 
 def delete_slice(spark: SparkSession, table: str, schema: T.StructType, sl: Slice) -> int:
@@ -218,8 +243,7 @@ def delete_slice(spark: SparkSession, table: str, schema: T.StructType, sl: Slic
     time_col = "timestamp" if "timestamp" in existing.columns else "datetime"
     held = existing.where(sl.condition(time_col, existing.columns)).groupBy("day").agg(
         F.count(F.lit(1)).alias("n")).collect()
-    for r in sorted(held, key=lambda r: r["day"]):
-        _empty_partition(spark, table, schema, sl.country_id, sl.city, r["day"])
+    _empty_partitions(spark, table, schema, [(sl.country_id, sl.city, r["day"]) for r in held])
     return sum(r["n"] for r in held)
 
 

@@ -282,15 +282,12 @@ def _checked_readings(spark: SparkSession, data_dir: str, config: RegionConfig,
     return archive_readings(_reports(spark, data_dir), _files(spark, data_dir), config, f"{folder}/raw_load")
 
 
-def rollup(spark: SparkSession, raw: DataFrame, tables: SensorTables, slices: list[t.Slice]) -> t.LoadReport:
+def rollup(spark: SparkSession, raw: DataFrame, tables: SensorTables, slices: DataFrame) -> t.LoadReport:
     """Replace the slices of the hourly table with hourly means of the same raw slices."""
-    inside = F.lit(False)
-    for sl in slices:
-        inside = inside | sl.condition("timestamp", raw.columns)
-    hourly = s.city_hourly_mean(raw.where(inside))
-    report = t.replace_slices(spark, hourly, tables.hourly, HOURLY_SCHEMA, slices, f"{tables.folder}/rollup",
-                              time_col="datetime")
-    log.info("hourly slices %s: %s", slices, report)
+    dated = raw if "day" in raw.columns else t.with_day(raw, "timestamp")
+    report = t.replace_slices(spark, s.city_hourly_mean(t.rows_in_slices(dated, slices)), tables.hourly, HOURLY_SCHEMA,
+                              slices, f"{tables.folder}/rollup", time_col="datetime")
+    log.info("hourly slices: %s", report)
     return report
 
 
@@ -319,7 +316,7 @@ def load_report(spark: SparkSession, data_dir: str, config: RegionConfig = Regio
 def load_hourly(spark: SparkSession, data_dir: str, config: RegionConfig = RegionConfig()) -> DataFrame:
     """Roll one raw slice up to hourly means in a fresh hourly table; returns that table."""
     tables = prepare_tables(spark, data_dir, "load_hourly", import_raw=False)
-    rollup(spark, _raw(spark, data_dir), tables, [config.slice])
+    rollup(spark, _raw(spark, data_dir), tables, t.slice_table(spark, [config.slice]))
     return t.table_rows(spark, tables.hourly, HOURLY_SCHEMA)
 
 
@@ -334,7 +331,7 @@ def sensor_region_run(spark: SparkSession, data_dir: str, config: RegionConfig =
     readings = _checked_readings(spark, data_dir, config, folder)
     tables = prepare_tables(spark, data_dir, "sensor_region_run", folder=folder)
     load_raw(spark, readings, tables, config)
-    rollup(spark, spark.table(tables.raw), tables, [config.slice])
+    rollup(spark, spark.table(tables.raw), tables, t.slice_table(spark, [config.slice]))
     return t.scan_slice(t.table_rows(spark, tables.hourly, HOURLY_SCHEMA), config.slice, "datetime")
 
 
@@ -352,17 +349,9 @@ def load_counts(spark: SparkSession, data_dir: str, config: RegionConfig = Regio
     return t.load_counts(_raw(spark, data_dir), readings, config.slice)
 
 
-def configured_areas(spark: SparkSession, data_dir: str) -> list[dict]:
-    """The load areas of the configuration table ``city_areas``."""
-    return [r.asDict() for r in read_table(spark, data_dir, "city_areas").collect()]
-
-
-def _area_frame(spark: SparkSession, areas: list[dict]) -> DataFrame:
-    return spark.createDataFrame(
-        [(a["area_id"], a["country_id"], a["city"], a["lat_min"], a["lat_max"], a["lon_min"], a["lon_max"])
-         for a in areas],
-        "area_id int, area_country string, area_city string, lat_min double, lat_max double, "
-        "lon_min double, lon_max double")
+def configured_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load areas of ``city_areas``, as :func:`area_sensor_keys` takes them."""
+    return read_table(spark, data_dir, "city_areas").withColumnsRenamed({"country_id": "area_country", "city": "area_city"})
 
 
 def area_sensor_keys(reports: DataFrame, area_df: DataFrame, value_type: str, positive_id: bool) -> DataFrame:
@@ -387,11 +376,10 @@ def area_sensor_keys(reports: DataFrame, area_df: DataFrame, value_type: str, po
     ).distinct()
 
 
-def _area_fetches(spark: SparkSession, data_dir: str, areas: list[dict], begin: str, end: str, value_type: str,
-                  positive_id: bool) -> tuple[DataFrame, DataFrame]:
+def _area_fetches(spark: SparkSession, data_dir: str, begin: str, end: str, value_type: str, positive_id: bool) -> tuple[DataFrame, DataFrame]:
     """Per-area keys and the latest fetch of every per-area archive url (checkpointed)."""
     reports, files = _reports(spark, data_dir), _files(spark, data_dir)
-    keys = checkpoint(area_sensor_keys(reports, _area_frame(spark, areas), value_type, positive_id))
+    keys = checkpoint(area_sensor_keys(reports, configured_areas(spark, data_dir), value_type, positive_id))
     manifest = archive.archive_manifest(keys, begin, end)
     return keys, checkpoint(_fetch_status(files, manifest))
 
@@ -414,28 +402,22 @@ def load_all_areas(spark: SparkSession, data_dir: str, begin: str = "2024-01-01"
     load no file keep their raw slices as they were, which are rolled up like
     all others; they are listed under ``<folder>/areas_without_files``.
     """
-    areas = configured_areas(spark, data_dir)
+    areas = read_table(spark, data_dir, "city_areas")
     folder = job_dir(spark, "load_all_areas")
-    configs = {a["area_id"]: RegionConfig(a["country_id"], a["city"], begin, end, a["lat_min"], a["lat_max"],
-                                          a["lon_min"], a["lon_max"], value_type, positive_id) for a in areas}
-    _, status = _area_fetches(spark, data_dir, areas, begin, end, value_type, positive_id)
+    _, status = _area_fetches(spark, data_dir, begin, end, value_type, positive_id)
     _refuse_failed_fetches(status)
     tables = prepare_tables(spark, data_dir, "load_all_areas", folder=folder)
     folder = f"{tables.folder}/raw_load"
     status.where(~_loaded() | F.col("status").isNull()).select(
         "area_id", "url", "status", _skip_reason().alias("error")).write.mode("overwrite").parquet(f"{folder}/skipped")
     loaded = status.where(_loaded())
-    loaded_areas = {r["area_id"] for r in loaded.select("area_id").distinct().collect()}
-    idle = [a for a in areas if a["area_id"] not in loaded_areas]
-    spark.createDataFrame([(a["area_id"], a["country_id"], a["city"]) for a in idle],
-                          "area_id int, country_id string, city string") \
+    areas.join(loaded, "area_id", "left_anti").select("area_id", "country_id", "city") \
         .write.mode("overwrite").parquet(f"{tables.folder}/areas_without_files")
-    if idle:
-        log.info("areas without files: %s", [a["city"] for a in idle])
-    slices = [configs[i].slice for i in sorted(loaded_areas)]
+    period = [F.lit(as_date(begin)).alias("begin"), F.lit(as_date(end)).alias("end")]
     readings = archive.parse_archive_files(loaded, keep=("country_id", "city"))
-    t.replace_slices(spark, readings, tables.raw, RAW_SCHEMA, slices, folder)
-    rollup(spark, spark.table(tables.raw), tables, [c.slice for c in configs.values()])
+    t.replace_slices(spark, readings, tables.raw, RAW_SCHEMA,
+                     loaded.select("country_id", "city", *period).distinct(), folder)
+    rollup(spark, spark.table(tables.raw), tables, areas.select("country_id", "city", *period).distinct())
     return t.table_rows(spark, tables.hourly, HOURLY_SCHEMA)
 
 
@@ -446,8 +428,7 @@ def areas_without_files(spark: SparkSession, data_dir: str, begin: str = "2024-0
     Such areas would load nothing in a run over all areas; ``sensors`` is the
     number of sensors discovered in each (0 when the box holds none).
     """
-    areas = configured_areas(spark, data_dir)
-    keys, status = _area_fetches(spark, data_dir, areas, begin, end, value_type, positive_id)
+    keys, status = _area_fetches(spark, data_dir, begin, end, value_type, positive_id)
     loaded = status.where(_loaded()).select("area_id").distinct()
     per_area = keys.groupBy("area_id").agg(F.countDistinct("sensor_key").alias("sensors"))
     return (
@@ -467,8 +448,7 @@ def raw_table_gaps(spark: SparkSession, data_dir: str, value_type: str = "P1", p
     """
     raw = _raw(spark, data_dir).where(F.col("timestamp").isNotNull())
     first, last = raw.agg(F.min(utc_day("timestamp")), F.max(utc_day("timestamp"))).first()
-    areas = read_table(spark, data_dir, "city_areas").withColumnsRenamed({"country_id": "area_country", "city": "area_city"})
-    keys = area_sensor_keys(_reports(spark, data_dir), areas, value_type, positive_id).select(
+    keys = area_sensor_keys(_reports(spark, data_dir), configured_areas(spark, data_dir), value_type, positive_id).select(
         "country_id", "city", "sensor_key").distinct()
     if first is None:
         keys, first, last = keys.limit(0), dt.date(1970, 1, 1), dt.date(1970, 1, 1)
