@@ -188,3 +188,31 @@ def dependency_cycles(edges: DataFrame) -> DataFrame:
     for f in found[1:]:
         out = out.unionByName(f)
     return out.distinct()
+
+
+def waves(edges: DataFrame, counted: Column) -> DataFrame:
+    """``node, component, wave`` for every node of ``edges(src, tgt)``; cycles are taken as one.
+
+    Nodes that reach each other form a component, named by its smallest node;
+    any other node is one of its own. ``counted``, an expression of ``node``,
+    tells which nodes count as steps. A component's wave is the largest number
+    of other components with such nodes on a path that leads to it.
+
+    Each round is one job that passes on only the waves that have grown.
+    """
+    e = _checkpoint(_distinct_edges(edges))
+    cycles = dependency_cycles(e)
+    nodes = e.select(F.explode(F.array("src", "tgt")).alias("node")).distinct()
+    members = _checkpoint(nodes.join(cycles, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+    lead = lambda end: members.select(F.col("node").alias(end), F.col("component").alias(f"{end}_lead"))
+    between = _checkpoint(e.join(lead("src"), "src").join(lead("tgt"), "tgt").where("src_lead <> tgt_lead").select(
+        F.col("src_lead").alias("src"), F.col("tgt_lead").alias("tgt")).distinct())
+    state, grown = _checkpoint_counting(members.groupBy("component").agg(F.max(counted.cast("int")).alias("step")).select(
+        "component", "step", F.lit(0).alias("wave"), F.lit(True).alias("grown")), F.lit(True))
+    while grown:
+        newest = state.where("grown").select(F.col("component").alias("src"), (F.col("wave") + F.col("step")).alias("_wave"))
+        pushed = between.join(newest, "src").groupBy(F.col("tgt").alias("component")).agg(F.max("_wave").alias("_wave"))
+        state, grown = _checkpoint_counting(state.join(pushed, "component", "left").select(
+            "component", "step", F.greatest("wave", "_wave").alias("wave"),
+            F.coalesce(F.col("_wave") > F.col("wave"), F.lit(False)).alias("grown")), F.col("grown"))
+    return members.join(state.select("component", "wave"), "component").select("node", "component", "wave")

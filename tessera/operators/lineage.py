@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import node_class, qualified_name
+from tessera.operators.graph import waves
 from tessera.sources.catalog import listed_tables
 
 # Block separators: a notebook cell marker, or a newline followed by '--'.
@@ -223,3 +224,25 @@ def unused_tables(tables: DataFrame, scripts: DataFrame) -> DataFrame:
     named = listed_tables(tables).withColumn("_name", plain(qualified_name("table_schema", "table_name")))
     return named.join(read, "_name", "left_anti").join(saved, "_name", "left").select(
         "table_id", "table_schema", "table_name", "table_owner", F.coalesce("_saved", F.lit(False)).alias("written"))
+
+
+def script_run_order(scripts: DataFrame) -> DataFrame:
+    """``script_id, run_group, wave``: when to run each script so that the tables it reads are fresh.
+
+    A script runs after all scripts that save a table it reads. Scripts that
+    need each other run as one group, named by its smallest ``script_id``;
+    ``wave`` 0 needs nothing else, each later wave only earlier ones. Tables
+    are nodes of the graph beside the scripts, so one that many scripts save
+    and many read adds an edge for each of them, not for each pair.
+    """
+    blocks = split_blocks(scripts)
+    saved = extract_writes(blocks, with_kind=True).where(F.col("kind") == "table").select("script_id", F.col("target").alias("name"))
+    read = extract_reads(blocks, clean=True).select("script_id", F.col("source").alias("name")).join(
+        script_views(blocks), ["script_id", "name"], "left_anti")
+    script, table = F.concat(F.lit("s"), "script_id"), F.concat(F.lit("t"), "name")
+    edges = saved.select(script.alias("src"), table.alias("tgt")).union(read.select(table, script))
+    placed = waves(edges, F.col("node").startswith("s")).where(F.col("node").startswith("s")).select(
+        F.substring("node", 2, 1 << 30).alias("script_id"), "component", "wave")
+    groups = placed.groupBy("component").agg(F.min("script_id").alias("run_group"))
+    return scripts.select("script_id").join(placed.join(groups, "component"), "script_id", "left").select(
+        "script_id", F.coalesce("run_group", "script_id").alias("run_group"), F.coalesce("wave", F.lit(0)).alias("wave"))

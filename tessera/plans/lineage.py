@@ -132,6 +132,11 @@ def change_impact(spark: SparkSession, data_dir: str, table: str = "core.dim_cal
     return graph.reachable_nodes(ln.corpus_dependency_edges(_scripts(spark, data_dir), clean=True), table)
 
 
+def script_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run groups and waves for a full refresh: each script after those whose tables it reads."""
+    return ln.script_run_order(_scripts(spark, data_dir))
+
+
 def unused_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog tables that no script reads, with their owner and whether a script still writes them."""
     return ln.unused_tables(read_table(spark, data_dir, "catalog_tables"), _scripts(spark, data_dir))
@@ -265,6 +270,22 @@ walk(node, steps) AS (
   SELECT tgt, 1 FROM e WHERE src = 'core.dim_calendar'
   UNION SELECT e.tgt, w.steps + 1 FROM walk w JOIN e ON e.src = w.node WHERE w.steps < (SELECT count(DISTINCT src) FROM e))
 SELECT node, CAST(min(steps) AS INTEGER) AS steps FROM walk WHERE node <> 'core.dim_calendar' GROUP BY node"""
+SCRIPT_RUN_ORDER_SQL = f"""
+WITH RECURSIVE need AS (
+  SELECT DISTINCT r.script_id AS b, w.script_id AS a FROM ({EXTRACT_READS_CLEAN_SQL}) r JOIN ({_WRITES_SQL}) w
+  ON w.target = r.source AND w.kind = 'table' AND w.script_id <> r.script_id
+  WHERE NOT EXISTS (SELECT 1 FROM ({_VIEWS_SQL}) v WHERE v.script_id = r.script_id AND v.name = r.source)),
+reach(b, a) AS (SELECT b, a FROM need UNION SELECT r.b, n.a FROM reach r JOIN need n ON n.b = r.a),
+grouped AS (
+  SELECT s.script_id, least(s.script_id, coalesce(min(r.a), s.script_id)) AS run_group FROM scripts s
+  LEFT JOIN (SELECT r.b, r.a FROM reach r JOIN reach q ON q.b = r.a AND q.a = r.b) r ON r.b = s.script_id GROUP BY s.script_id),
+between AS (
+  SELECT DISTINCT g.run_group AS b, h.run_group AS a FROM need n JOIN grouped g ON g.script_id = n.b
+  JOIN grouped h ON h.script_id = n.a WHERE g.run_group <> h.run_group),
+walk(run_group, wave) AS (
+  SELECT run_group, 0 FROM grouped UNION SELECT n.b, w.wave + 1 FROM walk w JOIN between n ON n.a = w.run_group)
+SELECT g.script_id, g.run_group, CAST(max(w.wave) AS INTEGER) AS wave FROM grouped g JOIN walk w USING (run_group)
+GROUP BY g.script_id, g.run_group"""
 UNUSED_TABLES_SQL = f"""
 SELECT table_id, table_schema, table_name, table_owner,
   name IN (SELECT lower(replace(target, '`', '')) FROM ({_WRITES_SQL}) WHERE kind = 'table') AS written

@@ -584,9 +584,9 @@ SELECT url, {_field_sql('sensor_id')} AS sensor_id, {_field_sql('timestamp')} AS
 FROM ({_lines_sql(_LATEST_SQL)})"""
 TAG_REGION_SQL = (f"SELECT url, sensor_id, timestamp, p1, p2, 'PL' AS country_id, 'Krakow' AS city "
                   f"FROM ({_ARCHIVE_READINGS_SQL})")
-_RAW_COLUMNS_SQL = ("country_id, city, sensor_id, sensor_type, location, CAST(lat AS FLOAT) AS lat, "
+RAW_COLUMNS_SQL = ("country_id, city, sensor_id, sensor_type, location, CAST(lat AS FLOAT) AS lat, "
                     "CAST(lon AS FLOAT) AS lon, timestamp, CAST(p1 AS FLOAT) AS p1, CAST(p2 AS FLOAT) AS p2")
-CONFORM_TO_SCHEMA_SQL = (f"SELECT {_RAW_COLUMNS_SQL} FROM (SELECT *, 'PL' AS country_id, 'Krakow' AS city "
+CONFORM_TO_SCHEMA_SQL = (f"SELECT {RAW_COLUMNS_SQL} FROM (SELECT *, 'PL' AS country_id, 'Krakow' AS city "
                          f"FROM ({_ARCHIVE_READINGS_SQL}))")
 
 _SLICE_SQL = ("country_id = 'PL' AND city = 'Krakow' AND timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00' "
@@ -606,7 +606,7 @@ SELECT {keys}, date_trunc('hour', timestamp) AS datetime, avg(CAST(location AS D
 FROM ({source}) GROUP BY ALL"""
 
 
-def _city_hourly_sql(source: str) -> str:
+def city_hourly_sql(source: str) -> str:
     return f"""
 SELECT country_id, city, datetime, sensor_id, CAST(trunc(location) AS INTEGER) AS location, CAST(lat AS FLOAT) AS lat,
   CAST(lon AS FLOAT) AS lon, CAST(p1 AS FLOAT) AS p1, CAST(p2 AS FLOAT) AS p2
@@ -617,7 +617,7 @@ SENSOR_HOURLY_MEAN_SQL = f"""
 SELECT sensor_id, datetime, location, lat,
   lon, p1, p2
 FROM ({_hourly_sql('SELECT * FROM raw_readings', 'sensor_id')})"""
-CITY_HOURLY_MEAN_SQL = _city_hourly_sql("SELECT * FROM raw_readings")
+CITY_HOURLY_MEAN_SQL = city_hourly_sql("SELECT * FROM raw_readings")
 _PERIOD_SQL = f"""
 SELECT sensor_id, count(*) AS hours, avg(p1) AS p1, avg(p2) AS p2
 FROM ({_hourly_sql('SELECT * FROM raw_readings', 'sensor_id')}) GROUP BY sensor_id"""
@@ -642,23 +642,25 @@ DELETE_RAW_SLICE_SQL = f"SELECT * FROM raw_readings WHERE NOT ({_SLICE_SQL})"
 LOAD_RAW_ARCHIVE_SQL = f"""
 SELECT * FROM raw_readings WHERE NOT ({_SLICE_SQL})
 UNION ALL
-SELECT {_RAW_COLUMNS_SQL} FROM ({_LOADED_SQL}) WHERE {_SLICE_SQL}"""
-LOAD_HOURLY_SQL = _city_hourly_sql(SCAN_SLICE_SQL)
-SENSOR_REGION_RUN_SQL = _city_hourly_sql(f"SELECT {_RAW_COLUMNS_SQL} FROM ({_LOADED_SQL}) WHERE {_SLICE_SQL}")
+SELECT {RAW_COLUMNS_SQL} FROM ({_LOADED_SQL}) WHERE {_SLICE_SQL}"""
+LOAD_HOURLY_SQL = city_hourly_sql(SCAN_SLICE_SQL)
+SENSOR_REGION_RUN_SQL = city_hourly_sql(f"SELECT {RAW_COLUMNS_SQL} FROM ({_LOADED_SQL}) WHERE {_SLICE_SQL}")
 _DAY_LOADED_SQL = _loaded_sql(_discover_sql("P2", False), "2024-01-10", "2024-01-10", "PL", "Krakow")
 SENSOR_DAY_SUMMARY_SQL = f"""
 SELECT avg(p1) AS p1, avg(p2) AS p2 FROM (
   SELECT sensor_id, avg(p1) AS p1, avg(p2) AS p2 FROM ({_hourly_sql(_DAY_LOADED_SQL, 'sensor_id')})
   GROUP BY sensor_id)"""
 
-_AREA_CTES_SQL = f"""
+# Keys of the sensors in each area's box, as the first part of a longer statement.
+AREA_KEYS_SQL = f"""
 WITH entries AS (SELECT *, {_number_sql('latitude')} AS lat_n, {_number_sql('longitude')} AS lon_n
                  FROM ({FLATTEN_SNAPSHOT_SQL})),
 keys AS (
   SELECT DISTINCT a.area_id, a.country_id, a.city, {_KEY_SQL.format(t='e.sensor_type_name', i='e.sensor_id')} AS sensor_key
   FROM entries e JOIN city_areas a ON e.country = a.country_id AND e.lat_n BETWEEN a.lat_min AND a.lat_max
     AND e.lon_n BETWEEN a.lon_min AND a.lon_max
-  WHERE e.value_type = 'P1' AND e.exact_location = 0 AND e.indoor = 0 AND e.report_id > 0),
+  WHERE e.value_type = 'P1' AND e.exact_location = 0 AND e.indoor = 0 AND e.report_id > 0)"""
+_AREA_CTES_SQL = f"""{AREA_KEYS_SQL},
 manifest AS (
   SELECT k.area_id, k.country_id, k.city, 'https://archive.airdata.example/' || strftime(d, '%Y-%m-%d') || '/'
     || strftime(d, '%Y-%m-%d') || '_' || k.sensor_key || '.csv' AS url
@@ -675,12 +677,12 @@ raw_after AS (
     AND r.timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00'
     AND EXISTS (SELECT 1 FROM loaded l WHERE l.country_id = r.country_id AND l.city = r.city))
   UNION ALL
-  SELECT {_RAW_COLUMNS_SQL} FROM readings r WHERE r.timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  SELECT {RAW_COLUMNS_SQL} FROM readings r WHERE r.timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
     AND r.timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00')
 SELECT * FROM raw_after r WHERE r.timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
   AND r.timestamp < TIMESTAMPTZ '2024-01-03 00:00:00+00'
   AND EXISTS (SELECT 1 FROM city_areas l WHERE l.country_id = r.country_id AND l.city = r.city)"""
-LOAD_ALL_AREAS_SQL = _city_hourly_sql(_ALL_AREAS_SQL)
+LOAD_ALL_AREAS_SQL = city_hourly_sql(_ALL_AREAS_SQL)
 AREAS_WITHOUT_FILES_SQL = f"""
 {_AREA_CTES_SQL}
 SELECT a.area_id, a.country_id, a.city, CAST(count(DISTINCT k.sensor_key) AS BIGINT) AS sensors

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("city_areas", "sensor_reports", "archive_files", "raw_readings", "api_responses",
+TABLES = ("city_areas", "sensor_reports", "archive_files", "archive_server", "raw_readings", "api_responses",
           "catalog_tables", "access_grants", "scripts")
 
 
