@@ -122,8 +122,11 @@ def rank_cities(cities: DataFrame) -> DataFrame:
 
 
 def station_daily_mean(measurements: DataFrame, pollutants: Sequence[str]) -> DataFrame:
-    """``(country_id, city, day, pollutant, station_mean)``: mean of the stations' values per UTC day; repeats count."""
-    rows = measurements.where(F.col("parameter").isin(*pollutants) & F.col("value").isNotNull())
+    """``(country_id, city, day, pollutant, station_mean)``: mean of the stations' values per UTC day.
+
+    Repeated measurements count, values that are null or not a number don't.
+    """
+    rows = measurements.where(F.col("parameter").isin(*pollutants) & without_nan("value").isNotNull())
     return rows.groupBy(
         F.col("country").alias("country_id"), city_from_location("location").alias("city"),
         F.substring("date.utc", 1, 10).try_cast("date").alias("day"), F.col("parameter").alias("pollutant"),

@@ -147,7 +147,7 @@ def scan_slice(df: DataFrame, sl: Slice, time_col: str = "timestamp") -> DataFra
     return df.where(sl.condition(time_col, df.columns))
 
 
-def _empty_partitions(spark: SparkSession, table: str, schema: T.StructType, partitions: list[tuple]) -> None:
+def empty_partitions(spark: SparkSession, table: str, schema: T.StructType, partitions: list[tuple]) -> None:
     """Remove the rows of ``(country_id, city, day)`` partitions.
 
     Partitions of a table that Spark manages are dropped with their files in
@@ -209,7 +209,7 @@ def replace_slices(spark: SparkSession, incoming: DataFrame, table: str, schema:
     added = accepted.groupBy(*key).agg(F.count("*").alias("added"))
     changed = checkpoint(held.join(added, key, "full"))
     overwrite_partitions(spark, accepted, table, schema)
-    _empty_partitions(spark, table, schema, [tuple(row) for row in changed.where("added is null").select(*key).collect()])
+    empty_partitions(spark, table, schema, [tuple(row) for row in changed.where("added is null").select(*key).collect()])
 
     count = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
     inside = (F.col("s.country_id") == F.col("c.country_id")) & (F.col("s.city") == F.col("c.city")) & \
@@ -243,7 +243,7 @@ def delete_slice(spark: SparkSession, table: str, schema: T.StructType, sl: Slic
     time_col = "timestamp" if "timestamp" in existing.columns else "datetime"
     held = existing.where(sl.condition(time_col, existing.columns)).groupBy("day").agg(
         F.count(F.lit(1)).alias("n")).collect()
-    _empty_partitions(spark, table, schema, [(sl.country_id, sl.city, r["day"]) for r in held])
+    empty_partitions(spark, table, schema, [(sl.country_id, sl.city, r["day"]) for r in held])
     return sum(r["n"] for r in held)
 
 

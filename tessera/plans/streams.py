@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import tables as t
 from tessera.plans.common import log
 from tessera.plans.sensors import CITY_HOURLY_MEAN_SQL, archive_readings_sql
-from tessera.schemas import HOURLY_SCHEMA
+from tessera.schemas import HOURLY_SCHEMA, RAW_SCHEMA
 from tessera.session import job_dir, read_table
 from tessera.streaming import read_parquet_stream
 from tessera.streaming.archive_ingest import ArchiveIngest
@@ -30,27 +30,36 @@ def _whole_table(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parque[t]"
 
 
+def _table_of(folder: str, kind: str) -> str:
+    """A table name that a later run with the same folder finds again."""
+    return f"{kind}_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+
+
 def stream_archive_ingest(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None,
-                          root: str | None = None) -> DataFrame:
-    """Stream the archive fetch log into the raw store; returns its readings once caught up.
+                          root: str | None = None, table: str | None = None) -> DataFrame:
+    """Stream the archive fetch log into the raw table ``table``; returns the table once caught up.
 
-    Failed fetches are listed under ``<folder>/failed_fetches``.
+    Without a table, a new one is made for the folder. Failed fetches are
+    listed under ``<folder>/failed_fetches``.
     """
     folder = root or job_dir(spark, "stream_archive_ingest")
-    ingest = ArchiveIngest(spark, folder, read_table(spark, data_dir, "city_areas"))
+    if table is None:
+        table = _table_of(folder, "raw")
+        t.ensure_table(spark, table, RAW_SCHEMA, f"{folder}/raw")
+    ingest = ArchiveIngest(spark, f"{folder}/stream", read_table(spark, data_dir, "city_areas"), table)
     source = read_parquet_stream(spark, _whole_table(data_dir, "archive_files"),
                                  _schema(spark, data_dir, "archive_files"), files_per_trigger=files_per_trigger)
     ingest.start(source).awaitTermination()
     ingest.failed_fetches().write.mode("overwrite").parquet(f"{folder}/failed_fetches")
     log.info("archive ingest caught up in %s", folder)
-    return ingest.raw_readings()
+    return t.table_rows(spark, table, RAW_SCHEMA)
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None,
                           root: str | None = None) -> DataFrame:
     """Stream raw readings into a fresh hourly table; returns the table once caught up."""
     folder = root or job_dir(spark, "stream_hourly_means")
-    table = f"hourly_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+    table = _table_of(folder, "hourly")
     t.ensure_table(spark, table, HOURLY_SCHEMA, f"{folder}/hourly")
     updater = HourlyUpdater(spark, table, f"{folder}/stream")
     source = read_parquet_stream(spark, _whole_table(data_dir, "raw_readings"),

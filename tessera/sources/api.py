@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.schemas import CITIES_BODY_SCHEMA, MEASUREMENTS_BODY_SCHEMA
 
@@ -45,14 +49,33 @@ def read_measurements(responses: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf(T.StringType())
+def names_once(bodies: pd.Series) -> pd.Series:
+    """JSON texts with each name of an object once; null for anything that is not JSON."""
+
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    def rewritten(body: str | None) -> str | None:
+        try:
+            return None if body is None else json.dumps(json.loads(body, parse_constant=refuse))
+        except (ValueError, RecursionError):
+            return None
+
+    return bodies.map(rewritten)
+
+
 def read_city_feed(responses: DataFrame) -> DataFrame:
     """Station feeds parsed without a schema; invalid bodies never fail the job.
 
     ``valid`` tells whether the body is well-formed JSON, ``feed_status`` is
     the top-level status text and ``aqi`` the number at ``data.aqi`` (null
-    when absent or not a number).
+    when absent or not a number). Where an object repeats a name, its last
+    value counts.
     """
-    payload = F.try_parse_json("body")
+    parsed = F.try_parse_json("body")
+    # Python sees only the few bodies that this parser turns down.
+    payload = F.coalesce(parsed, F.try_parse_json(names_once(F.when(parsed.isNull(), F.col("body")))))
     aqi = F.try_variant_get(payload, "$.data.aqi", "variant")
     aqi_type = F.schema_of_variant(aqi)
     numeric = aqi_type.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | aqi_type.startswith("DECIMAL")

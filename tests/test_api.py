@@ -23,11 +23,16 @@ def test_city_feed_never_fails_on_bad_bodies(spark):
         (6, "feed", "u", 200, '[1, 2]'),
         (7, "feed", "u", 200, '{"status":7,"data":{"aqi":12.5}}'),
         (8, "cities", "u", 200, '{"results":[]}'),
+        (9, "feed", "u", 200, '{"status":"no","x":{"y":1,"y":2},"status":"ok","data":{"aqi":3}}'),
+        (10, "feed", "u", 200, "{'status':'ok'}"),
+        (11, "feed", "u", 200, '{"a":NaN,"a":1}'),
+        (12, "feed", "u", 200, '{"a":1,"a":2} {}'),
     ]
     got = {r.request_id: (r.valid, r.feed_status, r.aqi)
            for r in api.read_city_feed(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {1: (True, "ok", 139.0), 2: (False, None, None), 3: (True, "error", None), 4: (True, "ok", None),
-                   5: (False, None, None), 6: (True, None, None), 7: (True, None, 12.5)}
+                   5: (False, None, None), 6: (True, None, None), 7: (True, None, 12.5),
+                   9: (True, "ok", 3.0), 10: (False, None, None), 11: (False, None, None), 12: (False, None, None)}
 
 
 def test_invalid_city_list_fails(spark):
@@ -65,3 +70,11 @@ def test_measurements_keep_repeats_and_nulls(spark):
     flat = m.flatten_measurements(api.read_measurements(spark.createDataFrame(rows, SCHEMA)))
     got = [tuple(r) for r in flat.collect()]
     assert got == [("A, x", None, -1.0, "2024-01-01T01:00:00+01:00", None, None, "A")] * 2
+
+
+def test_station_means_skip_values_that_are_not_numbers(spark):
+    rows = [("PL", "Krakow, A", "pm10", 5.0, ("2024-01-01T01:00:00Z",)), ("PL", "Krakow", "pm10", float("nan"), ("2024-01-01T02:00:00Z",)),
+            ("PL", "Krakow", "pm10", None, ("2024-01-01T03:00:00Z",)), ("PL", "Lodz", "pm10", float("nan"), ("2024-01-01T02:00:00Z",))]
+    table = spark.createDataFrame(rows, "country string, location string, parameter string, value double, date struct<utc:string>")
+    got = m.station_daily_mean(table, ("pm10",)).collect()
+    assert [(r.city, r.station_mean) for r in got] == [("Krakow", 5.0)]

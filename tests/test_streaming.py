@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,12 +10,13 @@ import pyarrow.parquet as pq
 
 from tessera.operators import sensors as s
 from tessera.operators import tables as t
+from tessera.plans.streams import STREAM_ARCHIVE_INGEST_SQL
 from tessera.schemas import HOURLY_SCHEMA, RAW_SCHEMA
 from tessera.session import job_dir, unique_table_name
 from tessera.streaming import read_parquet_stream
 from tessera.streaming.archive_ingest import ArchiveIngest
 from tessera.streaming.hourly import HourlyUpdater
-from tests.compare import diff, spark_rows
+from tests.compare import diff, duck, duck_rows, spark_rows
 
 
 def _split(path: str, parts: int) -> list[str]:
@@ -35,36 +37,52 @@ def _land(paths):
         os.rename(p, p[: -len(".pending")])
 
 
-def test_archive_ingest_restart_gives_same_rows(spark, data_root):
-    data = os.path.join(data_root, "sf0.001")
-    areas = spark.read.parquet(f"{data}/city_areas.parquet")
-    schema = spark.read.parquet(f"{data}/archive_files.parquet").schema
+LOG = "file_id bigint, url string, status int, error string, fetched_at timestamp, body string"
 
-    once = _split(f"{data}/archive_files.parquet", 3)
-    _land(once)
-    one = ArchiveIngest(spark, job_dir(spark, "test_ingest_once"), areas)
-    one.start(read_parquet_stream(spark, os.path.dirname(once[0]), schema)).awaitTermination()
-    expected = spark_rows(one.raw_readings())
 
-    parts = _split(f"{data}/archive_files.parquet", 3)
-    two = ArchiveIngest(spark, job_dir(spark, "test_ingest_restart"), areas)
-    folder = os.path.dirname(parts[0])
-    _land(parts[:1])
-    two.start(read_parquet_stream(spark, folder, schema, files_per_trigger=1)).awaitTermination()
-    _land(parts[1:])
-    two.start(read_parquet_stream(spark, folder, schema, files_per_trigger=1)).awaitTermination()
-    assert not diff(spark_rows(two.raw_readings()), expected)
-    assert len(expected) > 0
+def _file(sensor: int, *readings: tuple[str, int]) -> str:
+    """A made-up archive file."""
+    return "\n".join(["sensor_id;sensor_type;location;lat;lon;timestamp;P1;P2",
+                      *(f"{sensor};SDS011;1;50.05;19.9;{at};{value};1" for at, value in readings), ""])
 
 
-def test_replayed_batch_does_not_double(spark, data_root):
+def test_refetched_files_replace_their_own_rows_only(spark, data_root):
+    root, table = job_dir(spark, "test_ingest"), unique_table_name("raw_ingest")
+    t.ensure_table(spark, table, RAW_SCHEMA, f"{root}/raw")
+    areas = spark.read.parquet(os.path.join(data_root, "sf0.001", "city_areas.parquet"))
+    at = lambda day, hour=0: dt.datetime(2024, 1, day, hour)
+    reading = lambda sensor, day, value: ("PL", "Krakow", sensor, "SDS011", 1, 50.05, 19.9, at(day, 5), float(value), 1.0)
+    held = [reading(1, 1, 10), reading(77, 1, 3), reading(77, 4, 3)]  # the first equals a reading of the file
+    t.append_rows(spark, spark.createDataFrame(held, RAW_SCHEMA), table, RAW_SCHEMA)
+
+    first = [(1, "a", 200, None, at(5), _file(1, ("2024-01-01T05:00:00", 10), ("2024-01-02T05:00:00", 11))),
+             (1, "a", 200, None, at(5), _file(1, ("2024-01-01T05:00:00", 10), ("2024-01-02T05:00:00", 11))),
+             (2, "b", 404, "missing", at(5), None), (3, "c", 200, None, at(5), _file(3, ("2024-01-01T05:00:00", 30)))]
+    second = [first[0], (4, "a", 200, None, at(6), _file(1, ("2024-01-01T05:00:00", 12))), (5, "a", 200, None, at(4), _file(1, ("2024-01-03T05:00:00", 9))),
+              (6, "b", 200, None, at(6), _file(2, ("2024-01-01T05:00:00", 20))), (7, "c", 404, "gone", at(7), None)]
+    ingest = ArchiveIngest(spark, f"{root}/stream", areas, table)
+    rows = lambda: sorted((r.sensor_id, r.timestamp.day, r.p1) for r in t.table_rows(spark, table, RAW_SCHEMA).collect())
+    for _ in range(2):  # a repeated batch changes nothing
+        ingest._write_batch(spark.createDataFrame(first, LOG), 0)
+        assert rows() == [(1, 1, 10.0), (1, 1, 10.0), (1, 2, 11.0), (3, 1, 30.0), (77, 1, 3.0), (77, 4, 3.0)]
+    for _ in range(2):
+        ingest._write_batch(spark.createDataFrame(second, LOG), 1)
+        assert rows() == [(1, 1, 10.0), (1, 1, 12.0), (2, 1, 20.0), (3, 1, 30.0), (77, 1, 3.0), (77, 4, 3.0)]
+    assert [(r.url, r.error) for r in ingest.failed_fetches().collect()] == [("c", "gone")]
+
+
+def test_archive_ingest_restart_gives_same_rows(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
-    ingest = ArchiveIngest(spark, job_dir(spark, "test_replay"), spark.read.parquet(f"{data}/city_areas.parquet"))
-    batch = spark.read.parquet(f"{data}/archive_files.parquet").dropDuplicates(["file_id"])
-    ingest._write_batch(batch, 0)
-    first = ingest.raw_readings().count()
-    ingest._write_batch(batch, 0)
-    assert ingest.raw_readings().count() == first
+    areas = spark.read.parquet(f"{data}/city_areas.parquet")
+    schema = spark.read.parquet(f"{data}/archive_files.parquet").schema
+    parts, root, table = _split(f"{data}/archive_files.parquet", 3), job_dir(spark, "test_restart"), unique_table_name("raw_restart")
+    t.ensure_table(spark, table, RAW_SCHEMA, f"{root}/raw")
+    for landed in (parts[:1], parts[1:]):
+        _land(landed)
+        source = read_parquet_stream(spark, os.path.dirname(parts[0]), schema, files_per_trigger=1)
+        ArchiveIngest(spark, f"{root}/stream", areas, table).start(source).awaitTermination()
+    want = duck_rows(duck(data), STREAM_ARCHIVE_INGEST_SQL)
+    assert want and not diff(spark_rows(t.table_rows(spark, table, RAW_SCHEMA)), want)
 
 
 def test_hourly_stream_matches_batch_means_with_late_rows(spark, data_root):
@@ -84,16 +102,3 @@ def test_hourly_stream_matches_batch_means_with_late_rows(spark, data_root):
     got = spark_rows(t.table_rows(spark, table, HOURLY_SCHEMA))
     want = spark_rows(s.city_hourly_mean(raw))
     assert not diff(got, want)
-
-
-def test_published_raw_table_holds_the_resolved_rows(spark, data_root):
-    data = os.path.join(data_root, "sf0.001")
-    root = job_dir(spark, "test_publish")
-    ingest = ArchiveIngest(spark, root, spark.read.parquet(f"{data}/city_areas.parquet"))
-    schema = spark.read.parquet(f"{data}/archive_files.parquet").schema
-    ingest.start(read_parquet_stream(spark, data, schema, "archive_files.parquet")).awaitTermination()
-    table = unique_table_name("raw_published")
-    t.ensure_table(spark, table, RAW_SCHEMA, f"{root}/raw")
-    ingest.publish(table)
-    ingest.publish(table)  # publishing again replaces, never doubles
-    assert not diff(spark_rows(t.table_rows(spark, table, RAW_SCHEMA)), spark_rows(ingest.raw_readings()))
