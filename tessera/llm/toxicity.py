@@ -92,25 +92,27 @@ def best_segments(at: list[int], scores: list[float], gap_cost: float = GAP_COST
 
     ``at`` holds the places of words with a positive score; each other word
     costs ``gap_cost``. A segment is maximal if no longer one has a larger
-    total and none of its ends could be cut for a gain. Each candidate is
-    merged once at most, so the scan is linear in the number of scored words.
+    total and none of its ends could be cut for a gain. Each candidate keeps
+    the place of the nearest earlier one that begins lower, so the scan is
+    linear in the number of scored words.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in zip(at, scores):
         before = total - gap_cost * (place - last - 1)
         total, last, first = before + score, place, place
-        while found:
-            # Candidates that begin at or above this one's level can't be joined to it; look past them.
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= before:
-                k -= 1
-            if k < 0 or found[k][3] >= total:
+        lower = len(found) - 1
+        while True:
+            # Only a candidate that begins below this one's level can be joined to it.
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            first, before = found[k][0], found[k][2]
-            del found[k:]
-        found.append((first, place, before, total))
-    return [(first, end, high - low) for first, end, low, high in found]
+            joined = lower
+            first, _, before, _, lower = found[joined]
+            del found[joined:]
+        found.append((first, place, before, total, lower))
+    return [(first, end, high - low) for first, end, low, high, _ in found]
 
 
 @dataclass

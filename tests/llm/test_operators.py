@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -256,6 +257,15 @@ def test_best_segments_match_brute_force():
         assert all(x[1] < y[0] for x, y in zip(found, found[1:]))
 
 
+def test_best_segments_take_linear_time():
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        toxicity.best_segments(list(range(0, 5 * n, 5)), [0.3, 0.35] * (n // 2))
+        return time.process_time() - start
+
+    assert seconds(80_000) < 12 * max(seconds(20_000), 0.01)
+
+
 def accuracy(spark, folder: str, job, label: str) -> float:
     known = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", label)
     scored = job(spark, folder).where("held_out").join(known, "doc_id").select(label, "predicted").collect()
