@@ -1,74 +1,84 @@
 """Keep the hourly table current as raw readings stream in.
 
-The streaming aggregation keeps, per country, city, sensor and UTC hour, the
-running sums and counts behind each mean in the state store. There is no
-watermark, because a reading for an earlier hour must still change that
-hour however late it arrives; the state therefore holds one entry per
-hourly row (the size of the hourly table itself). For large tables use the
-RocksDB state store provider so the state lives on executor disks.
-
-Each micro-batch emits only the groups it changed (update mode). They are
-merged into the hourly table partition by partition: the touched
-``(country, city, day)`` partitions are rebuilt from their old rows minus
-the changed keys plus the new rows, staged under the batch id, and then
-overwritten. A replayed batch produces the same values, so restarts are
-safe.
+Means can't be merged, but sums and counts can. Beside the hourly table lies a
+store of the sums and counts behind each of its means. A micro-batch adds its
+own to those of the hours it touches, however late its readings are, so the
+stream itself keeps no state. Only the ``(country, city, day)`` partitions with
+new readings are read and written.
+
+What the partitions will hold is written in full before the store is touched.
+A batch that is repeated after a stop goes on from there and adds nothing twice.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import hour_bucket, utc_day, without_nan
 from tessera.operators import tables as t
+from tessera.operators.sensors import MEAN_COLUMNS
 from tessera.schemas import HOURLY_SCHEMA
+from tessera.session import checkpoint, finished_output
 
 GROUP_KEYS = ("country_id", "city", "sensor_id", "datetime")
+TOTALS = [f"{name}_{kind}" for name in MEAN_COLUMNS for kind in ("sum", "count")]
+STORE_SCHEMA = ", ".join(["sensor_id int", "datetime timestamp", *(f"{name} double" for name in TOTALS),
+                          "country_id string", "city string", "day date"])
+
 
+def hourly_totals(raw: DataFrame) -> DataFrame:
+    """Sums and counts of each reading column per country, city, sensor and UTC hour; rows without these have no hour."""
+    rows = raw.select("country_id", "city", "sensor_id", hour_bucket("timestamp").alias("datetime"), *MEAN_COLUMNS)
+    value = lambda name: without_nan(name).cast("double")
+    return rows.dropna(subset=list(GROUP_KEYS)).groupBy(*GROUP_KEYS).agg(
+        *[total for name in MEAN_COLUMNS for total in (
+            F.coalesce(F.sum(value(name)), F.lit(0.0)).alias(f"{name}_sum"), F.count(value(name)).cast("double").alias(f"{name}_count"))])
 
-def streaming_hourly_means(raw: DataFrame) -> DataFrame:
-    """Running hourly means of a raw-reading stream, shaped as hourly-table rows."""
-    grouped = raw.where(F.col("timestamp").isNotNull()).groupBy(
-        "country_id", "city", "sensor_id", hour_bucket("timestamp").alias("datetime"))
-    means = grouped.agg(*[F.avg(without_nan(c)).alias(c) for c in ("location", "lat", "lon", "p1", "p2")])
-    return means.select(
-        "country_id", "city", "datetime", "sensor_id", F.col("location").cast("int").alias("location"),
-        *[F.col(c).cast("float").alias(c) for c in ("lat", "lon", "p1", "p2")])
+
+def means_of(totals: DataFrame) -> DataFrame:
+    """Hourly-table rows, with their ``day``, from sums and counts."""
+    mean = lambda name: F.try_divide(F.col(f"{name}_sum"), F.col(f"{name}_count"))
+    return totals.select("country_id", "city", "datetime", "sensor_id", mean("location").cast("int").alias("location"),
+                         *[mean(name).cast("float").alias(name) for name in ("lat", "lon", "p1", "p2")], "day")
 
 
 @dataclasses.dataclass
 class HourlyUpdater:
-    """Streams raw readings into the hourly table ``table`` (see :func:`tables.ensure_table`)."""
+    """Streams raw readings into the hourly table ``table`` (see :func:`tables.ensure_table`); ``root`` keeps progress and sums."""
 
     spark: SparkSession
     table: str
     root: str
 
-    @property
-    def checkpoint_path(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    def _merge_batch(self, updates: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        staged_updates = f"{self.root}/staging/batch={batch_id}/updates"
-        updates.withColumn("day", utc_day("datetime")).write.mode("overwrite").parquet(staged_updates)
-        changed = spark.read.parquet(staged_updates)
-        touched = changed.select("country_id", "city", "day").distinct()
-        # A plain range of days prunes the table's partitions before the join.
-        first_day, last_day = changed.agg(F.min("day"), F.max("day")).first()
-        existing = spark.table(self.table).where(F.col("day").between(F.lit(first_day), F.lit(last_day))).join(
-            touched, ["country_id", "city", "day"], "left_semi")
-        kept = existing.join(changed.select(*GROUP_KEYS), list(GROUP_KEYS), "left_anti")
-        merged_path = f"{self.root}/staging/batch={batch_id}/merged"
-        kept.unionByName(changed).write.mode("overwrite").parquet(merged_path)
-        merged = spark.read.parquet(merged_path)
-        t.overwrite_partitions(spark, merged, self.table, HOURLY_SCHEMA)
+    def stored_totals(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(STORE_SCHEMA).parquet(f"{self.root}/totals")
+        except AnalysisException:  # nothing written yet
+            return self.spark.createDataFrame([], STORE_SCHEMA)
+
+    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        plan = finished_output(self.spark, f"{self.root}/planned/{batch_id}-*")
+        if plan is None:
+            plan = f"{self.root}/planned/{batch_id}-{uuid.uuid4().hex[:12]}"
+            added = checkpoint(hourly_totals(batch).withColumn("day", utc_day("datetime")))
+            key = list(t.PARTITION_COLUMNS)
+            # A plain range of days prunes the store's partitions before the join.
+            first, last = added.agg(F.min("day"), F.max("day")).first()
+            held = self.stored_totals().where(F.col("day").between(F.lit(first), F.lit(last))).join(
+                added.select(*key).distinct(), key, "left_semi")
+            held.unionByName(added).groupBy(*GROUP_KEYS, "day").agg(*[F.sum(name).alias(name) for name in TOTALS]).write.parquet(plan)
+        merged = self.spark.read.parquet(plan)
+        merged.hint("rebalance", *t.PARTITION_COLUMNS).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(*t.PARTITION_COLUMNS).parquet(f"{self.root}/totals")
+        t.overwrite_partitions(self.spark, means_of(merged), self.table, HOURLY_SCHEMA)
 
     def start(self, raw_stream: DataFrame, available_now: bool = True):
-        writer = (streaming_hourly_means(raw_stream).writeStream.outputMode("update")
-                  .foreachBatch(self._merge_batch).option("checkpointLocation", self.checkpoint_path))
+        """Start the stream over raw readings in any order."""
+        writer = raw_stream.writeStream.foreachBatch(self._merge_batch).option("checkpointLocation", f"{self.root}/checkpoint")
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()

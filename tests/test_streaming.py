@@ -102,3 +102,6 @@ def test_hourly_stream_matches_batch_means_with_late_rows(spark, data_root):
     got = spark_rows(t.table_rows(spark, table, HOURLY_SCHEMA))
     want = spark_rows(s.city_hourly_mean(raw))
     assert not diff(got, want)
+    last = spark.read.parquet(os.path.join(folder, "part-2.parquet"))
+    updater._merge_batch(last, 2)  # the last batch once more, as after a stop
+    assert not diff(spark_rows(t.table_rows(spark, table, HOURLY_SCHEMA)), want)
