@@ -68,39 +68,54 @@ def tag_region(readings: DataFrame, country: str, city: str) -> DataFrame:
     return readings.withColumns({"country_id": F.lit(country), "city": F.lit(city)})
 
 
-# Grid cell size, in degrees, for matching points to area boxes.
-AREA_CELL_DEGREES = 1.0
+# Side of the smallest grid cells, in degrees. Each larger size doubles it; 16 sizes span the world.
+SMALLEST_CELL = 1 / 64
 
 
-def grid_cell(value: Column) -> Column:
-    """The grid cell index of a coordinate."""
-    return F.floor(value / F.lit(AREA_CELL_DEGREES)).cast("int")
+def _cell(value: Column, size: Column) -> Column:
+    """The index of a coordinate's cell at a size, as a power of two of the smallest."""
+    return F.floor(value / (F.lit(SMALLEST_CELL) * F.pow(F.lit(2.0), size))).cast("int")
 
 
 def area_cells(areas: DataFrame) -> DataFrame:
-    """Each area once per grid cell its box covers (a box spans a handful of cells)."""
-    return (
-        areas.withColumn("cell_lat", F.explode(F.sequence(grid_cell(F.col("lat_min")), grid_cell(F.col("lat_max")))))
-        .withColumn("cell_lon", F.explode(F.sequence(grid_cell(F.col("lon_min")), grid_cell(F.col("lon_max")))))
-    )
+    """Each area once for each grid cell its box touches, at the smallest cell size no side of the box exceeds.
+
+    So a box has at most four cells, whether it spans a street or the world.
+    """
+    side = F.greatest(F.col("lat_max") - F.col("lat_min"), F.col("lon_max") - F.col("lon_min"), F.lit(SMALLEST_CELL))
+    sized = areas.where("lat_min <= lat_max and lon_min <= lon_max").withColumn(
+        "cell_size", F.ceil(F.log2(side / SMALLEST_CELL)).cast("int"))
+    cells = lambda low, high: F.explode(F.sequence(_cell(F.col(low), F.col("cell_size")), _cell(F.col(high), F.col("cell_size"))))
+    return sized.withColumn("cell_lat", cells("lat_min", "lat_max")).withColumn("cell_lon", cells("lon_min", "lon_max"))
+
+
+def in_area_boxes(points: DataFrame, areas: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Each point with each area whose box holds it, all edges included.
+
+    An equi-join on grid cells, followed by the exact test: the work grows
+    with points times matching areas, not with points times all areas. Points
+    have a cell for each size that some area uses, 16 at most.
+    """
+    cells = area_cells(areas)
+    sizes = sorted(row["cell_size"] for row in cells.select("cell_size").distinct().collect()) or [0]
+    placed = points.withColumn("cell_size", F.explode(F.array(*map(F.lit, sizes)))).withColumns(
+        {"cell_lat": _cell(F.col(lat), F.col("cell_size")), "cell_lon": _cell(F.col(lon), F.col("cell_size"))})
+    key = ["cell_size", "cell_lat", "cell_lon"]
+    return placed.join(cells, key).where(F.col(lat).between(F.col("lat_min"), F.col("lat_max"))
+                                         & F.col(lon).between(F.col("lon_min"), F.col("lon_max"))).drop(*key)
 
 
 def first_area_by_box(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """``points`` with ``country_id`` and ``city`` of the first area (by ``area_id``) whose box holds them.
 
     The lookup runs once per distinct coordinate pair (sensors sit still, so
-    there are few), as an equi-join on grid cells plus the exact box test;
-    the result is joined back on the coordinates. Points in no box, or with
-    a null coordinate, get nulls.
+    there are few); the result is joined back on the coordinates. Points in no
+    box, or with a null coordinate, get nulls.
     """
-    coords = points.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct().withColumns(
-        {"cell_lat": grid_cell(F.col("_lat")), "cell_lon": grid_cell(F.col("_lon"))})
-    inside = F.col("_lat").between(F.col("lat_min"), F.col("lat_max")) & F.col("_lon").between(
-        F.col("lon_min"), F.col("lon_max"))
+    coords = points.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).dropna().distinct()
+    boxes = areas.select("area_id", "country_id", "city", "lat_min", "lat_max", "lon_min", "lon_max")
     first = (
-        coords.join(area_cells(areas.select("area_id", "country_id", "city", "lat_min", "lat_max", "lon_min",
-                                            "lon_max")), ["cell_lat", "cell_lon"])
-        .where(inside)
+        in_area_boxes(coords, boxes, "_lat", "_lon")
         .groupBy("_lat", "_lon")
         .agg(F.min_by(F.struct("country_id", "city"), F.col("area_id")).alias("_area"))
         .select(F.col("_lat").alias(lat), F.col("_lon").alias(lon), "_area")

@@ -355,22 +355,12 @@ def configured_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_sensor_keys(reports: DataFrame, area_df: DataFrame, value_type: str, positive_id: bool) -> DataFrame:
-    """Archive keys of the outdoor sensors inside each configured area's box.
-
-    Boxes are matched with an equi-join on grid cells (each area lists the
-    cells its box covers, each point has one cell) followed by the exact
-    box test, so the work grows with points times matching areas rather
-    than points times all areas. A sensor inside two boxes belongs to both.
-    """
+    """Archive keys of the outdoor sensors inside each configured area's box; one inside two boxes belongs to both."""
     typed = s.require_numbers(s.cast_numeric(flatten(reports)))
     chosen = typed.where((F.col("value_type") == value_type) & (F.col("exact_location") == 0)
                          & (F.col("indoor") == 0) & ((F.col("report_id") > 0) if positive_id else F.lit(True)))
-    points = chosen.withColumns({"cell_lat": s.grid_cell(F.col("latitude")),
-                                 "cell_lon": s.grid_cell(F.col("longitude"))})
-    cells = s.area_cells(area_df)
-    in_area = (F.col("country") == F.col("area_country")) & F.col("latitude").between(
-        F.col("lat_min"), F.col("lat_max")) & F.col("longitude").between(F.col("lon_min"), F.col("lon_max"))
-    return points.join(cells, ["cell_lat", "cell_lon"]).where(in_area).select(
+    points = chosen.select("latitude", "longitude", "country", "sensor_type_name", "sensor_id").distinct()
+    return s.in_area_boxes(points, area_df, "latitude", "longitude").where(F.col("country") == F.col("area_country")).select(
         "area_id", F.col("area_country").alias("country_id"), F.col("area_city").alias("city"),
         sensor_key("sensor_type_name", "sensor_id").alias("sensor_key"),
     ).distinct()

@@ -261,3 +261,15 @@ def test_region_run_without_files_writes_nothing(spark, data_root):
     with pytest.raises(NoFilesLoaded):
         sensor_region_run(spark, os.path.join(data_root, "sf0.001"), empty_box)
     assert {t.name for t in spark.catalog.listTables()} == before
+
+
+def test_boxes_of_any_size_have_few_cells(spark):
+    boxes = [(1, "W", "World", -90.0, 90.0, -180.0, 180.0), (2, "PL", "Street", 50.0001, 50.0009, 19.9999, 20.0001),
+             (3, "PL", "Point", 50.0, 50.0, 20.0, 20.0), (4, "PL", "Turned", 51.0, 50.0, 19.0, 20.0), (5, "AU", "South", -38.5, -37.5, 144.5, 145.5)]
+    areas = spark.createDataFrame(boxes, "area_id int, country_id string, city string, lat_min double, lat_max double, lon_min double, lon_max double")
+    assert max(r["count"] for r in s.area_cells(areas).groupBy("area_id").count().collect()) <= 4
+    at = [(50.0005, 20.0), (50.0, 20.0), (-90.0, 180.0), (90.0, -180.0), (-37.5, 144.5), (50.0009, 20.0001), (0.0, 0.0), (None, 20.0)]
+    points = spark.createDataFrame(at, "lat double, lon double")
+    got = {(r.lat, r.lon, r.area_id) for r in s.in_area_boxes(points, areas, "lat", "lon").collect()}
+    assert got == {(lat, lon, box[0]) for lat, lon in at if lat is not None for box in boxes
+                   if box[3] <= lat <= box[4] and box[5] <= lon <= box[6]}
