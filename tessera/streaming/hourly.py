@@ -3,10 +3,10 @@
 Means can't be merged, but sums and counts can. Beside the hourly table lies a
 store of the sums and counts behind each of its means. A micro-batch adds its
 own to those of the hours it touches, however late its readings are, so the
-stream itself keeps no state. Only the ``(country, city, day)`` partitions with
-new readings are read and written.
+stream itself keeps no state. Only days with new readings are read and written
+in the store, and only their ``(country, city, day)`` partitions in the table.
 
-What the partitions will hold is written in full before the store is touched.
+What the days will hold is written in full before the store is touched.
 A batch that is repeated after a stop goes on from there and adds nothing twice.
 """
 
@@ -28,7 +28,7 @@ from tessera.session import checkpoint, finished_output
 GROUP_KEYS = ("country_id", "city", "sensor_id", "datetime")
 TOTALS = [f"{name}_{kind}" for name in MEAN_COLUMNS for kind in ("sum", "count")]
 STORE_SCHEMA = ", ".join(["sensor_id int", "datetime timestamp", *(f"{name} double" for name in TOTALS),
-                          "country_id string", "city string", "day date"])
+                          "country_id string", "city string", "fresh boolean", "day date"])
 
 
 def hourly_totals(raw: DataFrame) -> DataFrame:
@@ -65,17 +65,18 @@ class HourlyUpdater:
         plan = finished_output(self.spark, f"{self.root}/planned/{batch_id}-*")
         if plan is None:
             plan = f"{self.root}/planned/{batch_id}-{uuid.uuid4().hex[:12]}"
-            added = checkpoint(hourly_totals(batch).withColumn("day", utc_day("datetime")))
-            key = list(t.PARTITION_COLUMNS)
-            # A plain range of days prunes the store's partitions before the join.
+            added = checkpoint(hourly_totals(batch).withColumns({"fresh": F.lit(True), "day": utc_day("datetime")}))
+            # A plain range of days prunes the store's folders before the join.
             first, last = added.agg(F.min("day"), F.max("day")).first()
-            held = self.stored_totals().where(F.col("day").between(F.lit(first), F.lit(last))).join(
-                added.select(*key).distinct(), key, "left_semi")
-            held.unionByName(added).groupBy(*GROUP_KEYS, "day").agg(*[F.sum(name).alias(name) for name in TOTALS]).write.parquet(plan)
-        merged = self.spark.read.parquet(plan)
-        merged.hint("rebalance", *t.PARTITION_COLUMNS).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy(*t.PARTITION_COLUMNS).parquet(f"{self.root}/totals")
-        t.overwrite_partitions(self.spark, means_of(merged), self.table, HOURLY_SCHEMA)
+            held = self.stored_totals().withColumn("fresh", F.lit(False)).where(
+                F.col("day").between(F.lit(first), F.lit(last))).join(added.select("day").distinct(), "day", "left_semi")
+            held.unionByName(added).groupBy(*GROUP_KEYS, "day").agg(
+                *[F.sum(name).alias(name) for name in TOTALS], F.max("fresh").alias("fresh")).write.parquet(plan)
+        merged, key = self.spark.read.parquet(plan), list(t.PARTITION_COLUMNS)
+        merged.hint("rebalance", "day").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{self.root}/totals")
+        touched = merged.where("fresh").select(*key).distinct()
+        t.overwrite_partitions(self.spark, means_of(merged.join(touched, key, "left_semi")), self.table, HOURLY_SCHEMA)
 
     def start(self, raw_stream: DataFrame, available_now: bool = True):
         """Start the stream over raw readings in any order."""
