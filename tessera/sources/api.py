@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.schemas import CITIES_BODY_SCHEMA, MEASUREMENTS_BODY_SCHEMA
 
@@ -49,20 +45,15 @@ def read_measurements(responses: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(T.StringType())
-def names_once(bodies: pd.Series) -> pd.Series:
-    """JSON texts with each name of an object once; null for anything that is not JSON."""
-
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON")
+# Plain JSON: no quotes but double ones, and no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    def rewritten(body: str | None) -> str | None:
-        try:
-            return None if body is None else json.dumps(json.loads(body, parse_constant=refuse))
-        except (ValueError, RecursionError):
-            return None
 
-    return bodies.map(rewritten)
+def _one_json_value(body: Column) -> Column:
+    """Whether a text is one well-formed JSON value; objects may repeat names."""
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string, _corrupt_record string", STRICT_JSON)
+    return (F.size(items) == 1) & field["_corrupt_record"].isNull()
 
 
 def read_city_feed(responses: DataFrame) -> DataFrame:
@@ -73,21 +64,22 @@ def read_city_feed(responses: DataFrame) -> DataFrame:
     when absent or not a number). Where an object repeats a name, its last
     value counts.
     """
-    parsed = F.try_parse_json("body")
-    # Python sees only the few bodies that this parser turns down.
-    payload = F.coalesce(parsed, F.try_parse_json(names_once(F.when(parsed.isNull(), F.col("body")))))
-    aqi = F.try_variant_get(payload, "$.data.aqi", "variant")
-    aqi_type = F.schema_of_variant(aqi)
+    payload = F.try_parse_json("body")
+    # That parser turns down objects with repeated names; these are read by the fields wanted here.
+    fields = F.when(payload.isNull(), F.from_json("body", "status variant, data struct<aqi:variant>", STRICT_JSON))
+    valid = payload.isNotNull() | F.coalesce(_one_json_value(F.col("body")), F.lit(False))
+    aqi = F.coalesce(F.try_variant_get(payload, "$.data.aqi", "variant"), fields["data"]["aqi"])
+    status = F.coalesce(F.try_variant_get(payload, "$.status", "variant"), fields["status"])
+    aqi_type = F.schema_of_variant("aqi_v")
     numeric = aqi_type.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | aqi_type.startswith("DECIMAL")
-    status = F.try_variant_get(payload, "$.status", "variant")
     return (
         responses.where(F.col("endpoint") == "feed")
-        .select("request_id", payload.alias("payload"), aqi.alias("aqi_v"), numeric.alias("aqi_numeric"), status.alias("status_v"))
+        .select("request_id", valid.alias("valid"), F.when(valid, aqi).alias("aqi_v"), F.when(valid, status).alias("status_v"))
         .select(
             "request_id",
-            F.col("payload").isNotNull().alias("valid"),
+            "valid",
             F.when(F.schema_of_variant("status_v") == "STRING", F.try_variant_get("status_v", "$", "string")).alias("feed_status"),
-            F.when(F.col("aqi_numeric"), F.try_variant_get("aqi_v", "$", "double")).alias("aqi"),
+            F.when(numeric, F.try_variant_get("aqi_v", "$", "double")).alias("aqi"),
         )
     )
 
