@@ -108,86 +108,110 @@ def layer_positions(generations: DataFrame) -> DataFrame:
     return ranked.select("node", (F.col("_rank") - 1).cast("int").alias("x"), (-F.col("generation")).cast("int").alias("y"))
 
 
-def _inner_nodes(e: DataFrame) -> DataFrame:
-    """Nodes with at least one incoming and one outgoing edge, in one aggregation."""
+def _merge_neighbours(e: DataFrame, seed: int) -> DataFrame:
+    """The edges ``src, tgt`` that may lie on a cycle, with the nodes ``src_into`` and ``tgt_into`` that take in their ends.
+
+    Nodes without inputs or without outputs go, with their edges. A node with
+    one input may be taken in by that input, and else one with one output by
+    that output; the edge between the two goes. Hashes decide which nodes may
+    move and which may take others in, so no node does both. ``open`` tells
+    whether an end could move in another round.
+    """
     ends = e.select(F.explode(F.array(
-        F.struct(F.col("src").alias("n"), F.lit(True).alias("out"), F.lit(False).alias("in")),
-        F.struct(F.col("tgt").alias("n"), F.lit(False).alias("out"), F.lit(True).alias("in")))).alias("x"))
-    return ends.groupBy(F.col("x.n").alias("n")).agg(
-        F.max("x.out").alias("out"), F.max("x.in").alias("in")).where("out AND in").select("n")
-
-
-def _trim_acyclic(e: DataFrame) -> DataFrame:
-    """Drop, repeatedly, edges touching a node without inputs or without outputs.
-
-    Such nodes cannot lie on a cycle; what remains is usually a small core.
-    Each round is one job: one aggregation finds the nodes that still have
-    both kinds of edge, and two semi joins keep the edges between them.
+        F.struct(F.col("src").alias("node"), F.lit(None).cast("string").alias("input"), F.col("tgt").alias("output")),
+        F.struct(F.col("tgt").alias("node"), F.col("src").alias("input"), F.lit(None).cast("string").alias("output")))).alias("x"))
+    moves = lambda name: F.xxhash64(name, F.lit(seed)).bitwiseAND(1) == 1
+    nodes = ends.groupBy("x.node").agg(
+        F.count("x.input").alias("inputs"), F.count("x.output").alias("outputs"),
+        F.min("x.input").alias("input"), F.min("x.output").alias("output")).where("inputs > 0 AND outputs > 0")
+    nodes = nodes.withColumn("host", F.expr("CASE WHEN inputs = 1 THEN input WHEN outputs = 1 THEN output END"))
+    nodes = nodes.withColumn("host", F.when(moves("node") & ~moves("host"), F.col("host"))).select(
+        "node", F.coalesce("host", "node").alias("into"), F.when(F.col("inputs") == 1, F.col("host")).alias("from"),
+        F.when(F.col("inputs") > 1, F.col("host")).alias("to"), F.expr("inputs = 1 OR outputs = 1").alias("open"))
+    end = lambda name: nodes.select(*[F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in nodes.columns])
+    return e.join(end("src"), "src").join(end("tgt"), "tgt").where(
+        ~F.col("tgt_from").eqNullSafe(F.col("src")) & ~F.col("src_to").eqNullSafe(F.col("tgt"))).select(
+        "src", "tgt", "src_into", "tgt_into", (F.col("src_open") | F.col("tgt_open")).alias("open"))
+
+
+def _named_components(e: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Some strongly connected sets of ``e``, as ``node, component``, and the edges between all other nodes.
+
+    Each round passes on the smallest name that reaches a node. A node whose
+    label is its own name is the smallest of its set; walking backward from
+    it, within the same label, finds the others.
     """
-    count = e.count()
-    while True:
-        inner = _inner_nodes(e)
-        kept = e.join(inner.select(F.col("n").alias("src")), "src", "left_semi").join(
-            inner.select(F.col("n").alias("tgt")), "tgt", "left_semi").select("src", "tgt")
-        e, kept_count = _checkpoint_counting(kept, F.lit(True))
-        if kept_count == count:
-            return e
-        count = kept_count
+    nodes = e.select(F.explode(F.array("src", "tgt")).alias("node")).distinct()
+    label, changed = _checkpoint_counting(nodes.select("node", F.col("node").alias("label")), F.lit(True))
+    while changed:
+        pushed = e.join(label.select(F.col("node").alias("src"), F.col("label").alias("_in")), "src") \
+            .groupBy(F.col("tgt").alias("node")).agg(F.min("_in").alias("_in"))
+        step = label.join(pushed, "node", "left").select(
+            "node", F.least("label", F.coalesce("_in", "label")).alias("label"),
+            (F.col("_in") < F.col("label")).alias("_changed"))
+        label, changed = _checkpoint_counting(step, F.col("_changed"))
+        label = label.drop("_changed")
+    member, changed = _checkpoint_counting(
+        label.select("node", "label", (F.col("node") == F.col("label")).alias("in_scc")), F.lit(True))
+    while changed:
+        marked = member.where("in_scc").select(F.col("node").alias("tgt"), F.col("label").alias("_l"))
+        reach = e.join(marked, "tgt").join(
+            member.select(F.col("node").alias("src"), F.col("label").alias("_l")), ["src", "_l"]) \
+            .select(F.col("src").alias("node")).distinct().withColumn("_hit", F.lit(True))
+        step = member.join(reach, "node", "left").select(
+            "node", "label", (F.col("in_scc") | F.coalesce("_hit", F.lit(False))).alias("in_scc"),
+            (~F.col("in_scc") & F.coalesce("_hit", F.lit(False))).alias("_changed"))
+        member, changed = _checkpoint_counting(step, F.col("_changed"))
+        member = member.drop("_changed")
+    scc = member.where("in_scc").select("node", F.col("label").alias("component"))
+    sizes = scc.groupBy("component").agg(F.count(F.lit(1)).alias("_size"))
+    rest = e.join(scc.select(F.col("node").alias("src")), "src", "left_anti").join(
+        scc.select(F.col("node").alias("tgt")), "tgt", "left_anti").select("src", "tgt")
+    return scc.join(sizes.where(F.col("_size") > 1), "component").select("node", "component"), rest
 
 
 def dependency_cycles(edges: DataFrame) -> DataFrame:
     """Nodes on a directed cycle, with ``component`` = smallest name of their strongly connected set.
 
-    After trimming nodes that cannot be on a cycle, each round propagates
-    forward the smallest name reaching every node. A node whose label is its
-    own name is the smallest name of its component (nothing smaller reaches
-    it); walking backward from it, within the same label, finds the
-    component. Found components are removed, the rest is trimmed again and
-    labelled again.
+    Each round merges nodes that have one input or one output with that
+    neighbour, so a chain loses a constant share of its nodes a round. A cycle
+    ends as an edge from a node to itself. Going back through the rounds, both
+    ends of every edge inside a component belong to it. Only a core whose nodes
+    all have several inputs and several outputs is searched by passing on names.
     A node with an edge to itself is a component on its own.
     """
-    spark = edges.sparkSession
-    all_edges = _distinct_edges(edges)
-    loops = all_edges.where(F.col("src") == F.col("tgt")).select(
-        F.col("src").alias("node"), F.col("src").alias("component"))
-    e = _trim_acyclic(_checkpoint(all_edges.where(F.col("src") != F.col("tgt"))))
-    nodes, left = _checkpoint_counting(e.select(F.col("src").alias("node")).distinct(), F.lit(True))
-    found: list[DataFrame] = [loops]
-    while left > 0:
-        label, _ = _checkpoint_counting(nodes.select("node", F.col("node").alias("label")), F.lit(True))
-        changed = 1
-        while changed:
-            pushed = e.join(label.select(F.col("node").alias("src"), F.col("label").alias("_in")), "src") \
-                .groupBy(F.col("tgt").alias("node")).agg(F.min("_in").alias("_in"))
-            step = label.join(pushed, "node", "left").select(
-                "node", F.least("label", F.coalesce("_in", "label")).alias("label"),
-                (F.col("_in") < F.col("label")).alias("_changed"))
-            label, changed = _checkpoint_counting(step, F.col("_changed"))
-            label = label.drop("_changed")
-        member, _ = _checkpoint_counting(
-            label.select("node", "label", (F.col("node") == F.col("label")).alias("in_scc")), F.lit(True))
-        changed = 1
-        while changed:
-            marked = member.where("in_scc").select(F.col("node").alias("tgt"), F.col("label").alias("_l"))
-            reach = e.join(marked, "tgt").join(
-                member.select(F.col("node").alias("src"), F.col("label").alias("_l")), ["src", "_l"]) \
-                .select(F.col("src").alias("node")).distinct().withColumn("_hit", F.lit(True))
-            step = member.join(reach, "node", "left").select(
-                "node", "label", (F.col("in_scc") | F.coalesce("_hit", F.lit(False))).alias("in_scc"),
-                (~F.col("in_scc") & F.coalesce("_hit", F.lit(False))).alias("_changed"))
-            member, changed = _checkpoint_counting(step, F.col("_changed"))
-            member = member.drop("_changed")
-        scc = member.where("in_scc").select("node", F.col("label").alias("component"))
-        sizes = scc.groupBy("component").agg(F.count(F.lit(1)).alias("_size"))
-        found.append(_checkpoint(scc.join(sizes.where(F.col("_size") > 1), "component").select("node", "component")))
-        # nodes left between removed components may no longer be able to lie on a cycle
-        e = _trim_acyclic(_checkpoint(e.join(scc.select(F.col("node").alias("src")), "src", "left_anti").join(
-            scc.select(F.col("node").alias("tgt")), "tgt", "left_anti")))
-        nodes, left = _checkpoint_counting(e.select(F.col("src").alias("node")).distinct(), F.lit(True))
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+    step = _distinct_edges(edges).select(
+        "src", "tgt", F.col("src").alias("src_into"), F.col("tgt").alias("tgt_into"), F.lit(True).alias("open"))
+    rounds: list[tuple[DataFrame, int]] = []
+    before, found = -1, None
+    while True:
+        counts = Observation()
+        count = lambda condition: F.count(F.when(F.expr(condition), 1))
+        merged = _checkpoint(step.observe(
+            counts, count("src_into <> tgt_into").alias("left"), count("src_into = tgt_into").alias("loops"), count("open").alias("open")))
+        left, loops, still_open = (int(counts.get[name]) for name in ("left", "loops", "open"))
+        rounds.append((merged, loops))
+        e = merged.where("src_into <> tgt_into").select(F.col("src_into").alias("src"), F.col("tgt_into").alias("tgt")).distinct()
+        if not left:
+            break
+        if left == before and not still_open:
+            core, rest = _named_components(_checkpoint(e))
+            found = _checkpoint(core.unionByName(dependency_cycles(rest)))
+            break
+        before, step = left, _merge_neighbours(e, len(rounds))
+    for merged, loops in reversed(rounds):
+        if loops:
+            own = merged.where("src_into = tgt_into").select(F.col("src_into").alias("node"), F.col("src_into").alias("component")).distinct()
+            found = own if found is None else found.unionByName(own.join(found, "node", "left_anti"))
+        if found is not None:
+            part = lambda end: found.select(F.col("node").alias(f"{end}_into"), F.col("component").alias(f"{end}_part"))
+            inside = merged.join(part("src"), "src_into").join(part("tgt"), "tgt_into").where("src_part = tgt_part").select(
+                F.explode(F.array("src", "tgt")).alias("node"), F.col("src_part").alias("component"))
+            found = _checkpoint(found.unionByName(inside).distinct())
+    if found is None:
+        return rounds[0][0].select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0)
+    return found.join(found.groupBy("component").agg(F.min("node").alias("name")), "component").select(
+        "node", F.col("name").alias("component"))
 
 
 def waves(edges: DataFrame, counted: Column) -> DataFrame:

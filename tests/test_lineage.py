@@ -171,3 +171,14 @@ def test_cycles_joined_by_chains(spark):
     got = {r.node: r.component for r in graph.dependency_cycles(df).collect()}
     assert got == _brute_cycles(pairs)
     assert set(got.values()) == {"n010", "n030", "n050"}
+
+
+def test_cycles_in_a_dense_core_and_on_a_long_chain(spark):
+    # every node of the two cores has several inputs and outputs; a chain of 60 nodes leads back to its start, and others hang off it
+    core = [(a, b) for first in (100, 200) for a in range(first, first + 5) for b in range(first, first + 5) if a != b]
+    ring = [(i, (i + 1) % 60) for i in range(60)]
+    pairs = core + ring + [(100, 200), (101, 200), (7, 300), (300, 301), (301, 302), (400, 7), (302, 302), (204, 9)]
+    df = spark.createDataFrame([(f"n{a:03d}", f"n{b:03d}") for a, b in pairs], "src string, tgt string")
+    expected = {f"n{i:03d}": "n000" for i in range(60)} | {"n302": "n302"}
+    expected |= {f"n{first + i}": f"n{first}" for first in (100, 200) for i in range(5)}
+    assert {r.node: r.component for r in graph.dependency_cycles(df).collect()} == expected
