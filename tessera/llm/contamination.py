@@ -6,7 +6,7 @@ smallest hash is kept as a fingerprint. Ten words hold exactly six phrases,
 so a passage that stands in a document and in an item leaves the same
 fingerprint in both. Fingerprints are joined, and each hit is extended to the
 passages around it, which are compared word by word. An item of fewer than ten
-words is one passage; all phrases of its length are fingerprints then.
+words is one passage; documents then keep all phrases of its length too.
 
 Everything here is built-in column functions: texts stay inside Spark's own
 engine. Results are found once per distinct text and joined back to the rows.
@@ -14,14 +14,22 @@ engine. Results are found once per distinct text and joined back to the rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text import free_name
-from tessera.session import read_table
+from tessera.session import checkpoint, read_table
 
 PASSAGE_WORDS = 10
 PHRASE_WORDS = 5
+#: Fingerprints of a benchmark that every task may hold, at 12 bytes each; those of a larger one are joined by a shuffle.
+SENT_PRINTS = 4_000_000
+#: Rows with the same text, or without one, are dealt to this many groups.
+COPY_GROUPS = 32
+#: Bits for a word's place: no text has more words.
+PLACE_BITS = 31
 
 #: Runs of ASCII digits, lower-case ASCII letters and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -49,52 +57,80 @@ def _starts(words: str, length: int) -> Column:
     return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _phrase(words: str, at: Column, length: int) -> Column:
-    return F.xxhash64(F.slice(words, at, length))
+def _phrases(words: str, length: int) -> Column:
+    """Each phrase of ``length`` words as one number: its hash above its place, from 1."""
+    return F.transform(_starts(words, length), lambda i: F.shiftleft(
+        F.xxhash64(F.slice(words, i, length)), PLACE_BITS).bitwiseOR(i.cast("long")))
+
+
+def _hash(mark: Column) -> Column:
+    return F.shiftright(mark, PLACE_BITS)
 
 
-def fingerprints(texts: DataFrame, key: str, passage: int, phrase: int) -> DataFrame:
-    """``key, print`` for the distinct phrases of ``words`` that winnowing keeps."""
+def fingerprints(texts: DataFrame, key: str, passage: int, short: Iterable[int] = ()) -> DataFrame:
+    """``key, print, place`` for the phrases of ``words`` that winnowing keeps, and for all phrases of ``short`` lengths."""
+    phrase = min(PHRASE_WORDS, passage)
     width = passage - phrase + 1
-    phrases = texts.select(key, F.transform(_starts("words", phrase), lambda i: _phrase("words", i, phrase)).alias("phrases"))
-    kept = F.transform(_starts("phrases", width), lambda i: F.array_min(F.slice("phrases", i, width)))
-    return phrases.select(key, F.explode(F.array_distinct(kept if width > 1 else "phrases")).alias("print"))
-
-
-def passages(items: DataFrame, length: int) -> DataFrame:
-    """``item_id, passage`` for each distinct passage of ``length`` words of each item."""
-    found = F.transform(_starts("words", length), lambda i: F.array_join(F.slice("words", i, length), " "))
-    return items.select("item_id", F.explode(F.array_distinct(found)).alias("passage"))
-
-
-def _hits(texts: DataFrame, items: DataFrame, length: int, phrase: int) -> DataFrame:
-    """``text_key, start, length, item_id`` wherever a passage of an item stands in a text."""
-    known = fingerprints(items.select("item_id", _quick_words("text").alias("words")), "item_id", length, phrase)
-    near = (fingerprints(texts.select("text_key", _quick_words("text").alias("words")), "text_key", length, phrase)
-            .join(known.select("print").distinct(), "print")
-            .groupBy("text_key").agg(F.collect_set("print").alias("prints")))
-    places = F.filter(_starts("quick", phrase), lambda i: F.array_contains("prints", _phrase("quick", i, phrase)))
-    # A passage that holds the phrase at p begins at p - (length - phrase) to p.
-    around = F.array_distinct(F.flatten(F.transform("near", lambda p: F.sequence(
-        F.greatest(p - (length - phrase), F.lit(1)), F.least(p, F.size("words") - (length - 1))))))
-    placed = (texts.join(near, "text_key")
-              .select("text_key", "prints", _quick_words("text").alias("quick"), _exact_words("text").alias("words"))
-              .select("text_key", "words", places.alias("near"))
-              .select("text_key", F.explode(F.transform(around, lambda i: F.struct(
-                  i.alias("start"), F.array_join(F.slice("words", i, length), " ").alias("passage")))).alias("found")))
-    exact = passages(items.select("item_id", _exact_words("text").alias("words")), length)
-    return (placed.select("text_key", "found.start", "found.passage").distinct()
-            .join(exact, "passage").select("text_key", "start", F.lit(length).alias("length"), "item_id"))
-
-
-def all_hits(texts: DataFrame, benchmark: DataFrame, passage: int) -> DataFrame:
-    """The hits of passages of ``passage`` words and of whole items that are shorter."""
-    items, size = benchmark.select("item_id", "text"), F.size(_quick_words("text"))
-    short = items.select(size.alias("n")).where(f"n between 1 and {passage - 1}").distinct().collect()
-    hits = _hits(texts, items, passage, min(PHRASE_WORDS, passage))
-    for (length,) in short:
-        hits = hits.union(_hits(texts, items.where(size == length), length, length))
-    return hits
+    marks = texts.select(key, "words", _phrases("words", phrase).alias("marks"))
+    kept = F.transform(_starts("marks", width), lambda i: F.array_min(F.slice("marks", i, width)))
+    every = F.concat(F.array_distinct(kept), *[_phrases("words", length) for length in short])
+    return marks.select(key, F.explode(every).alias("mark")).select(
+        key, _hash(F.col("mark")).alias("print"), F.col("mark").bitwiseAND((1 << PLACE_BITS) - 1).alias("place"))
+
+
+def _known_prints(items: DataFrame, passage: int) -> DataFrame:
+    """``print, length`` for the passages of all items; an item of fewer words is one passage."""
+    words = items.select(_quick_words("text").alias("words"))
+    whole = words.where(F.size("words").between(1, passage - 1)).select(
+        _hash(F.shiftleft(F.xxhash64("words"), PLACE_BITS)).alias("print"), F.size("words").alias("length"))
+    long = fingerprints(words.select(F.lit(0).alias("item"), "words"), "item", passage)
+    return long.select("print", F.lit(passage).alias("length")).union(whole).distinct()
+
+
+def all_hits(docs: DataFrame, benchmark: DataFrame, passage: int) -> DataFrame:
+    """``text_key, start, length, item_id`` wherever a passage of an item stands in a text of ``docs``.
+
+    Equal texts are merged first, so copies are searched once. All documents
+    are read and cut into words once, whatever the lengths of the items.
+    """
+    items, unit = benchmark.select("item_id", "text"), passage + 1
+    texts = docs.select("text", F.xxhash64("text").alias("text_key")).where("text is not null").dropDuplicates(["text_key"])
+    known = checkpoint(_known_prints(items, passage))
+    short = [row.length for row in known.where(F.col("length") < passage).select("length").distinct().collect()]
+    known = F.broadcast(known) if known.count() <= SENT_PRINTS else known
+    # A place and the length of the passage looked for are kept as one number.
+    near = (fingerprints(texts.select("text_key", _quick_words("text").alias("words")), "text_key", passage, short)
+            .join(known, "print").groupBy("text_key").agg(F.collect_set(F.col("place") * unit + F.col("length")).alias("near")))
+
+    def around(mark: Column) -> Column:
+        # A passage that holds the phrase at a place begins there or up to five words before; a short item begins there.
+        place, length = F.floor(mark / unit).cast("int"), (mark % unit).cast("int")
+        last = F.size("words") - length + 1
+        first = place - F.when(length == passage, passage - min(PHRASE_WORDS, passage)).otherwise(0)
+        starts = F.sequence(F.least(F.greatest(first, F.lit(1)), last), F.least(place, last))
+        return F.when(last >= 1, F.transform(starts, lambda i: i.cast("long") * unit + length)).otherwise(F.array().cast("array<bigint>"))
+
+    found = F.transform(F.array_distinct(F.flatten(F.transform("near", around))), lambda mark: F.struct(
+        F.floor(mark / unit).cast("int").alias("start"), (mark % unit).cast("int").alias("length")))
+    placed = (texts.join(near, "text_key").select("text_key", "near", _exact_words("text").alias("words"))
+              .select("text_key", F.explode(F.transform(found, lambda at: F.struct(
+                  at["start"].alias("start"), at["length"].alias("length"),
+                  F.array_join(F.slice("words", at["start"], at["length"]), " ").alias("passage")))).alias("at"))
+              .select("text_key", "at.*"))
+    words = items.select("item_id", _exact_words("text").alias("words")).withColumn("length", F.least(F.size("words"), F.lit(passage)))
+    exact = words.where("length > 0").select("item_id", F.explode(F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.size("words") - F.col("length") + 1),
+        lambda i: F.array_join(F.slice("words", i, F.col("length")), " ")))).alias("passage"))
+    return placed.join(exact, "passage").select("text_key", "start", "length", "item_id")
+
+
+def _copy_group() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(COPY_GROUPS))
+
+
+def _for_copies(found: DataFrame, group: str) -> DataFrame:
+    """``found`` once for each group that rows with the same text are dealt to."""
+    return found.withColumn(group, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPY_GROUPS - 1).cast("long"))))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
@@ -106,14 +142,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, passage: int = PASSAGE_
     words, on either side. Passages of items without an id count as hits but
     add no item.
     """
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).where("text is not null")
     inside = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
-    found = all_hits(texts, benchmark, passage).groupBy("text_key").agg(
+    found = all_hits(docs, benchmark, passage).groupBy("text_key").agg(
         F.size(F.array_distinct(inside)).cast("long").alias("n_hit"),
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _copy_group().alias("copies"),
                        F.coalesce(F.size(_quick_words("text")), F.lit(0)).cast("long").alias("n_words"))
-    return rows.join(found, "text_key", "left").select(
+    return rows.join(_for_copies(found, "copies"), ["text_key", "copies"], "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
@@ -122,10 +157,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, passage: int = PASSAGE_
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` without the rows whose text holds a passage of the benchmark."""
-    key = free_name(docs, "text_key")
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).where("text is not null")
-    hits = all_hits(texts, benchmark, passage).select(F.col("text_key").alias(key)).distinct()
-    return docs.withColumn(key, F.xxhash64("text")).join(hits, key, "left_anti").select(*docs.columns)
+    key, group = free_name(docs, "text_key"), free_name(docs, "copies")
+    hits = all_hits(docs, benchmark, passage).select(F.col("text_key").alias(key)).distinct()
+    return docs.withColumn(key, F.xxhash64("text")).withColumn(group, _copy_group()).join(
+        _for_copies(hits, group), [key, group], "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,6 +161,21 @@ def test_contamination(spark, docs, texts, empty):
     assert contamination.without_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_contamination_of_a_long_text_and_many_copies(spark, monkeypatch):
+    words = prose(3, 60_000)
+    items = [(i, " ".join(words[at : at + 600])) for i, at in enumerate(range(0, 60_000, 600))]
+    items += [(1_000 + n, " ".join(words[:n])) for n in range(1, 10)]
+    tail = ["not", "known"] * 4
+    docs = spark.createDataFrame(
+        [(1, " ".join(words + tail)), *[(i, " ".join(tail + words[:12])) for i in range(2, 60)], (60, None), (61, words[0])],
+        "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for sent in (contamination.SENT_PRINTS, 0):
+        monkeypatch.setattr(contamination, "SENT_PRINTS", sent)
+        found = {row.doc_id: (row.n_words, row.n_hit, row.n_items) for row in contamination.contamination(docs, benchmark).collect()}
+        assert found == {1: (60_008, 60_000, 109)} | {i: (20, 12, 10) for i in range(2, 60)} | {60: (0, 0, 0), 61: (1, 1, 1)}
+
+
 def test_contamination_with_capital_sigma(spark):
     words = [f"{a}{b}ΑΣ" for a in "ΒΓΔΛ" for b in "ΠΡΤ"]
     docs = spark.createDataFrame([(1, ".".join(words)), (2, " ".join(words))], "doc_id long, text string")
