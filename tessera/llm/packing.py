@@ -32,8 +32,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 #: Pieces that one packing task holds: a few MB, and enough for the waste per task to vanish.
 PIECES_PER_TASK = 50_000
-#: After this many rounds of pooling, what was found stands, certified or not.
-MAX_ROUNDS = 8
+#: A sequence's number holds the round above these bits, and the task and the place in it below.
+ROUND_BITS = 48
 
 _PIECES = pa.schema([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
@@ -95,8 +95,8 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def least_bins(lengths: np.ndarray, capacity: int) -> int:
-    """A number of bins that no packing can go below.
+def least_bins(lengths: np.ndarray, capacity: int, times: np.ndarray | None = None) -> int:
+    """A number of bins that no packing can go below; ``times`` tells how often each length occurs, once if not given.
 
     Takes the best of the total length and a family of dual-feasible
     functions: for a limit ``t``, pieces over ``capacity - t`` count as a
@@ -104,7 +104,8 @@ def least_bins(lengths: np.ndarray, capacity: int) -> int:
     """
     if not len(lengths):
         return 0
-    counts = np.bincount(lengths, minlength=capacity + 1)
+    counts = np.zeros(capacity + 1, np.int64)
+    np.add.at(counts, lengths, 1 if times is None else times)
     count, total = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
     limits = np.arange(capacity // 2 + 1)
     whole = count[capacity] - count[capacity - limits]
@@ -112,20 +113,30 @@ def least_bins(lengths: np.ndarray, capacity: int) -> int:
     return int(np.max(whole + -(-kept // capacity)))
 
 
+def least_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> int:
+    """A number of sequences that no packing of all ``pieces`` can go below, from their count by length."""
+    counts = pieces.where(F.col("length") <= capacity).groupBy("length").count().collect()
+    lengths, times = np.array(counts, np.int64).reshape(-1, 2).T
+    return least_bins(lengths, capacity, times)
+
+
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1 to ``capacity``.
+    """Add ``sequence_id``, ``offset``, ``certified`` and ``least_sequences`` to rows with a ``length`` of 1 to ``capacity``.
 
     Every row keeps its columns, repeated rows are packed like any others, and
     the places of a sequence are used without gaps from 0. An empty input
     gives an empty result. Each round pools the pieces of partitions that
-    missed their bound and deals them out anew; it ends when one task can pack
-    all that is left. Pieces longer than ``capacity`` are refused with an error.
+    missed their bound and deals them out anew. Rounds go on as long as they
+    save sequences; a round that saves none is dropped. ``certified`` is true
+    for full sequences and those of partitions that met their bound, and
+    ``least_sequences`` is the bound for all pieces together. Pieces longer
+    than ``capacity`` are refused with an error.
     """
     schema = pieces.schema
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    out = f"{fields}, sequence_id long, offset long, settled boolean"
+    out = f"{fields}, sequence_id long, offset long, certified boolean"
 
-    def packed(round_no: int, last: bool):
+    def packed(round_no: int):
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
 
@@ -138,27 +149,36 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_task: in
                 raise ValueError(f"a piece of {lengths.max()} tokens doesn't fit a sequence of {capacity}")
             bins, offsets = best_fit_decreasing(lengths, capacity)
             fill = np.bincount(bins, weights=lengths)
-            met = last or len(fill) <= least_bins(lengths, capacity)
-            settled = np.full(len(lengths), True) if met else (fill == capacity)[bins]
-            first = (round_no << 56) + (TaskContext.get().partitionId() << 32)
+            met = len(fill) <= least_bins(lengths, capacity)
+            certified = np.full(len(lengths), True) if met else (fill == capacity)[bins]
+            first = (round_no << ROUND_BITS) + (TaskContext.get().partitionId() << 26)
             table = table.append_column("sequence_id", pa.array(first + bins))
-            table = table.append_column("offset", pa.array(offsets)).append_column("settled", pa.array(settled))
+            table = table.append_column("offset", pa.array(offsets)).append_column("certified", pa.array(certified))
             yield from table.to_batches(max_chunksize=10_000)
 
         return task
 
-    done: list[DataFrame] = []
     rest = checkpoint(pieces)
-    for round_no in range(MAX_ROUNDS):
+    least = least_sequences(rest, capacity)
+    done: list[DataFrame] = []
+    # The pieces still to be improved, as the last round placed them, and how many sequences they take.
+    placed, used, round_no = None, None, 0
+    while True:
         tasks = max(1, -(-rest.count() // pieces_per_task))
-        last = tasks == 1 or round_no == MAX_ROUNDS - 1
         dealt = rest.repartition(tasks, F.xxhash64("length", *_keys(rest), F.lit(round_no)))
-        step = checkpoint(dealt.mapInArrow(packed(round_no, last), out))
-        done.append(step.where("settled").drop("settled"))
-        rest = step.where("not settled").select(*schema.names)
-        if last:
+        step = checkpoint(dealt.mapInArrow(packed(round_no), out))
+        # Each sequence has one piece at its start.
+        starts = dict(step.where("offset = 0").groupBy("certified").count().collect())
+        if placed is not None and sum(starts.values()) >= used:
+            done.append(placed)
+            break
+        if tasks == 1 or not starts.get(False):
+            done.append(step)
             break
-    return reduce(DataFrame.unionByName, done)
+        done.append(step.where("certified"))
+        placed, used, round_no = step.where("not certified"), starts[False], round_no + 1
+        rest = placed.select(*schema.names)
+    return reduce(DataFrame.unionByName, done).withColumn("least_sequences", F.lit(least).cast("long"))
 
 
 def _keys(df: DataFrame) -> list[str]:

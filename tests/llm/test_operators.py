@@ -208,6 +208,18 @@ def test_packing_over_many_tasks(spark):
     packed = packing.pack(lengths, capacity=64, pieces_per_task=200)
     sums = packed.groupBy("sequence_id").sum("length").collect()
     assert packed.count() == 3_000 and max(r[1] for r in sums) <= 64
+    found = packed.collect()
+    least = packing.least_bins(np.array([row.length for row in found]), 64)
+    assert {row.least_sequences for row in found} == {least} and least <= len(sums) <= 1.05 * least
+    assert max(row.sequence_id for row in found) >> packing.ROUND_BITS, "pooling the gaps of several tasks saves sequences"
+
+
+def test_packing_without_a_certificate(spark):
+    # Three pieces of 22 never fill 64, so two go to a sequence: the bound says 11, and no packing needs fewer than 15.
+    pieces = spark.createDataFrame([(i, 0, 22) for i in range(30)], "doc_id long, piece int, length long")
+    found = packing.pack(pieces, capacity=64).collect()
+    assert len(found) == 30 and len({row.sequence_id for row in found}) == 15
+    assert not any(row.certified for row in found) and {row.least_sequences for row in found} == {11}
 
 
 def test_tokenizer_equals_full_encoding():
