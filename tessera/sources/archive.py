@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import day_sequence, parse_archive_time
 from tessera.schemas import ARCHIVE_FIELDS
+from tessera.session import checkpoint
 
 ARCHIVE_BASE_URL = "https://archive.airdata.example"
 
@@ -17,6 +18,8 @@ ARCHIVE_BASE_URL = "https://archive.airdata.example"
 # Line ends inside a file body.
 LINE_BREAK = "\r?\n"
 FIELD_SEPARATOR = ";"
+# Urls with several fetches that every task may hold, about 200 bytes each.
+SENT_URLS = 500_000
 
 
 def archive_manifest(keys: DataFrame, begin: dt.date | str, end: dt.date | str,
@@ -50,8 +53,28 @@ def latest_fetches(files: DataFrame) -> DataFrame:
 
 
 def loaded_files(files: DataFrame) -> DataFrame:
-    """Latest fetch per url, kept when it succeeded with a body."""
-    return latest_fetches(files).where((F.col("status") == 200) & F.col("body").isNotNull())
+    """Latest fetch per url, kept when it succeeded with a body; bodies stay in the task that reads them.
+
+    Urls with several fetches are found first, without reading bodies, and
+    sent to every task with their latest fetch. Only where that is a repeated
+    row do bodies move, to keep one of them. Beyond ``SENT_URLS`` such urls,
+    all files are shuffled by url instead.
+    """
+    good = (F.col("status") == 200) & F.col("body").isNotNull()
+    fetch = F.struct("fetched_at", "file_id")
+    rows = files.select("url", fetch.alias("_fetch")).groupBy("url", "_fetch").agg(F.count(F.lit(1)).alias("_rows"))
+    again = checkpoint(rows.groupBy(F.col("url").alias("_url")).agg(
+        F.sum("_rows").alias("_all"), F.max("_fetch").alias("_latest"), F.max_by("_rows", "_fetch").alias("_rows")).where("_all > 1"))
+    urls, repeated = again.agg(F.count(F.lit(1)), F.count(F.when(F.col("_rows") > 1, 1))).first()
+    if urls > SENT_URLS:
+        return latest_fetches(files).where(good)
+    columns = ["url", *[c for c in files.columns if c != "url"]]
+    latest = files.join(F.broadcast(again), F.col("url").eqNullSafe(F.col("_url")), "left").where(
+        F.col("_latest").isNull() | fetch.eqNullSafe(F.col("_latest"))).where(good)
+    if not repeated:
+        return latest.select(*columns)
+    single = F.coalesce("_rows", F.lit(1)) == 1
+    return latest.where(single).select(*columns).unionByName(latest_fetches(latest.where(~single).select(*columns)))
 
 
 def failed_fetches(files: DataFrame) -> DataFrame:

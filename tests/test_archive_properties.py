@@ -69,3 +69,22 @@ def test_parsing_matches_python_reading(spark, files):
             else r.timestamp, r.p1, r.p2) for r in archive.read_sensor_archive(df).collect()]
     key = repr
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_latest_files_are_chosen_without_moving_bodies(spark, monkeypatch):
+    day = lambda n: dt.datetime(2024, 1, n)
+    fetches = [("a", 1, 200, "a1", day(1)), ("a", 2, 200, "a2", day(2)), ("b", 3, 200, "b3", day(2)), ("b", 4, 500, None, day(3)),
+               ("c", 5, 200, "c5", day(1)), ("d", 6, 200, "d6", day(1)), ("d", 7, 200, "d7", day(1)), ("e", 8, 200, "e8", None),
+               ("e", 9, 200, "e9", day(1)), (None, 10, 200, "n10", day(1)), (None, 11, 200, "n11", day(2)), ("f", None, 200, "f", None)]
+    files = spark.createDataFrame(fetches, "url string, file_id long, status int, body string, fetched_at timestamp").repartition(3)
+    latest = ["a2", "c5", "d7", "e9", "f", "n11"]
+    bodies = lambda table: sorted(row.body for row in archive.loaded_files(table).collect())
+    assert bodies(files) == latest
+    plan = archive.loaded_files(files.coalesce(2))._jdf.queryExecution().executedPlan().toString()
+    after_read = plan[: plan.index("Coalesce")]
+    assert "BroadcastHashJoin" in after_read and "hashpartitioning" not in after_read and "Sort" not in after_read
+    repeated = files.union(files).union(files.where("file_id = 5"))
+    assert bodies(repeated) == latest
+    monkeypatch.setattr(archive, "SENT_URLS", 0)
+    assert bodies(files) == bodies(repeated) == latest
+    assert bodies(files.limit(0)) == []
