@@ -1,7 +1,7 @@
 """Graph steps over edge tables: ranking, topological layering and cycles.
 
-All loops here run one Spark job per round (a layer, or a propagation
-step); every round is checkpointed to the shared checkpoint folder so the
+All loops here run one Spark job per round (a layer, a propagation step,
+or taking out nodes that are no neighbours); every round is checkpointed to the shared checkpoint folder so the
 plan stays short, and only counts come back to the driver.
 """
 
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint as _checkpoint
 
 
+# A graph of so many nodes has at most 22,500 pairs of them, for which all paths are worked out.
+FEW_NODES = 150
+
+
 class CycleError(RuntimeError):
     """The graph has a directed cycle, so it cannot be layered."""
 
@@ -108,30 +112,91 @@ def layer_positions(generations: DataFrame) -> DataFrame:
     return ranked.select("node", (F.col("_rank") - 1).cast("int").alias("x"), (-F.col("generation")).cast("int").alias("y"))
 
 
-def _merge_neighbours(e: DataFrame, seed: int) -> DataFrame:
-    """The edges ``src, tgt`` that may lie on a cycle, with the nodes ``src_into`` and ``tgt_into`` that take in their ends.
+def _ends(e: DataFrame, *columns: str) -> DataFrame:
+    """Both ends of every edge: ``node``, the ``other`` end, whether the edge leads ``out`` of the node, and ``columns``."""
+    end = lambda node, other: F.struct(
+        F.col(node).alias("node"), F.col(other).alias("other"), F.lit(node == "src").alias("out"), *columns)
+    return e.select(F.inline(F.array(end("src", "tgt"), end("tgt", "src")))).where("node IS NOT NULL")
+
+
+def _take_out(e: DataFrame, seed: int, limit: int, cyclic: bool) -> DataFrame:
+    """One row per node of ``e(src, tgt, w)``: whether it is ``gone``, its ``edges`` then, and the edges ``left`` behind.
+
+    A node that goes leaves an edge from each of its inputs to each of its
+    outputs, as long as the way through it; so all paths between the others
+    keep their length. No two neighbours go at once: every edge is held by
+    the end that would add fewer edges, and only a node that holds all of its
+    edges may go, if inputs times outputs are at most ``limit``.
 
-    Nodes without inputs or without outputs go, with their edges. A node with
-    one input may be taken in by that input, and else one with one output by
-    that output; the edge between the two goes. Hashes decide which nodes may
-    move and which may take others in, so no node does both. ``open`` tells
-    whether an end could move in another round.
+    Where only cycles count, edges of nodes without inputs or outputs are
+    dropped. Else the edges of a node without inputs start from null, with
+    the length of the longest path so far.
     """
-    ends = e.select(F.explode(F.array(
-        F.struct(F.col("src").alias("node"), F.lit(None).cast("string").alias("input"), F.col("tgt").alias("output")),
-        F.struct(F.col("tgt").alias("node"), F.col("src").alias("input"), F.lit(None).cast("string").alias("output")))).alias("x"))
-    moves = lambda name: F.xxhash64(name, F.lit(seed)).bitwiseAND(1) == 1
-    nodes = ends.groupBy("x.node").agg(
-        F.count("x.input").alias("inputs"), F.count("x.output").alias("outputs"),
-        F.min("x.input").alias("input"), F.min("x.output").alias("output")).where("inputs > 0 AND outputs > 0")
-    nodes = nodes.withColumn("host", F.expr("CASE WHEN inputs = 1 THEN input WHEN outputs = 1 THEN output END"))
-    nodes = nodes.withColumn("host", F.when(moves("node") & ~moves("host"), F.col("host"))).select(
-        "node", F.coalesce("host", "node").alias("into"), F.when(F.col("inputs") == 1, F.col("host")).alias("from"),
-        F.when(F.col("inputs") > 1, F.col("host")).alias("to"), F.expr("inputs = 1 OR outputs = 1").alias("open"))
+    count = lambda condition: F.count(F.when(F.expr(condition), 1))
+    nodes = _ends(e, "w").groupBy("node").agg(
+        count("NOT out AND other IS NOT NULL").alias("inputs"), count("out").alias("outputs"),
+        F.coalesce(F.max(F.expr("CASE WHEN other IS NULL THEN w END")), F.lit(0)).alias("base"))
+    nodes = nodes.withColumn("order", F.struct(
+        F.greatest(F.expr("inputs * outputs - inputs - outputs"), F.lit(0)).alias("added"), F.xxhash64("node", F.lit(seed)), "node"))
     end = lambda name: nodes.select(*[F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in nodes.columns])
-    return e.join(end("src"), "src").join(end("tgt"), "tgt").where(
-        ~F.col("tgt_from").eqNullSafe(F.col("src")) & ~F.col("src_to").eqNullSafe(F.col("tgt"))).select(
-        "src", "tgt", "src_into", "tgt_into", (F.col("src_open") | F.col("tgt_open")).alias("open"))
+    e = e.join(end("src"), "src", "left").join(end("tgt"), "tgt")
+    if cyclic:
+        e = e.where("src_inputs > 0 AND tgt_outputs > 0")
+    else:
+        e = e.withColumn("w", F.expr("IF(src_inputs = 0, src_base + w, w)")).withColumn("src", F.expr("IF(src_inputs = 0, NULL, src)"))
+    e = e.withColumn("by_src", F.expr("src IS NOT NULL AND src_order < tgt_order"))
+    held = _ends(e, "w", "by_src").groupBy("node").agg(
+        count("NOT out AND other IS NOT NULL").alias("inputs"), count("out").alias("outputs"),
+        count("out <> by_src").alias("held_by_others"),
+        F.collect_list(F.expr("CASE WHEN out = by_src THEN struct(other, out, w) END")).alias("edges"))
+    held = held.withColumn("gone", F.expr(f"held_by_others = 0 AND inputs * outputs <= {limit}"))
+    through = """flatten(transform(filter(edges, i -> NOT i.out), i -> transform(
+        filter(edges, o -> o.out AND NOT o.other <=> i.other), o -> struct(i.other AS src, o.other AS tgt, i.w + o.w AS w))))"""
+    same = "transform(edges, x -> struct(IF(x.out, node, x.other) AS src, IF(x.out, x.other, node) AS tgt, x.w AS w))"
+    return held.select("node", "gone", F.expr("IF(gone, edges, NULL)").alias("edges"), F.expr(f"IF(gone, {through}, {same})").alias("left"))
+
+
+def _thin_out(e: DataFrame, cyclic: bool) -> tuple[list[tuple[DataFrame, int]], DataFrame, bool]:
+    """Take nodes out of ``e(src, tgt, w)`` until few are left.
+
+    Gives the rounds, each with the number of nodes that went and lay on a
+    cycle of two; the edges of the last nodes; and whether these are few.
+    The number of rounds hardly grows with the length of the paths.
+    """
+    rounds: list[tuple[DataFrame, int]] = []
+    limit, nodes = 64, _ends(e).select("node").distinct().count()
+    while nodes > FEW_NODES:
+        seen, count = Observation(), lambda condition: F.count(F.when(F.expr(condition), 1))
+        others = lambda which: f"transform(filter(edges, x -> {which}), x -> x.other)"
+        taken = _checkpoint(_take_out(e, len(rounds), limit, cyclic).observe(
+            seen, count("true").alias("nodes"), count("gone").alias("gone"),
+            count(f"gone AND arrays_overlap({others('x.out')}, {others('NOT x.out')})").alias("pairs")))
+        before, gone, pairs = (int(seen.get[name]) for name in ("nodes", "gone", "pairs"))
+        rounds.append((taken, pairs))
+        e = taken.select(F.inline("left")).groupBy("src", "tgt").agg(F.max("w").alias("w"))
+        nodes = before - gone
+        if cyclic and limit > 4096 and gone * 100 < before:
+            return rounds, _checkpoint(e), False
+        if gone * 16 < before:
+            limit = min(2 * limit, 1 << 60)
+    return rounds, _checkpoint(e), True
+
+
+def _longest_paths(e: DataFrame) -> DataFrame:
+    """``src, tgt, w``: the longest path between any two nodes of a small graph; each round doubles the number of edges in a path.
+
+    On a cycle all edges must have length 0.
+    """
+    before, now = None, (0, 0)
+    while before != now:
+        before = now
+        longer = e.join(e.select(F.col("src").alias("tgt"), F.col("tgt").alias("end"), F.col("w").alias("more")), "tgt").select(
+            "src", F.col("end").alias("tgt"), (F.col("w") + F.col("more")).alias("w"))
+        seen = Observation()
+        e = _checkpoint(e.select("src", "tgt", "w").union(longer).groupBy("src", "tgt").agg(F.max("w").alias("w")).observe(
+            seen, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("w"), F.lit(0)).alias("w")))
+        now = (int(seen.get["n"]), int(seen.get["w"]))
+    return e
 
 
 def _named_components(e: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -173,43 +238,32 @@ def _named_components(e: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dependency_cycles(edges: DataFrame) -> DataFrame:
     """Nodes on a directed cycle, with ``component`` = smallest name of their strongly connected set.
 
-    Each round merges nodes that have one input or one output with that
-    neighbour, so a chain loses a constant share of its nodes a round. A cycle
-    ends as an edge from a node to itself. Going back through the rounds, both
-    ends of every edge inside a component belong to it. Only a core whose nodes
-    all have several inputs and several outputs is searched by passing on names.
-    A node with an edge to itself is a component on its own.
+    Nodes are taken out round by round, keeping the paths between the others,
+    until few are left, whose paths are worked out in full. Going back through
+    the rounds, a node belongs to a component if one of its outputs and one of
+    its inputs do. Only a large core whose nodes nearly all are neighbours is
+    searched by passing on names. A node with an edge to itself is a component
+    on its own.
     """
-    step = _distinct_edges(edges).select(
-        "src", "tgt", F.col("src").alias("src_into"), F.col("tgt").alias("tgt_into"), F.lit(True).alias("open"))
-    rounds: list[tuple[DataFrame, int]] = []
-    before, found = -1, None
-    while True:
-        counts = Observation()
-        count = lambda condition: F.count(F.when(F.expr(condition), 1))
-        merged = _checkpoint(step.observe(
-            counts, count("src_into <> tgt_into").alias("left"), count("src_into = tgt_into").alias("loops"), count("open").alias("open")))
-        left, loops, still_open = (int(counts.get[name]) for name in ("left", "loops", "open"))
-        rounds.append((merged, loops))
-        e = merged.where("src_into <> tgt_into").select(F.col("src_into").alias("src"), F.col("tgt_into").alias("tgt")).distinct()
-        if not left:
-            break
-        if left == before and not still_open:
-            core, rest = _named_components(_checkpoint(e))
-            found = _checkpoint(core.unionByName(dependency_cycles(rest)))
-            break
-        before, step = left, _merge_neighbours(e, len(rounds))
-    for merged, loops in reversed(rounds):
-        if loops:
-            own = merged.where("src_into = tgt_into").select(F.col("src_into").alias("node"), F.col("src_into").alias("component")).distinct()
-            found = own if found is None else found.unionByName(own.join(found, "node", "left_anti"))
-        if found is not None:
-            part = lambda end: found.select(F.col("node").alias(f"{end}_into"), F.col("component").alias(f"{end}_part"))
-            inside = merged.join(part("src"), "src_into").join(part("tgt"), "tgt_into").where("src_part = tgt_part").select(
-                F.explode(F.array("src", "tgt")).alias("node"), F.col("src_part").alias("component"))
-            found = _checkpoint(found.unionByName(inside).distinct())
-    if found is None:
-        return rounds[0][0].select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0)
+    e = _checkpoint(_distinct_edges(edges))
+    rounds, core, few = _thin_out(e.where("src <> tgt").withColumn("w", F.lit(0)), cyclic=True)
+    if few:
+        paths = _longest_paths(core)
+        found = paths.join(paths.select(F.col("tgt").alias("src"), F.col("src").alias("tgt")), ["src", "tgt"]).groupBy(
+            F.col("src").alias("node")).agg(F.min("tgt").alias("component"))
+    else:
+        found, rest = _named_components(core.select("src", "tgt"))
+        found = found.unionByName(dependency_cycles(rest))
+    found, known = _checkpoint_counting(found, F.lit(True))
+    for taken, pairs in reversed(rounds):
+        if known or pairs:
+            near = taken.where("gone").select(F.col("node").alias("taken"), F.inline("edges")).withColumnRenamed("other", "node")
+            joined = near.join(found, "node", "left").groupBy("taken", F.coalesce("component", "node").alias("component")).agg(
+                F.collect_set("node").alias("others"), F.min("out").alias("all_out"), F.max("out").alias("any_out"))
+            joined = joined.where("any_out AND NOT all_out").select(F.explode(F.expr("concat(array(taken), others)")).alias("node"), "component")
+            found, known = _checkpoint_counting(found.unionByName(joined).distinct(), F.lit(True))
+    own = e.where("src = tgt").select(F.col("src").alias("node"), F.col("src").alias("component"))
+    found = found.unionByName(own.join(found, "node", "left_anti"))
     return found.join(found.groupBy("component").agg(F.min("node").alias("name")), "component").select(
         "node", F.col("name").alias("component"))
 

@@ -182,3 +182,37 @@ def test_cycles_in_a_dense_core_and_on_a_long_chain(spark):
     expected = {f"n{i:03d}": "n000" for i in range(60)} | {"n302": "n302"}
     expected |= {f"n{first + i}": f"n{first}" for first in (100, 200) for i in range(5)}
     assert {r.node: r.component for r in graph.dependency_cycles(df).collect()} == expected
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_cycles_match_brute_force_when_nodes_are_taken_out(spark, monkeypatch, seed):
+    monkeypatch.setattr(graph, "FEW_NODES", 2)
+    rnd = random.Random(seed)
+    pairs = sorted({(a, (a + rnd.randrange(-2, 9)) % 60) for a in range(50) for _ in range(2)})
+    df = spark.createDataFrame([(f"n{a:03d}", f"n{b:03d}") for a, b in pairs], "src string, tgt string")
+    got = [(r.node, r.component) for r in graph.dependency_cycles(df).collect()]
+    assert sorted(got) == sorted(_brute_cycles(pairs).items())
+
+
+def test_cycles_in_large_dense_cores(spark, monkeypatch):
+    # two cores of 95 nodes, each with edges to all others of its core; one leads to the other
+    monkeypatch.setattr(graph, "FEW_NODES", 2)
+    pairs = [(a, b) for first in (100, 500) for a in range(first, first + 95) for b in range(first, first + 95) if a != b]
+    df = spark.createDataFrame([(f"n{a}", f"n{b}") for a, b in [*pairs, (100, 500), (594, 900)]], "src string, tgt string")
+    got = {r.node: r.component for r in graph.dependency_cycles(df).collect()}
+    assert got == {f"n{first + i}": f"n{first}" for first in (100, 500) for i in range(95)}
+
+
+def _count_checkpoints(monkeypatch) -> list:
+    calls, checkpoint = [], graph._checkpoint
+    monkeypatch.setattr(graph, "_checkpoint", lambda df: calls.append(1) or checkpoint(df))
+    return calls
+
+
+def test_long_cycle_without_chains_takes_few_rounds(spark, monkeypatch):
+    # 250 steps of two nodes, each leading to both nodes of the next step; the last leads back to the first
+    pairs = [(2 * i + a, (2 * i + 2 + b) % 500) for i in range(250) for a in (0, 1) for b in (0, 1)]
+    df = spark.createDataFrame([(f"n{a:03d}", f"n{b:03d}") for a, b in pairs], "src string, tgt string")
+    calls = _count_checkpoints(monkeypatch)
+    assert {r.node: r.component for r in graph.dependency_cycles(df).collect()} == {f"n{i:03d}": "n000" for i in range(500)}
+    assert len(calls) < 50
