@@ -268,6 +268,17 @@ def dependency_cycles(edges: DataFrame) -> DataFrame:
         "node", F.col("name").alias("component"))
 
 
+def _longest_path_to(e: DataFrame) -> DataFrame:
+    """``node, wave``: the length of the longest path of ``e(src, tgt, w)``, which has no cycle, to each node; those at 0 may lack."""
+    rounds, core, _ = _thin_out(e, cyclic=False)
+    found = _checkpoint(_longest_paths(core).groupBy(F.col("tgt").alias("node")).agg(F.max("w").alias("wave")))
+    for taken, _ in reversed(rounds):
+        into = taken.where("gone").select(F.col("node").alias("taken"), F.inline("edges")).where("NOT out").withColumnRenamed("other", "node")
+        found = _checkpoint(found.unionByName(into.join(found, "node", "left").groupBy(F.col("taken").alias("node")).agg(
+            F.max(F.col("w") + F.coalesce("wave", F.lit(0))).alias("wave"))))
+    return found
+
+
 def waves(edges: DataFrame, counted: Column) -> DataFrame:
     """``node, component, wave`` for every node of ``edges(src, tgt)``; cycles are taken as one.
 
@@ -276,21 +287,16 @@ def waves(edges: DataFrame, counted: Column) -> DataFrame:
     tells which nodes count as steps. A component's wave is the largest number
     of other components with such nodes on a path that leads to it.
 
-    Each round is one job that passes on only the waves that have grown.
+    The number of rounds hardly grows with the length of the paths.
     """
     e = _checkpoint(_distinct_edges(edges))
     cycles = dependency_cycles(e)
     nodes = e.select(F.explode(F.array("src", "tgt")).alias("node")).distinct()
     members = _checkpoint(nodes.join(cycles, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+    steps = members.groupBy("component").agg(F.max(counted.cast("int")).alias("w"))
     lead = lambda end: members.select(F.col("node").alias(end), F.col("component").alias(f"{end}_lead"))
     between = _checkpoint(e.join(lead("src"), "src").join(lead("tgt"), "tgt").where("src_lead <> tgt_lead").select(
-        F.col("src_lead").alias("src"), F.col("tgt_lead").alias("tgt")).distinct())
-    state, grown = _checkpoint_counting(members.groupBy("component").agg(F.max(counted.cast("int")).alias("step")).select(
-        "component", "step", F.lit(0).alias("wave"), F.lit(True).alias("grown")), F.lit(True))
-    while grown:
-        newest = state.where("grown").select(F.col("component").alias("src"), (F.col("wave") + F.col("step")).alias("_wave"))
-        pushed = between.join(newest, "src").groupBy(F.col("tgt").alias("component")).agg(F.max("_wave").alias("_wave"))
-        state, grown = _checkpoint_counting(state.join(pushed, "component", "left").select(
-            "component", "step", F.greatest("wave", "_wave").alias("wave"),
-            F.coalesce(F.col("_wave") > F.col("wave"), F.lit(False)).alias("grown")), F.col("grown"))
-    return members.join(state.select("component", "wave"), "component").select("node", "component", "wave")
+        F.col("src_lead").alias("component"), F.col("tgt_lead").alias("tgt")).distinct().join(steps, "component").select(
+        F.col("component").alias("src"), "tgt", "w"))
+    found = _longest_path_to(between).withColumnRenamed("node", "component")
+    return members.join(found, "component", "left").select("node", "component", F.coalesce("wave", F.lit(0)).alias("wave"))

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import graph
 from tessera.operators.graph import waves
 from tessera.operators.lineage import script_run_order
 
@@ -35,6 +36,26 @@ def test_waves_match_plain_python(spark, seed):
     assert got == expected(edges, lambda node: node[0] == "a")
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_waves_match_plain_python_when_nodes_are_taken_out(spark, monkeypatch, seed):
+    monkeypatch.setattr(graph, "FEW_NODES", 2)
+    rng = random.Random(seed)
+    edges = {(f"{rng.choice('ab')}{i:02d}", f"{rng.choice('ab')}{i + rng.randint(-1, 5):02d}") for i in range(1, 30) for _ in range(3)}
+    table = spark.createDataFrame([*edges], "src string, tgt string")
+    got = {row.node: (row.component, row.wave) for row in waves(table, F.col("node").startswith("a")).collect()}
+    assert got == expected(edges, lambda node: node[0] == "a")
+
+
+def test_many_waves_take_few_rounds(spark, monkeypatch):
+    # 250 steps of two nodes, each leading to both nodes of the next step
+    edges = [(f"n{2 * i + a:03d}", f"n{2 * i + 2 + b:03d}") for i in range(249) for a in (0, 1) for b in (0, 1)]
+    calls, checkpoint = [], graph._checkpoint
+    monkeypatch.setattr(graph, "_checkpoint", lambda df: calls.append(1) or checkpoint(df))
+    got = {row.node: row.wave for row in waves(spark.createDataFrame(edges, "src string, tgt string"), F.lit(True)).collect()}
+    assert got == {f"n{i:03d}": i // 2 for i in range(500)}
+    assert len(calls) < 80
+
+
 def test_scripts_in_a_circle_share_a_group(spark):
     save, read = 'df.write.saveAsTable("{}")'.format, 'spark.sql("SELECT * FROM {}")'.format
     texts = {"load": save("raw"), "clean": f"{read('raw')}\n{save('good')}", "loop1": f"{read('good')}\n{read('y')}\n{save('x')}",
