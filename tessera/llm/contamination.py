benchmark_winnowing: search texts where they are read instead of shuffling them

Symptom: Finding benchmark passages in 0.51 GB of documents wrote 568 MB of shuffle data and read 1,124 MB.
Evidence: Whole texts were shuffled to merge equal ones (556 MB in one stage), then sorted and read twice: once to find candidates, once to compare words.
Fix: Each text is cut into words once and matched in the task that reads it; only passages around a match are shuffled, after merging repeats. Words come from split(), as regexp_extract_all() took about three times as long. Benchmarks of over 4 million fingerprints still shuffle texts, as before.
Effect: at 0.6 GB of input CPU 1090 -> 704 s, shuffle 0.69 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 40 s, peak JVM execution memory of a task 204 -> 70 MB; at 6 GB of input CPU 7350 -> 4550 s, shuffle 6.94 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 79 -> 84 s, peak JVM execution memory of a task 239 -> 84 MB; with hot keys, at 0.6 GB of input CPU 414 -> 415 s, shuffle 0.20 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 137 -> 69 MB.

@@ -9,7 +9,8 @@ passages around it, which are compared word by word. An item of fewer than ten
 words is one passage; documents then keep all phrases of its length too.
 
 Everything here is built-in column functions: texts stay inside Spark's own
-engine. Results are found once per distinct text and joined back to the rows.
+engine. They are searched where they are read, so that only the passages found
+are shuffled. Results are merged by text and joined back to the rows.
 """
 
 from __future__ import annotations
@@ -31,24 +32,14 @@ COPY_GROUPS = 32
 #: Bits for a word's place: no text has more words.
 PLACE_BITS = 31
 
-#: Runs of ASCII digits, lower-case ASCII letters and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words: ASCII characters other than digits and lower-case letters.
+_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
-
-
-def _quick_words(text: str) -> Column:
-    # lower() also changes letters beyond ASCII. That is much faster than translate(), keeps the number
-    # and places of words, and can only add candidates, which are then compared exactly. Which small sigma
-    # it makes of a capital one depends on what follows the word, so both count as the same letter.
-    return _words(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")))
-
-
-def _exact_words(text: str) -> Column:
-    return _words(F.translate(text, _UPPER, _LOWER))
+def _words(text: str) -> Column:
+    # translate() changes ASCII letters only, unlike lower(). A gap at either end of a text leaves an empty word.
+    return F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), _GAP), "")
 
 
 def _starts(words: str, length: int) -> Column:
@@ -67,60 +58,62 @@ def _hash(mark: Column) -> Column:
     return F.shiftright(mark, PLACE_BITS)
 
 
-def fingerprints(texts: DataFrame, key: str, passage: int, short: Iterable[int] = ()) -> DataFrame:
-    """``key, print, place`` for the phrases of ``words`` that winnowing keeps, and for all phrases of ``short`` lengths."""
+def fingerprints(texts: DataFrame, passage: int, short: Iterable[int] = ()) -> DataFrame:
+    """``texts`` with ``print, place`` for the phrases of ``words`` that winnowing keeps, and for all phrases of ``short`` lengths."""
     phrase = min(PHRASE_WORDS, passage)
     width = passage - phrase + 1
-    marks = texts.select(key, "words", _phrases("words", phrase).alias("marks"))
     kept = F.transform(_starts("marks", width), lambda i: F.array_min(F.slice("marks", i, width)))
-    every = F.concat(F.array_distinct(kept), *[_phrases("words", length) for length in short])
-    return marks.select(key, F.explode(every).alias("mark")).select(
-        key, _hash(F.col("mark")).alias("print"), F.col("mark").bitwiseAND((1 << PLACE_BITS) - 1).alias("place"))
+    marks = texts.withColumn("marks", _phrases("words", phrase)).withColumn(
+        "marks", F.concat(kept, *[_phrases("words", length) for length in short]))
+    # Lambda functions stay out of explode(): Spark then compiles it together with the steps after it, and copies no words.
+    return marks.select(*texts.columns, F.explode(F.array_distinct("marks")).alias("mark")).select(
+        *texts.columns, _hash(F.col("mark")).alias("print"),
+        F.col("mark").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("place"))
 
 
 def _known_prints(items: DataFrame, passage: int) -> DataFrame:
     """``print, length`` for the passages of all items; an item of fewer words is one passage."""
-    words = items.select(_quick_words("text").alias("words"))
+    words = items.select("words")
     whole = words.where(F.size("words").between(1, passage - 1)).select(
         _hash(F.shiftleft(F.xxhash64("words"), PLACE_BITS)).alias("print"), F.size("words").alias("length"))
-    long = fingerprints(words.select(F.lit(0).alias("item"), "words"), "item", passage)
-    return long.select("print", F.lit(passage).alias("length")).union(whole).distinct()
+    return fingerprints(words, passage).select("print", F.lit(passage).alias("length")).union(whole).distinct()
+
+
+def _near(docs: DataFrame, known: DataFrame, passage: int) -> DataFrame:
+    """``text_key, words, place, length`` for the phrases of ``docs`` that are known from a passage of ``length`` words."""
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
+    words = _words("text").alias("words")
+    short = [row.length for row in known.where(F.col("length") < passage).select("length").distinct().collect()]
+    if known.count() <= SENT_PRINTS:
+        return fingerprints(texts.select("text_key", words), passage, short).join(F.broadcast(known), "print")
+    # Phrases have to be shuffled: they go without their words, which are joined to those found. Equal texts are searched once.
+    texts = texts.dropDuplicates(["text_key"])
+    found = (fingerprints(texts.select("text_key", words), passage, short).select("text_key", "print", "place")
+             .join(known, "print").groupBy("text_key").agg(F.collect_set(F.struct("place", "length")).alias("near")))
+    return (texts.join(found, "text_key").select("text_key", words, "near")
+            .select("text_key", "words", F.explode("near").alias("at")).select("text_key", "words", "at.*"))
 
 
 def all_hits(docs: DataFrame, benchmark: DataFrame, passage: int) -> DataFrame:
     """``text_key, start, length, item_id`` wherever a passage of an item stands in a text of ``docs``.
 
-    Equal texts are merged first, so copies are searched once. All documents
-    are read and cut into words once, whatever the lengths of the items.
+    All documents are read and cut into words once, whatever the lengths of the
+    items. Hits in equal texts are merged.
     """
-    items, unit = benchmark.select("item_id", "text"), passage + 1
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).where("text is not null").dropDuplicates(["text_key"])
-    known = checkpoint(_known_prints(items, passage))
-    short = [row.length for row in known.where(F.col("length") < passage).select("length").distinct().collect()]
-    known = F.broadcast(known) if known.count() <= SENT_PRINTS else known
-    # A place and the length of the passage looked for are kept as one number.
-    near = (fingerprints(texts.select("text_key", _quick_words("text").alias("words")), "text_key", passage, short)
-            .join(known, "print").groupBy("text_key").agg(F.collect_set(F.col("place") * unit + F.col("length")).alias("near")))
-
-    def around(mark: Column) -> Column:
-        # A passage that holds the phrase at a place begins there or up to five words before; a short item begins there.
-        place, length = F.floor(mark / unit).cast("int"), (mark % unit).cast("int")
-        last = F.size("words") - length + 1
-        first = place - F.when(length == passage, passage - min(PHRASE_WORDS, passage)).otherwise(0)
-        starts = F.sequence(F.least(F.greatest(first, F.lit(1)), last), F.least(place, last))
-        return F.when(last >= 1, F.transform(starts, lambda i: i.cast("long") * unit + length)).otherwise(F.array().cast("array<bigint>"))
-
-    found = F.transform(F.array_distinct(F.flatten(F.transform("near", around))), lambda mark: F.struct(
-        F.floor(mark / unit).cast("int").alias("start"), (mark % unit).cast("int").alias("length")))
-    placed = (texts.join(near, "text_key").select("text_key", "near", _exact_words("text").alias("words"))
-              .select("text_key", F.explode(F.transform(found, lambda at: F.struct(
-                  at["start"].alias("start"), at["length"].alias("length"),
-                  F.array_join(F.slice("words", at["start"], at["length"]), " ").alias("passage")))).alias("at"))
-              .select("text_key", "at.*"))
-    words = items.select("item_id", _exact_words("text").alias("words")).withColumn("length", F.least(F.size("words"), F.lit(passage)))
-    exact = words.where("length > 0").select("item_id", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size("words") - F.col("length") + 1),
-        lambda i: F.array_join(F.slice("words", i, F.col("length")), " ")))).alias("passage"))
+    items = benchmark.select("item_id", _words("text").alias("words"))
+    near = _near(docs, checkpoint(_known_prints(items, passage)), passage)
+    # A passage that holds the phrase at a place begins there or up to five words before; a short item begins there.
+    last = F.size("words") - F.col("length") + 1
+    first = F.col("place") - F.when(F.col("length") == passage, passage - min(PHRASE_WORDS, passage)).otherwise(0)
+    starts = F.sequence(F.least(F.greatest(first, F.lit(1)), last), F.least("place", last))
+    placed = (near.where(F.size("words") >= F.col("length"))
+              .select("text_key", "words", "length", F.explode(starts).alias("start"))
+              .select("text_key", "start", "length", F.array_join(F.slice("words", F.col("start"), F.col("length")), " ").alias("passage"))
+              .distinct())
+    exact = items.withColumn("length", F.least(F.size("words"), F.lit(passage))).where("length > 0").select(
+        "item_id", F.explode(F.array_distinct(F.transform(
+            F.sequence(F.lit(1), F.size("words") - F.col("length") + 1),
+            lambda i: F.array_join(F.slice("words", i, F.col("length")), " ")))).alias("passage"))
     return placed.join(exact, "passage").select("text_key", "start", "length", "item_id")
 
 
@@ -147,7 +140,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, passage: int = PASSAGE_
         F.size(F.array_distinct(inside)).cast("long").alias("n_hit"),
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _copy_group().alias("copies"),
-                       F.coalesce(F.size(_quick_words("text")), F.lit(0)).cast("long").alias("n_words"))
+                       F.coalesce(F.size(_words("text")), F.lit(0)).cast("long").alias("n_words"))
     return rows.join(_for_copies(found, "copies"), ["text_key", "copies"], "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import time
 import zlib
 
@@ -176,6 +177,23 @@ def test_contamination_of_a_long_text_and_many_copies(spark, monkeypatch):
         assert found == {1: (60_008, 60_000, 109)} | {i: (20, 12, 10) for i in range(2, 60)} | {60: (0, 0, 0), 61: (1, 1, 1)}
 
 
+def test_contamination_shuffles_no_texts(spark):
+    words = prose(4, 40)
+    leak = "".join(f"{word}, " for word in words)
+    docs = spark.createDataFrame(
+        [(1, leak), (1, leak), (None, leak), (2, None), (2, None), (3, ""), (4, " ?! "), (5, "-" + leak.encode().upper().decode()), (6, "no leak")],
+        "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words[5:30])), (7, None), (None, " ".join(words[:10]))], "item_id long, text string")
+    found = contamination.contamination(docs, benchmark)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\s+Input \[\d+\]: \[(.*)\]", plan)
+    # Spark calls the text of a group's first row "first".
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(text|words|marks|first)#", columns)]
+    assert sorted(((row.doc_id, row.n_words, row.n_hit, row.n_items) for row in found.collect()), key=str) == sorted(
+        [(1, 40, 30, 1), (1, 40, 30, 1), (None, 40, 30, 1), (2, 0, 0, 0), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 0, 0), (5, 40, 30, 1),
+         (6, 2, 0, 0)], key=str)
+
+
 def test_contamination_with_capital_sigma(spark):
     words = [f"{a}{b}ΑΣ" for a in "ΒΓΔΛ" for b in "ΠΡΤ"]
     docs = spark.createDataFrame([(1, ".".join(words)), (2, " ".join(words))], "doc_id long, text string")
